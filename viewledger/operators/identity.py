@@ -11,16 +11,47 @@ so the same result is reached in rounds that run as ordinary joins:
 3. repeat until no row remains.
 
 The lowest remaining id always qualifies, so each round decides at least one
-row.  After the first round only rows caught in clash chains remain, which
-are few; each round's remainder is checkpointed to keep the plan short.
+row.  Rows whose email and tax id are both unique are accepted without any
+round (two aggregates find them); only the contested rows, which share a
+value with another row, go through the rounds.  The contested set and the
+state after each round are written to the shared checkpoint folder, which
+keeps every round's plan short.
 """
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.functions.text import collated
+from viewledger.session import checkpoint_root
+
+def _round(state: DataFrame, id_col: str) -> DataFrame:
+    """One round over the rows still ``open``; decided rows pass through."""
+    open_rows = state.where(F.col("decision") == "open")
+    decided = state.where(F.col("decision") != "open")
+    lowest_e = open_rows.groupBy("_ek").agg(F.min(id_col).alias("_min_e"))
+    lowest_t = open_rows.groupBy("_tk").agg(F.min(id_col).alias("_min_t"))
+    ranked = open_rows.join(lowest_e, "_ek").join(lowest_t, "_tk")
+    wins = (F.col(id_col) == F.col("_min_e")) & (F.col(id_col) == F.col("_min_t"))
+    winners = ranked.where(wins)
+    won_e = winners.select("_ek").distinct().withColumn("_hit_e", F.lit(True))
+    won_t = winners.select("_tk").distinct().withColumn("_hit_t", F.lit(True))
+    judged = (ranked.join(won_e, "_ek", "left").join(won_t, "_tk", "left")
+              .select(id_col, "_ek", "_tk",
+                      F.when(wins, F.lit("accepted"))
+                      .when(F.col("_hit_e") | F.col("_hit_t"), F.lit("refused"))
+                      .otherwise(F.lit("open")).alias("decision")))
+    return decided.unionByName(judged)
+
+
+def _materialize(df: DataFrame, folder: str, name: str) -> DataFrame:
+    path = os.path.join(folder, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def resolve_unique_identities(rows: DataFrame, id_col: str = "subscriber_id",
@@ -32,33 +63,25 @@ def resolve_unique_identities(rows: DataFrame, id_col: str = "subscriber_id",
     of a refused row; ``dup_email``/``dup_tax`` tell which value an earlier
     accepted row already holds.
     """
+    spark = rows.sparkSession
+    folder = os.path.join(checkpoint_root(spark), "viewledger", "identities", uuid.uuid4().hex)
     keyed = rows.select(id_col, collated(email_col).alias("_ek"), collated(tax_col).alias("_tk"))
-    remaining = keyed
-    refused_parts: list[DataFrame] = []
-    for _ in range(max_rounds):
-        lowest_e = remaining.groupBy("_ek").agg(F.min(id_col).alias("_min_e"))
-        lowest_t = remaining.groupBy("_tk").agg(F.min(id_col).alias("_min_t"))
-        ranked = remaining.join(lowest_e, "_ek").join(lowest_t, "_tk")
-        winners = ranked.where((F.col(id_col) == F.col("_min_e")) &
-                               (F.col(id_col) == F.col("_min_t"))).select(id_col, "_ek", "_tk")
-        losers = ranked.join(winners.select(id_col), id_col, "left_anti")
-        by_email = losers.join(winners.select("_ek").distinct(), "_ek", "left_semi")
-        by_tax = losers.join(winners.select("_tk").distinct(), "_tk", "left_semi")
-        refused_now = by_email.unionByName(by_tax).select(id_col).distinct()
-        remaining = (losers.join(refused_now, id_col, "left_anti")
-                     .select(id_col, "_ek", "_tk").checkpoint())
-        refused_parts.append(refused_now.checkpoint())
-        if remaining.isEmpty():
+    per_e = keyed.groupBy("_ek").agg(F.count(F.lit(1)).alias("_ne"))
+    per_t = keyed.groupBy("_tk").agg(F.count(F.lit(1)).alias("_nt"))
+    counted = keyed.join(per_e, "_ek").join(per_t, "_tk")
+    free = counted.where((F.col("_ne") == 1) & (F.col("_nt") == 1)).select(
+        id_col, "_ek", "_tk", F.lit("accepted").alias("decision"))
+    state = _materialize(
+        counted.where((F.col("_ne") > 1) | (F.col("_nt") > 1)).select(
+            id_col, "_ek", "_tk", F.lit("open").alias("decision")), folder, "contested")
+    for n in range(max_rounds):
+        if state.where(F.col("decision") == "open").isEmpty():
             break
+        state = _materialize(_round(state, id_col), folder, f"round_{n}")
     else:
         raise RuntimeError("unique identity resolution did not converge")
 
-    refused = refused_parts[0]
-    for part in refused_parts[1:]:
-        refused = refused.unionByName(part)
-    refused_ids = refused.withColumn("_refused", F.lit(True))
-    decided = keyed.join(refused_ids, id_col, "left").withColumn(
-        "accepted", F.col("_refused").isNull()).drop("_refused")
+    decided = free.unionByName(state).withColumn("accepted", F.col("decision") == "accepted")
     winners = decided.where("accepted")
     first_e = winners.groupBy("_ek").agg(F.min(id_col).alias("_acc_e"))
     first_t = winners.groupBy("_tk").agg(F.min(id_col).alias("_acc_t"))

@@ -18,7 +18,7 @@ from viewledger.operators import accounts, catalog, playback, validation
 from viewledger.operators.keys import bounded_broadcast, drop_copies
 from viewledger.operators.rules import accepted
 from viewledger.session import checkpoint_root, configure
-from viewledger.sources.tables import typed_scan
+from viewledger.sources.tables import table_path, typed_scan
 
 # Tables promised to be fixed in size (the catalog).  Their raw row counts
 # are upper bounds for anything filtered from them, which is what allows a
@@ -27,11 +27,14 @@ CATALOG_TABLES = ("studios", "titles", "movies", "series", "episodes")
 
 
 class Tables:
+    # Raw row counts of catalog tables, by table path, shared by the jobs of
+    # one process (inputs are immutable files).
+    _row_counts: dict[str, int] = {}
+
     def __init__(self, spark: SparkSession, base_dir: str):
         self.spark = configure(spark)
         self.base_dir = base_dir
         self._raw: dict[str, DataFrame] = {}
-        self._counts: dict[str, int] = {}
 
     # ---- raw inputs -------------------------------------------------------
     def raw(self, name: str) -> DataFrame:
@@ -43,9 +46,10 @@ class Tables:
         """Sum of raw row counts: an upper bound for rows derived from them."""
         total = 0
         for n in names:
-            if n not in self._counts:
-                self._counts[n] = self.raw(n).count()
-            total += self._counts[n]
+            path = table_path(self.base_dir, n)
+            if path not in Tables._row_counts:
+                Tables._row_counts[path] = self.raw(n).count()
+            total += Tables._row_counts[path]
         return total
 
     def small(self, df: DataFrame, *names: str) -> DataFrame:

@@ -10,7 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewledger import schema as S
+from viewledger.functions.text import canonical_enum
+from viewledger.operators.identity import resolve_unique_identities
 from viewledger.operators.rules import accepted, rejected
+from viewledger.operators.validation import profile_row_rules, quota_slots, subscriber_row_rules
 from viewledger.plans.context import Tables
 
 VALIDATED_TABLES = ["subscribers", "profiles", "studios", "titles", "movies", "series",
@@ -87,6 +90,81 @@ def strict_batch_gate(spark: SparkSession, base_dir: str) -> DataFrame:
     return batch_gate_of(Tables(spark, base_dir))
 
 
+def unique_identities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Email and tax id clashes resolved in rounds; refused rows reserve nothing."""
+    t = Tables(spark, base_dir)
+    clean = subscriber_row_rules(t.raw("subscribers")).where(F.size("rules") == 0)
+    return resolve_unique_identities(clean.select("subscriber_id", "email", "tax_id")).select(
+        "subscriber_id", "accepted", "clash_with")
+
+
+def profile_quota(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Arrival slot of each profile under its subscriber, and whether it fits in five."""
+    t = Tables(spark, base_dir)
+    subs = accepted(t.subscribers_v).select("subscriber_id")
+    clean = profile_row_rules(t.raw("profiles"), subs).where(F.size("rules") == 0)
+    slots = quota_slots(clean.select("profile_id", "subscriber_id", "created_at"))
+    return slots.select("profile_id", "subscriber_id", "slot",
+                        (F.col("slot") <= S.MAX_PROFILES_PER_SUBSCRIBER).alias("admitted"))
+
+
+# The twelve foreign keys of the raw tables: (child, column, parent, parent key).
+FOREIGN_KEYS = [
+    ("profiles", "subscriber_id", "subscribers", "subscriber_id"),
+    ("titles", "studio_id", "studios", "studio_id"),
+    ("movies", "movie_id", "titles", "title_id"),
+    ("series", "series_id", "titles", "title_id"),
+    ("episodes", "series_id", "series", "series_id"),
+    ("progress", "profile_id", "profiles", "profile_id"),
+    ("progress", "movie_id", "movies", "movie_id"),
+    ("progress", "episode_id", "episodes", "episode_id"),
+    ("plays", "profile_id", "profiles", "profile_id"),
+    ("plays", "movie_id", "movies", "movie_id"),
+    ("plays", "episode_id", "episodes", "episode_id"),
+    ("payments", "subscriber_id", "subscribers", "subscriber_id"),
+]
+
+
+def orphan_references_of(t: Tables) -> DataFrame:
+    out = None
+    for child, fk, parent, pk in FOREIGN_KEYS:
+        rows = t.unique(child) if child in ("progress", "plays", "payments") else t.raw(child)
+        # Count child rows per key value first, so a hot key is one row
+        # before it meets the parent table.
+        per_key = (rows.where(F.col(fk).isNotNull()).groupBy(F.col(fk).alias("_k"))
+                   .agg(F.count(F.lit(1)).alias("_n")))
+        parents = t.raw(parent).select(F.col(pk).alias("_k")).distinct()
+        orphans = per_key.join(parents, "_k", "left_anti")
+        part = orphans.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("orphan_rows"),
+                           F.count(F.lit(1)).cast("long").alias("orphan_keys")).select(
+            F.lit(child).alias("child_table"), F.lit(fk).alias("fk_column"),
+            "orphan_rows", "orphan_keys")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def orphan_references(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows and distinct keys matching no parent row, for each foreign key."""
+    return orphan_references_of(Tables(spark, base_dir))
+
+
+def subtype_mismatches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Movie and series rows whose title is missing or of the other kind."""
+    t = Tables(spark, base_dir)
+    titles = t.raw("titles").select(
+        F.col("title_id").alias("_tid"), F.col("kind").alias("title_kind"),
+        canonical_enum("kind", S.TITLE_KINDS).alias("_kind"))
+    out = None
+    for table, key, kind in (("movies", "movie_id", "FILME"), ("series", "series_id", "SERIE")):
+        rows = t.raw(table).select(F.col(key).alias("id"))
+        j = rows.join(titles, F.col("id") == F.col("_tid"), "left")
+        part = j.where(F.coalesce(F.col("_kind") != F.lit(kind), F.lit(True))).select(
+            F.lit(table).alias("table_name"), "id",
+            F.when(F.col("_tid").isNotNull(), F.col("title_kind")).alias("title_kind"))
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 # Reference SQL (DuckDB, raw tables registered as views under their names):
 # every raw table with its sorted list of broken rules, built the plain way
 # (windows over whole groups, and uniqueness of email and tax id walked one
@@ -281,3 +359,63 @@ SELECT table_name, count(*) AS rows, count(*) FILTER (WHERE len(rules) > 0) AS r
        count(*) FILTER (WHERE len(rules) > 0) = 0 AS accepted
 FROM all_v GROUP BY table_name
 """
+
+UNIQUE_IDENTITIES_SQL = VALIDATED_ROWS_SQL + """
+SELECT c.subscriber_id, coalesce(w.ok, false) AS accepted,
+       CASE WHEN w.ok THEN NULL ELSE (SELECT min(a.subscriber_id) FROM su_acc a
+                                      WHERE a.ek = c.ek OR a.tk = c.tk) END AS clash_with
+FROM su_clean c JOIN su_walk w USING (subscriber_id)
+"""
+
+PROFILE_QUOTA_SQL = VALIDATED_ROWS_SQL + """
+SELECT p.profile_id, p.subscriber_id, q.slot::INTEGER AS slot, q.slot <= 5 AS admitted
+FROM pf_r p JOIN pf_slot q USING (profile_id)
+"""
+
+ORPHAN_REFERENCES_SQL = """
+WITH
+g AS (SELECT DISTINCT * FROM progress), p AS (SELECT DISTINCT * FROM plays),
+y AS (SELECT DISTINCT * FROM payments),
+o AS (
+  SELECT 'profiles' AS child_table, 'subscriber_id' AS fk_column, subscriber_id AS k FROM profiles
+    WHERE subscriber_id IS NOT NULL AND subscriber_id NOT IN (SELECT subscriber_id FROM subscribers)
+  UNION ALL SELECT 'titles', 'studio_id', studio_id FROM titles
+    WHERE studio_id IS NOT NULL AND studio_id NOT IN (SELECT studio_id FROM studios)
+  UNION ALL SELECT 'movies', 'movie_id', movie_id FROM movies
+    WHERE movie_id IS NOT NULL AND movie_id NOT IN (SELECT title_id FROM titles)
+  UNION ALL SELECT 'series', 'series_id', series_id FROM series
+    WHERE series_id IS NOT NULL AND series_id NOT IN (SELECT title_id FROM titles)
+  UNION ALL SELECT 'episodes', 'series_id', series_id FROM episodes
+    WHERE series_id IS NOT NULL AND series_id NOT IN (SELECT series_id FROM series)
+  UNION ALL SELECT 'progress', 'profile_id', profile_id FROM g
+    WHERE profile_id IS NOT NULL AND profile_id NOT IN (SELECT profile_id FROM profiles)
+  UNION ALL SELECT 'progress', 'movie_id', movie_id FROM g
+    WHERE movie_id IS NOT NULL AND movie_id NOT IN (SELECT movie_id FROM movies)
+  UNION ALL SELECT 'progress', 'episode_id', episode_id FROM g
+    WHERE episode_id IS NOT NULL AND episode_id NOT IN (SELECT episode_id FROM episodes)
+  UNION ALL SELECT 'plays', 'profile_id', profile_id FROM p
+    WHERE profile_id IS NOT NULL AND profile_id NOT IN (SELECT profile_id FROM profiles)
+  UNION ALL SELECT 'plays', 'movie_id', movie_id FROM p
+    WHERE movie_id IS NOT NULL AND movie_id NOT IN (SELECT movie_id FROM movies)
+  UNION ALL SELECT 'plays', 'episode_id', episode_id FROM p
+    WHERE episode_id IS NOT NULL AND episode_id NOT IN (SELECT episode_id FROM episodes)
+  UNION ALL SELECT 'payments', 'subscriber_id', subscriber_id FROM y
+    WHERE subscriber_id IS NOT NULL AND subscriber_id NOT IN (SELECT subscriber_id FROM subscribers)),
+keys(child_table, fk_column) AS (VALUES
+  ('profiles', 'subscriber_id'), ('titles', 'studio_id'), ('movies', 'movie_id'), ('series', 'series_id'),
+  ('episodes', 'series_id'), ('progress', 'profile_id'), ('progress', 'movie_id'), ('progress', 'episode_id'),
+  ('plays', 'profile_id'), ('plays', 'movie_id'), ('plays', 'episode_id'), ('payments', 'subscriber_id'))
+SELECT k.child_table, k.fk_column, count(o.k)::BIGINT AS orphan_rows, count(DISTINCT o.k)::BIGINT AS orphan_keys
+FROM keys k LEFT JOIN o USING (child_table, fk_column)
+GROUP BY k.child_table, k.fk_column
+"""
+
+SUBTYPE_MISMATCHES_SQL = """
+SELECT 'movies' AS table_name, m.movie_id AS id, t.kind AS title_kind
+FROM movies m LEFT JOIN titles t ON t.title_id = m.movie_id
+WHERE t.title_id IS NULL OR strip_accents(lower(rtrim(t.kind))) IS DISTINCT FROM 'filme'
+UNION ALL
+SELECT 'series', s.series_id, t.kind
+FROM series s LEFT JOIN titles t ON t.title_id = s.series_id
+WHERE t.title_id IS NULL OR strip_accents(lower(rtrim(t.kind))) IS DISTINCT FROM 'serie'
+"""

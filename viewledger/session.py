@@ -41,11 +41,18 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def build_session(master: str | None = None, app_name: str = "viewledger",
-                  shuffle_partitions: int | None = None) -> SparkSession:
-    """Create (or reuse) a session with the job settings applied."""
+                  shuffle_partitions: int | None = None,
+                  driver_memory: str | None = None) -> SparkSession:
+    """Create (or reuse) a session with the job settings applied.
+
+    ``driver_memory`` matters in local mode, where the driver JVM runs every
+    task; on a cluster the executors' settings come from the deployment.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     builder = builder.config("spark.ui.enabled", "false")
     for key, value in JOB_CONFIG.items():
         builder = builder.config(key, value)
