@@ -17,6 +17,7 @@ from viewledger.operators.rules import accepted
 from viewledger.operators.validation import subscriber_row_rules
 from viewledger.functions.text import collated
 from viewledger.plans.context import Tables
+from viewledger.plans.quality import VALIDATED_ROWS_SQL
 
 RECORD_NOW = dt.datetime(2026, 7, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
 
@@ -414,3 +415,11 @@ def update_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sessions after permitted direct updates (increases also append to the ledger)."""
     return update_sessions_of(Tables(spark, base_dir))[0]
 
+
+
+# Reference SQL (DuckDB): the access log numbered in play_id order.
+RECORD_ACCESS_SQL = VALIDATED_ROWS_SQL + """
+SELECT row_number() OVER (ORDER BY play_id) AS log_id, play_id, profile_id, movie_id, episode_id,
+       ip, device_c AS device, TIMESTAMPTZ '2026-07-01 00:00:00+00' AS event_at
+FROM pl_v WHERE len(rules) = 0
+"""
