@@ -76,12 +76,13 @@ def bucket_of(c: str, width: int) -> Column:
 
 
 def number_rows(df: DataFrame, order_col: str, out: str, start: int = 1,
-                bucket_width: int = 1 << 20) -> DataFrame:
-    """Dense ids ``start, start+1, ...`` in ``order_col`` order (unique longs).
+                bucket_width: int = 1 << 20, ties: Sequence[str] = ()) -> DataFrame:
+    """Dense ids ``start, start+1, ...`` in ``(order_col, *ties)`` order.
 
-    The order key is cut into ranges of ``bucket_width`` values, so a range
-    holds at most that many rows; rows are numbered inside their range and
-    shifted by the count of all earlier ranges (one row per range).
+    The leading order key (a long) is cut into ranges of ``bucket_width``
+    values; when it is unique a range holds at most that many rows.  Rows
+    are numbered inside their range and shifted by the count of all earlier
+    ranges (one row per range).
     """
     b = "_num_bucket"
     keyed = df.withColumn(b, bucket_of(order_col, bucket_width))
@@ -91,7 +92,7 @@ def number_rows(df: DataFrame, order_col: str, out: str, start: int = 1,
             Window.orderBy(b).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
         .alias("_num_offset"))
     ranked = keyed.withColumn("_num_rn", F.row_number().over(
-        Window.partitionBy(b).orderBy(order_col)))
+        Window.partitionBy(b).orderBy(order_col, *ties)))
     return (ranked.join(offsets, b, "left")
             .withColumn(out, (F.lit(start - 1) + F.col("_num_offset") + F.col("_num_rn")).cast("long"))
             .drop(b, "_num_offset", "_num_rn"))

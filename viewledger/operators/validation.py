@@ -246,3 +246,67 @@ def validate_payments(payments: DataFrame, accepted_subscribers: DataFrame,
         ("unknown_subscriber", ~F.col("_sub_ok")),
     ])).drop("_sub_ok")
     return with_status(df)
+
+
+def validate_subscriber_batch(existing: DataFrame, batch: DataFrame) -> DataFrame:
+    """Check a new batch against the subscribers already stored.
+
+    An id, email or tax id held by a stored row is taken, as is one held by
+    an accepted earlier row of the batch (in id order).  A batch row that
+    clashes with a stored value is refused and reserves nothing; the rest
+    resolve among themselves as in ``validate_subscribers``.
+    """
+    df = subscriber_row_rules(batch)
+    stored_ids = existing.select("subscriber_id").withColumn("_stored", F.lit(True))
+    df = df.join(stored_ids, "subscriber_id", "left").withColumn(
+        "rules", add_rules(F.col("rules"), [("duplicate_id", F.col("_stored"))])).drop("_stored")
+    stored_e = existing.select(collated("email").alias("_ek")).distinct() \
+        .withColumn("_stored_e", F.lit(True))
+    stored_t = existing.select(collated("tax_id").alias("_tk")).distinct() \
+        .withColumn("_stored_t", F.lit(True))
+    keyed = (df.withColumns({"_ek": collated("email"), "_tk": collated("tax_id")})
+             .join(stored_e, "_ek", "left").join(stored_t, "_tk", "left"))
+    clean = keyed.where(_clean())
+    free = clean.where(F.col("_stored_e").isNull() & F.col("_stored_t").isNull())
+    resolved = resolve_unique_identities(free.select("subscriber_id", "email", "tax_id")).select(
+        "subscriber_id", "accepted")
+    winners = resolved.where("accepted").join(keyed.select("subscriber_id", "_ek", "_tk"),
+                                              "subscriber_id")
+    first_e = winners.groupBy("_ek").agg(F.min("subscriber_id").alias("_acc_e"))
+    first_t = winners.groupBy("_tk").agg(F.min("subscriber_id").alias("_acc_t"))
+    out = (keyed.join(resolved, "subscriber_id", "left")
+           .join(first_e, "_ek", "left").join(first_t, "_tk", "left"))
+    refused = _clean() & ~F.coalesce(F.col("accepted"), F.lit(False))
+    out = out.withColumn("rules", add_rules(F.col("rules"), [
+        ("duplicate_email", refused & (F.col("_stored_e").isNotNull()
+                                       | F.coalesce(F.col("_acc_e") < F.col("subscriber_id"),
+                                                    F.lit(False)))),
+        ("duplicate_tax_id", refused & (F.col("_stored_t").isNotNull()
+                                        | F.coalesce(F.col("_acc_t") < F.col("subscriber_id"),
+                                                     F.lit(False)))),
+    ]))
+    return with_status(out.drop("_ek", "_tk", "_stored_e", "_stored_t", "accepted", "_acc_e",
+                                "_acc_t"))
+
+
+def validate_profile_batch(existing: DataFrame, batch: DataFrame,
+                           accepted_subscribers: DataFrame,
+                           limit: int = S.MAX_PROFILES_PER_SUBSCRIBER) -> DataFrame:
+    """Check a new batch of profiles against the profiles already stored.
+
+    A stored ``profile_id`` breaks ``duplicate_id``; for the quota, a
+    subscriber's stored profiles count first, then the batch's admitted
+    rows in arrival order.
+    """
+    df = profile_row_rules(batch, accepted_subscribers)
+    stored_ids = existing.select("profile_id").withColumn("_stored", F.lit(True))
+    df = df.join(stored_ids, "profile_id", "left").withColumn(
+        "rules", add_rules(F.col("rules"), [("duplicate_id", F.col("_stored"))])).drop("_stored")
+    counts = existing.groupBy("subscriber_id").agg(F.count(F.lit(1)).alias("existing"))
+    slots = quota_slots(df.where(_clean()).select("profile_id", "subscriber_id", "created_at"),
+                        counts)
+    df = df.join(slots.select("profile_id", "slot"), "profile_id", "left")
+    df = df.withColumn("rules", add_rules(F.col("rules"), [
+        ("over_quota", F.coalesce(F.col("slot") > F.lit(limit), F.lit(False))),
+    ]))
+    return with_status(df)

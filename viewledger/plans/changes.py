@@ -27,13 +27,17 @@ def changes(t: Tables) -> DataFrame:
 
 
 # ---- access log ----------------------------------------------------------------
-def access_log_of(t: Tables, now: dt.datetime = RECORD_NOW) -> DataFrame:
+def number_access_log(rows: DataFrame, now: dt.datetime = RECORD_NOW) -> DataFrame:
     """Accepted plays numbered 1, 2, ... in play_id order and stamped at ingest."""
-    numbered = number_rows(t.access_log_rows, "play_id", "log_id", start=1)
+    numbered = number_rows(rows, "play_id", "log_id", start=1)
     return numbered.select("log_id", "play_id", "profile_id", "movie_id", "episode_id", "ip",
                            "device", F.lit(now).cast("timestamp").alias("event_at"))
 
 
+def access_log_of(t: Tables, now: dt.datetime = RECORD_NOW) -> DataFrame:
+    return number_access_log(t.access_log_rows, now)
+
+
 def record_access(spark: SparkSession, base_dir: str) -> DataFrame:
     """The immutable access log: accepted plays, stamped with the ingest time."""
     return access_log_of(Tables(spark, base_dir))

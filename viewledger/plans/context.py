@@ -2,12 +2,18 @@
 
 A ``Tables`` instance reads each raw table once under its schema and builds
 each validated dataset once, so a job that needs, say, accepted profiles in
-three places plans them a single time.  Nothing is collected: every property
-is a lazy DataFrame.
+three places plans them a single time.
+
+The validated catalog and account tables are written once per job to the
+job's folder under the shared checkpoint root and read back: that is where
+a validation job stores its accepted rows, and it keeps the plans of the
+jobs built on them short.  The feeds (progress, plays, payments) stay lazy
+and are scanned by the job that needs them.  Nothing is collected.
 """
 
 from __future__ import annotations
 
+import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +23,7 @@ from viewledger import schema as S
 from viewledger.operators import accounts, catalog, playback, validation
 from viewledger.operators.keys import bounded_broadcast, drop_copies
 from viewledger.operators.rules import accepted
-from viewledger.session import checkpoint_root, configure
+from viewledger.session import checkpoint_root, configure, new_run_dir
 from viewledger.sources.tables import table_path, typed_scan
 
 # Tables promised to be fixed in size (the catalog).  Their raw row counts
@@ -31,10 +37,12 @@ class Tables:
     # one process (inputs are immutable files).
     _row_counts: dict[str, int] = {}
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    def __init__(self, spark: SparkSession, base_dir: str, stage: bool = True):
         self.spark = configure(spark)
         self.base_dir = base_dir
+        self.stage = stage
         self._raw: dict[str, DataFrame] = {}
+        self._stage_dir: str | None = None
 
     # ---- raw inputs -------------------------------------------------------
     def raw(self, name: str) -> DataFrame:
@@ -52,6 +60,16 @@ class Tables:
             total += Tables._row_counts[path]
         return total
 
+    def staged(self, name: str, df: DataFrame) -> DataFrame:
+        """``df`` written under this job's folder and read back (lineage cut)."""
+        if not self.stage:
+            return df
+        if self._stage_dir is None:
+            self._stage_dir = new_run_dir(self.spark, "validated")
+        path = os.path.join(self._stage_dir, name)
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
     def small(self, df: DataFrame, *names: str) -> DataFrame:
         """``df`` broadcast if the tables it comes from are small enough."""
         return bounded_broadcast(df, self.row_bound(*names))
@@ -59,38 +77,38 @@ class Tables:
     # ---- validated catalog ----------------------------------------------
     @cached_property
     def studios_v(self) -> DataFrame:
-        return validation.validate_studios(self.raw("studios"))
+        return self.staged("studios", validation.validate_studios(self.raw("studios")))
 
     @cached_property
     def titles_v(self) -> DataFrame:
         ids = self.small(accepted(self.studios_v).select("studio_id"), "studios")
-        return validation.validate_titles(self.raw("titles"), ids)
+        return self.staged("titles", validation.validate_titles(self.raw("titles"), ids))
 
     @cached_property
     def movies_v(self) -> DataFrame:
         t = self.small(accepted(self.titles_v).select("title_id", "kind_canonical"), "titles")
-        return validation.validate_movies(self.raw("movies"), t)
+        return self.staged("movies", validation.validate_movies(self.raw("movies"), t))
 
     @cached_property
     def series_v(self) -> DataFrame:
         t = self.small(accepted(self.titles_v).select("title_id", "kind_canonical"), "titles")
-        return validation.validate_series(self.raw("series"), t)
+        return self.staged("series", validation.validate_series(self.raw("series"), t))
 
     @cached_property
     def episodes_v(self) -> DataFrame:
         s = self.small(accepted(self.series_v).select("series_id"), "series")
-        return validation.validate_episodes(self.raw("episodes"), s)
+        return self.staged("episodes", validation.validate_episodes(self.raw("episodes"), s))
 
     # ---- validated accounts ---------------------------------------------
     @cached_property
     def subscribers_v(self) -> DataFrame:
         checkpoint_root(self.spark)
-        return validation.validate_subscribers(self.raw("subscribers"))
+        return self.staged("subscribers", validation.validate_subscribers(self.raw("subscribers")))
 
     @cached_property
     def profiles_v(self) -> DataFrame:
         subs = accepted(self.subscribers_v).select("subscriber_id")
-        return validation.validate_profiles(self.raw("profiles"), subs)
+        return self.staged("profiles", validation.validate_profiles(self.raw("profiles"), subs))
 
     # ---- accepted-key sets ----------------------------------------------
     @cached_property

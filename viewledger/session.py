@@ -28,8 +28,21 @@ JOB_CONFIG = {
 }
 
 
+def _ship_code_with_tasks() -> None:
+    """Pickle this package's functions by value into the tasks that run them.
+
+    Python workers then need only PySpark, not this package on their path;
+    shipping the package with ``--py-files`` works as well.
+    """
+    import viewledger
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(viewledger)
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings the jobs depend on to an existing session."""
+    _ship_code_with_tasks()
     for key, value in JOB_CONFIG.items():
         try:
             spark.conf.set(key, value)
