@@ -13,9 +13,10 @@ so the same result is reached in rounds that run as ordinary joins:
 The lowest remaining id always qualifies, so each round decides at least one
 row.  Rows whose email and tax id are both unique are accepted without any
 round (two aggregates find them); only the contested rows, which share a
-value with another row, go through the rounds.  The contested set and the
-state after each round are written to the shared checkpoint folder, which
-keeps every round's plan short.
+value with another row, go through the rounds.  Rounds are window
+functions over one frame, planned a few at a time; the contested set and the
+state after each group of rounds are written to the shared checkpoint folder,
+which keeps plans short and needs one emptiness check per group.
 """
 
 from __future__ import annotations
@@ -23,29 +24,37 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewledger.functions.text import collated
 from viewledger.session import checkpoint_root
 
+ROUNDS_PER_WRITE = 4
+
+
 def _round(state: DataFrame, id_col: str) -> DataFrame:
-    """One round over the rows still ``open``; decided rows pass through."""
-    open_rows = state.where(F.col("decision") == "open")
-    decided = state.where(F.col("decision") != "open")
-    lowest_e = open_rows.groupBy("_ek").agg(F.min(id_col).alias("_min_e"))
-    lowest_t = open_rows.groupBy("_tk").agg(F.min(id_col).alias("_min_t"))
-    ranked = open_rows.join(lowest_e, "_ek").join(lowest_t, "_tk")
-    wins = (F.col(id_col) == F.col("_min_e")) & (F.col(id_col) == F.col("_min_t"))
-    winners = ranked.where(wins)
-    won_e = winners.select("_ek").distinct().withColumn("_hit_e", F.lit(True))
-    won_t = winners.select("_tk").distinct().withColumn("_hit_t", F.lit(True))
-    judged = (ranked.join(won_e, "_ek", "left").join(won_t, "_tk", "left")
-              .select(id_col, "_ek", "_tk",
-                      F.when(wins, F.lit("accepted"))
-                      .when(F.col("_hit_e") | F.col("_hit_t"), F.lit("refused"))
-                      .otherwise(F.lit("open")).alias("decision")))
-    return decided.unionByName(judged)
+    """One round over the rows still ``open``; decided rows keep their decision.
+
+    Written with windows over the one state frame, so rounds can be chained
+    lazily without the plan doubling per round.
+    """
+    is_open = F.col("decision") == "open"
+    by_e = Window.partitionBy("_ek")
+    by_t = Window.partitionBy("_tk")
+    ranked = state.withColumns({
+        "_min_e": F.min(F.when(is_open, F.col(id_col))).over(by_e),
+        "_min_t": F.min(F.when(is_open, F.col(id_col))).over(by_t),
+    })
+    wins = is_open & (F.col(id_col) == F.col("_min_e")) & (F.col(id_col) == F.col("_min_t"))
+    flagged = ranked.withColumn("_win", wins).withColumns({
+        "_hit_e": F.max("_win").over(by_e),
+        "_hit_t": F.max("_win").over(by_t),
+    })
+    decision = (F.when(F.col("_win"), F.lit("accepted"))
+                .when(is_open & (F.col("_hit_e") | F.col("_hit_t")), F.lit("refused"))
+                .otherwise(F.col("decision")))
+    return flagged.select(id_col, "_ek", "_tk", decision.alias("decision"))
 
 
 def _materialize(df: DataFrame, folder: str, name: str) -> DataFrame:
@@ -74,10 +83,12 @@ def resolve_unique_identities(rows: DataFrame, id_col: str = "subscriber_id",
     state = _materialize(
         counted.where((F.col("_ne") > 1) | (F.col("_nt") > 1)).select(
             id_col, "_ek", "_tk", F.lit("open").alias("decision")), folder, "contested")
-    for n in range(max_rounds):
+    for n in range(0, max_rounds, ROUNDS_PER_WRITE):
         if state.where(F.col("decision") == "open").isEmpty():
             break
-        state = _materialize(_round(state, id_col), folder, f"round_{n}")
+        for _ in range(ROUNDS_PER_WRITE):
+            state = _round(state, id_col)
+        state = _materialize(state, folder, f"round_{n}")
     else:
         raise RuntimeError("unique identity resolution did not converge")
 
