@@ -122,16 +122,21 @@ def previous_in_order(df: DataFrame, keys: Sequence[str], order_col: str,
         F.lag(order_col).over(w).isNull().alias("_first_in_chunk"),
         *[F.lag(c).over(w).alias(f"_lag_{c}") for c in cols],
     )
+    # One max_by per column (fixed-width buffers) keeps these hash aggregates.
     tails = lagged.groupBy(*keys, chunk).agg(
-        F.max_by(F.struct(*cols), F.col(order_col)).alias("_tail"))
-    carry = tails.select(*keys, chunk, F.lag("_tail").over(
-        Window.partitionBy(*keys).orderBy(chunk)).alias("_carry"))
+        *[F.max_by(c, F.col(order_col)).alias(f"_tail_{c}") for c in cols])
+    by_chunk = Window.partitionBy(*keys).orderBy(chunk)
+    carry = tails.select(*keys, chunk, *[F.lag(f"_tail_{c}").over(by_chunk)
+                                        .alias(f"_carry_{c}") for c in cols])
     if seed is not None:
-        seeded = seed.select(*keys, F.struct(*cols).alias("_seed"))
+        seeded = seed.select(*keys, *[F.col(c).alias(f"_seed_{c}") for c in cols])
         carry = (carry.join(seeded, keys, "left")
-                 .withColumn("_carry", F.coalesce("_carry", "_seed")).drop("_seed"))
+                 .withColumns({f"_carry_{c}": F.coalesce(f"_carry_{c}", f"_seed_{c}")
+                               for c in cols})
+                 .drop(*[f"_seed_{c}" for c in cols]))
     out = lagged.join(carry, keys + [chunk], "left")
     for c in cols:
-        out = out.withColumn(prefix + c, F.when(F.col("_first_in_chunk"), F.col(f"_carry.{c}"))
+        out = out.withColumn(prefix + c, F.when(F.col("_first_in_chunk"), F.col(f"_carry_{c}"))
                              .otherwise(F.col(f"_lag_{c}")))
-    return out.drop(chunk, "_first_in_chunk", "_carry", *[f"_lag_{c}" for c in cols])
+    return out.drop(chunk, "_first_in_chunk", *[f"_carry_{c}" for c in cols],
+                    *[f"_lag_{c}" for c in cols])

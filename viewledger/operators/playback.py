@@ -93,7 +93,8 @@ def session_rollup(steps: DataFrame) -> DataFrame:
     return steps.groupBy(*KEY).agg(
         F.min("seq").alias("session_id"),
         F.min_by("event_ts", "seq").alias("started_at"),
-        F.max_by(F.struct("position_s", "completed"), "seq").alias("_last"),
+        F.max_by("position_s", "seq").alias("_last_position_s"),
+        F.max_by("completed", "seq").alias("_last_completed"),
         F.max("seq").alias("last_seq"),
         F.max_by("event_ts", F.when(changed, F.col("seq"))).alias("changed_at"),
     )
@@ -104,8 +105,8 @@ def sessions_from_rollup(rollup: DataFrame) -> DataFrame:
     return rollup.select(
         *KEY,
         "session_id",
-        F.col("_last.position_s").alias("position_s"),
-        F.col("_last.completed").alias("completed"),
+        F.col("_last_position_s").alias("position_s"),
+        F.col("_last_completed").alias("completed"),
         "started_at",
         F.coalesce("changed_at", "started_at").alias("updated_at"),
         "last_seq",
@@ -127,9 +128,9 @@ def merge_sessions(prior: DataFrame, rollup: DataFrame) -> DataFrame:
     return j.select(
         *KEY,
         F.coalesce("p_session_id", "session_id").alias("session_id"),
-        F.when(has_new, F.col("_last.position_s")).otherwise(F.col("p_position_s"))
+        F.when(has_new, F.col("_last_position_s")).otherwise(F.col("p_position_s"))
         .alias("position_s"),
-        F.when(has_new, F.col("_last.completed")).otherwise(F.col("p_completed"))
+        F.when(has_new, F.col("_last_completed")).otherwise(F.col("p_completed"))
         .alias("completed"),
         F.coalesce("p_started_at", "started_at").alias("started_at"),
         F.coalesce("changed_at", "p_updated_at", "started_at").alias("updated_at"),
