@@ -1,0 +1,25 @@
+"""Intermediate tables in the cluster's shared folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from viewledger.session import new_run_dir
+from viewledger.sources.tables import table_path
+
+
+def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    return spark.read.parquet(table_path(base_dir, name))
+
+
+def staged(spark: SparkSession, table: DataFrame, name: str) -> DataFrame:
+    """Write ``table`` to a new folder under ``spark.checkpoint.dir`` and read it back.
+
+    Work that several later steps need is then done once, and a lost executor
+    costs no more than a new read.  The folder goes when the session's JVM ends.
+    """
+    path = new_run_dir(spark, name)
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    table.write.parquet(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(target)
+    return spark.read.schema(table.schema).parquet(path)
