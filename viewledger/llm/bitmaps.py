@@ -11,8 +11,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Bits of a bitmap: 512 KB, collected as at most 65,536 words.
-BITS = 1 << 22
+#: Bits of a bitmap: 2 MB, collected as at most 262,144 words.
+BITS = 1 << 24
 
 
 def key_bitmap(keys: DataFrame, column: str) -> np.ndarray:
@@ -21,10 +21,9 @@ def key_bitmap(keys: DataFrame, column: str) -> np.ndarray:
     words = (keys.where(F.col(column).isNotNull())
              .select((bit / 64).cast("int").alias("word"),
                      F.expr(f"shiftleft(1L, cast(pmod({column}, 64) as int))").alias("bits"))
-             .groupBy("word").agg(F.bit_or("bits").alias("bits")).collect())
+             .groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow())
     bitmap = np.zeros(BITS // 64, np.int64)
-    for row in words:
-        bitmap[row.word] = row.bits
+    bitmap[words["word"].to_numpy()] = words["bits"].to_numpy()
     return bitmap.view(np.uint64)
 
 
