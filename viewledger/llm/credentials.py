@@ -159,8 +159,9 @@ def without_credentials(docs: DataFrame) -> DataFrame:
         lambda so_far: F.concat(so_far["text"], F.substr("text", (so_far["done"] + 1).cast("int"))))
     joined = docs.join(found, docs.doc_id.eqNullSafe(F.col("__id"))
                        & (F.xxhash64(docs.text) == F.col("__key")), "left")
-    changed = {"text": F.when(F.col("__spans").isNull(), F.col("text")).otherwise(clean)}
+    cleaned = joined.withColumn("__text", F.when(F.col("__spans").isNotNull(), clean))
+    changed = {"text": F.coalesce("__text", "text")}
     if "n_chars" in docs.columns:
-        changed["n_chars"] = F.when(F.col("__spans").isNull(), F.col("n_chars")).otherwise(
-            F.length(clean)).cast(docs.schema["n_chars"].dataType)
-    return joined.withColumns(changed).select(*docs.columns)
+        changed["n_chars"] = F.coalesce(
+            F.length("__text").cast(docs.schema["n_chars"].dataType), F.col("n_chars"))
+    return cleaned.select(*[changed.get(c, F.col(c)).alias(c) for c in docs.columns])
