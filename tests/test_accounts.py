@@ -65,3 +65,12 @@ def test_fold_matches_plain_replay_with_a_hot_account(spark):
     results, closing = _run(spark, opening, rows)
     assert {r.seq: r.status for r in results.collect()} == expected
     assert {r.subscriber_id: r.balance for r in closing.collect()} == balances
+
+
+def test_ids_above_two_to_the_53_stay_exact(spark):
+    first = 2**53 + 1
+    results, closing = _run(spark, {first: "1.00"}, [(first, first, "CREDITO", "5.00"),
+                                                     (first + 1, first, "DEBITO", "2.00")])
+    assert {(r.seq, r.subscriber_id) for r in results.collect()} == {
+        (first, first), (first + 1, first)}
+    assert closing.collect()[0].balance == Decimal("4.00")

@@ -75,6 +75,24 @@ def test_renames_replay_in_request_order(spark):
                    4: ("refused", None), 5: ("accepted", 6)}
 
 
+def test_renames_and_moves_keep_ids_above_two_to_the_53(spark):
+    big = 2**53 + 1
+    reqs = spark.createDataFrame(
+        [(1, "titles", 5, big), (2, "titles", 6, big - 1), (3, "titles", 7, None)],
+        "request_id long, target_table string, target_id long, new_id long")
+    ids = {"titles": spark.createDataFrame([(5,), (6,), (7,)], "id long")}
+    got = {r.request_id: (r.status, r.new_id) for r in C.replay_renames(reqs, ids).collect()}
+    assert got[1] == ("accepted", big) and got[2] == ("accepted", big - 1) and got[3][0] == "refused"
+
+    # One subscriber is full; the next id is another subscriber and has room.
+    profiles = spark.createDataFrame([(n, big) for n in range(5)] + [(big, 1), (big + 1, 1)],
+                                     "profile_id long, subscriber_id long")
+    moves = spark.createDataFrame([(1, big, big), (2, big + 1, big - 1)],
+                                  "request_id long, profile_id long, subscriber_id long")
+    assert {r.request_id: r.admitted for r in C.replay_moves(moves, profiles).collect()} == {
+        1: False, 2: True}
+
+
 def test_snapshot_audit_finds_altered_and_missing_rows(spark):
     old = spark.createDataFrame([(1, 10), (2, 20), (3, 30)], "entry_id long, watched_s long")
     new = spark.createDataFrame([(1, 10), (2, 21), (4, 40)], "entry_id long, watched_s long")

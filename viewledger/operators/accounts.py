@@ -107,8 +107,10 @@ def fold_balances(feed: DataFrame, opening: DataFrame, order_col: str = "seq",
         _cents(amount_col).alias("amount_cents"),
         force.alias("force_reject"),
     )
-    null_carry = [F.lit(None).cast(feed.schema[c].dataType).alias(c)
-                  for c in carry if c != "subscriber_id"]
+    # These rows end in the fold.  Their ids are 0, not null: pandas reads a column
+    # of longs with nulls as floats, which alters ids above 2^53.
+    null_carry = [F.lit(0 if feed.schema[c].dataType == LongType() else None)
+                  .cast(feed.schema[c].dataType).alias(c) for c in carry if c != "subscriber_id"]
     opens = opening.select(
         "subscriber_id", *null_carry,
         F.lit(True).alias("is_open"),

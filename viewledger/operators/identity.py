@@ -21,6 +21,7 @@ which keeps plans short and needs one emptiness check per group.
 
 from __future__ import annotations
 
+import itertools
 import os
 import uuid
 
@@ -64,8 +65,7 @@ def _materialize(df: DataFrame, folder: str, name: str) -> DataFrame:
 
 
 def resolve_unique_identities(rows: DataFrame, id_col: str = "subscriber_id",
-                              email_col: str = "email", tax_col: str = "tax_id",
-                              max_rounds: int = 10_000) -> DataFrame:
+                              email_col: str = "email", tax_col: str = "tax_id") -> DataFrame:
     """One row per input row: ``id_col, accepted, clash_with, dup_email, dup_tax``.
 
     ``clash_with`` is the lowest accepted id sharing the email or the tax id
@@ -83,14 +83,13 @@ def resolve_unique_identities(rows: DataFrame, id_col: str = "subscriber_id",
     state = _materialize(
         counted.where((F.col("_ne") > 1) | (F.col("_nt") > 1)).select(
             id_col, "_ek", "_tk", F.lit("open").alias("decision")), folder, "contested")
-    for n in range(0, max_rounds, ROUNDS_PER_WRITE):
+    # Each round decides at least the lowest open id, so this ends by itself.
+    for n in itertools.count():
         if state.where(F.col("decision") == "open").isEmpty():
             break
         for _ in range(ROUNDS_PER_WRITE):
             state = _round(state, id_col)
         state = _materialize(state, folder, f"round_{n}")
-    else:
-        raise RuntimeError("unique identity resolution did not converge")
 
     decided = free.unionByName(state).withColumn("accepted", F.col("decision") == "accepted")
     winners = decided.where("accepted")

@@ -213,7 +213,7 @@ def _latest_per_column(rows: DataFrame, key: str, columns: list[str]) -> DataFra
     return rows.groupBy(F.col("target_id").alias(key)).agg(*aggs)
 
 
-def update_subscribers_of(t: Tables, max_rounds: int = 1000) -> tuple[DataFrame, DataFrame]:
+def update_subscribers_of(t: Tables) -> tuple[DataFrame, DataFrame]:
     """(resulting accepted subscribers, refused updates with their rules)."""
     policy = governance.policy_table(t.spark)
     allowed = governance.allowed_changes(changes(t), policy, "subscribers", "UPDATE")
@@ -234,9 +234,10 @@ def update_subscribers_of(t: Tables, max_rounds: int = 1000) -> tuple[DataFrame,
 
     # Uniqueness against every other row's resulting values: refusing a row
     # restores its old values, which can clash with another change, so the
-    # refused set grows until it is stable.
+    # refused set grows until it is stable.  Of changed rows that ask for the
+    # same free value, the lowest id gets it.
     rule_refused = refused
-    for _ in range(max_rounds):
+    while True:
         ref_ids = refused.select("subscriber_id", F.lit(True).alias("_ref"))
         current = (checked.join(ref_ids, "subscriber_id", "left")
                    .join(base.select("subscriber_id", F.col("email").alias("_old_email"),
@@ -247,20 +248,23 @@ def update_subscribers_of(t: Tables, max_rounds: int = 1000) -> tuple[DataFrame,
             .alias("_ek"),
             collated(F.when(F.col("_ref"), F.col("_old_tax")).otherwise(F.col("tax_id")))
             .alias("_tk"))
-        e_n = resulting.groupBy("_ek").agg(F.count(F.lit(1)).alias("_ne"))
-        t_n = resulting.groupBy("_tk").agg(F.count(F.lit(1)).alias("_nt"))
+        held = ~F.col("_changed") | F.col("_ref")
+        e_n = resulting.groupBy("_ek").agg(F.max(held).alias("_held_e"),
+                                           F.min("subscriber_id").alias("_first_e"))
+        t_n = resulting.groupBy("_tk").agg(F.max(held).alias("_held_t"),
+                                           F.min("subscriber_id").alias("_first_t"))
+        lost_e = F.col("_held_e") | (F.col("subscriber_id") > F.col("_first_e"))
+        lost_t = F.col("_held_t") | (F.col("subscriber_id") > F.col("_first_t"))
         clash = (resulting.where(F.col("_changed") & ~F.col("_ref"))
                  .join(e_n, "_ek").join(t_n, "_tk")
-                 .where((F.col("_ne") > 1) | (F.col("_nt") > 1))
+                 .where(lost_e | lost_t)
                  .select("subscriber_id", F.array_compact(F.array(
-                     F.when(F.col("_ne") > 1, F.lit("duplicate_email")),
-                     F.when(F.col("_nt") > 1, F.lit("duplicate_tax_id")))).alias("rules"))
+                     F.when(lost_e, F.lit("duplicate_email")),
+                     F.when(lost_t, F.lit("duplicate_tax_id")))).alias("rules"))
                  .checkpoint())
         if clash.isEmpty():
             break
         refused = refused.unionByName(clash).checkpoint()
-    else:
-        raise RuntimeError("subscriber update checks did not converge")
 
     ref_ids = refused.select("subscriber_id", F.lit(True).alias("_ref")).distinct()
     final = checked.join(ref_ids, "subscriber_id", "left")

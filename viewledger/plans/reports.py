@@ -216,6 +216,11 @@ keyed_ledger AS (
   SELECT *, CASE WHEN movie_id IS NOT NULL THEN 'FILME' ELSE 'EPISODIO' END AS item_kind,
          coalesce(movie_id, episode_id) AS item_id
   FROM ledger),
+activity AS (
+  SELECT profile_id, count(DISTINCT item) AS items, sum(watched_s) AS watched_s, sum(done) AS completed
+  FROM (SELECT profile_id, (item_kind, item_id) AS item, watched_s, 0 AS done FROM keyed_ledger
+        UNION ALL SELECT profile_id, NULL, 0, 1 FROM sessions WHERE completed)
+  GROUP BY profile_id),
 engagement AS (
   SELECT p.profile_id,
          (year(DATE '2026-06-30') - year(p.birth_date)
@@ -223,15 +228,11 @@ engagement AS (
                     OR (month(DATE '2026-06-30') = month(p.birth_date)
                         AND day(DATE '2026-06-30') < day(p.birth_date)) THEN 1 ELSE 0 END)::INTEGER AS age,
          s.state AS region, p.is_kids,
-         coalesce(l.distinct_items, 0)::BIGINT AS distinct_items,
-         coalesce(l.total_watched_s, 0)::BIGINT AS total_watched_s,
-         coalesce(c.completed_items, 0)::BIGINT AS completed_items
-  FROM pf_ok p JOIN su_ok s ON p.subscriber_id = s.subscriber_id
-  LEFT JOIN (SELECT profile_id, count(DISTINCT (item_kind, item_id)) AS distinct_items,
-                    sum(watched_s) AS total_watched_s FROM keyed_ledger GROUP BY profile_id) l
-         ON l.profile_id = p.profile_id
-  LEFT JOIN (SELECT profile_id, count(*) AS completed_items FROM sessions WHERE completed
-             GROUP BY profile_id) c ON c.profile_id = p.profile_id)
+         coalesce(a.items, 0)::BIGINT AS distinct_items,
+         coalesce(a.watched_s, 0)::BIGINT AS total_watched_s,
+         coalesce(a.completed, 0)::BIGINT AS completed_items
+  FROM pf_ok p JOIN su_ok s USING (subscriber_id)
+  LEFT JOIN activity a USING (profile_id))
 """
 
 PLAYABLE_ITEMS_SQL = CATALOG_SQL + "SELECT * FROM playable"
