@@ -9,6 +9,7 @@ folders are what enforce them.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,16 +89,15 @@ def deidentified_profiles(profiles: DataFrame, subscribers: DataFrame,
     )
 
 
-def role_datasets(datasets: dict[str, DataFrame], role: str) -> dict[str, DataFrame]:
-    """The datasets ``role`` may read; unknown roles get nothing."""
-    return {name: df for name, df in datasets.items() if name in READ_GRANTS.get(role, [])}
+def publish_for_roles(datasets: dict[str, DataFrame], folder: str) -> None:
+    """Write each role's datasets to a folder of its own, ``<folder>/<role>/<dataset>``."""
+    for role, names in READ_GRANTS.items():
+        for name in names:
+            datasets[name].write.mode("errorifexists").parquet(os.path.join(folder, role, name))
 
 
-def publish_role_views(datasets: dict[str, DataFrame], role: str) -> list[str]:
-    """Register a role's datasets as temporary views named ``<role>_<dataset>``."""
-    names = []
-    for name, df in role_datasets(datasets, role).items():
-        view = f"{role.lower()}_{name}"
-        df.createOrReplaceTempView(view)
-        names.append(view)
-    return names
+def read_as(spark: SparkSession, folder: str, role: str, name: str) -> DataFrame:
+    """A published dataset; ``PermissionError`` unless ``role`` may read it."""
+    if name not in READ_GRANTS.get(role, []):
+        raise PermissionError(f"{role} may not read {name}")
+    return spark.read.parquet(os.path.join(folder, role, name))

@@ -42,6 +42,21 @@ def rejected(df: DataFrame) -> DataFrame:
     return df.where(F.col("status") == REJECTED)
 
 
+def table_columns(validated: DataFrame, columns: Sequence[str]) -> list[Column]:
+    """The columns of the raw table, enums in canonical form, to store accepted rows.
+
+    Validation puts its own ``status`` over a raw column of that name.
+    """
+    return [F.col(f"{c}_canonical").alias(c) if f"{c}_canonical" in validated.columns
+            else F.col(c) for c in columns]
+
+
+def given_columns(validated: DataFrame, columns: Sequence[str]) -> list[Column]:
+    """The columns of the raw table as they were delivered, to set rejected rows aside."""
+    return [F.col(f"{c}_given").alias(c) if f"{c}_given" in validated.columns
+            else F.col(c) for c in columns]
+
+
 def any_null(*cols: str) -> Column:
     cond = F.lit(False)
     for c in cols:

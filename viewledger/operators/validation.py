@@ -111,6 +111,7 @@ def subscriber_row_rules(df: DataFrame) -> DataFrame:
     df = df.withColumns({
         "payment_method_canonical": canonical_enum("payment_method", S.PAYMENT_METHODS),
         "status_canonical": canonical_enum("status", S.SUBSCRIPTION_STATUSES),
+        "status_given": F.col("status"),
     })
     return df.withColumn("rules", rule_list([
         ("required", any_null(*[f.name for f in S.RAW_SCHEMAS["subscribers"].fields])),

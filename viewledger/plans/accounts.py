@@ -11,12 +11,20 @@ from viewledger import schema as S
 from viewledger.operators import accounts
 from viewledger.operators.rules import accepted
 from viewledger.plans.context import Tables
-from viewledger.plans.quality import VALIDATED_ROWS_SQL
+from viewledger.plans.quality import VALIDATED_ROWS_SQL, accepted_rows
 
 
 def apply_payments(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every validated payment with its status and the balance after it."""
-    return Tables(spark, base_dir).payment_results
+    """Every validated payment with its status and the balance after it.
+
+    Stores the accepted ones as the transactions ledger, and the subscribers
+    with their closing balances.
+    """
+    t = Tables(spark, base_dir)
+    t.payment_results = t.staged("payment_results", t.payment_results)
+    t.staged("transactions", transactions_ledger(t.payment_results))
+    t.staged("subscribers_closing", subscribers_with_closing(t))
+    return t.payment_results
 
 
 def transactions_ledger(results: DataFrame) -> DataFrame:
@@ -28,10 +36,9 @@ def transactions_ledger(results: DataFrame) -> DataFrame:
 def subscribers_with_closing(t: Tables) -> DataFrame:
     """A new subscribers snapshot whose cached balance is the closing balance."""
     closing = t.closing_balances.select("subscriber_id", F.col("balance").alias("_closing"))
-    subs = accepted(t.subscribers_v)
-    cols = [f.name for f in S.RAW_SCHEMAS["subscribers"].fields]
+    subs = accepted_rows(t, "subscribers")
     return subs.join(closing, "subscriber_id").select(
-        *[F.col("_closing").alias("balance") if c == "balance" else F.col(c) for c in cols])
+        *[F.col("_closing").alias("balance") if c == "balance" else F.col(c) for c in subs.columns])
 
 
 def account_balance(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -13,11 +13,11 @@ from viewledger import schema as S
 from viewledger.operators import changes as C
 from viewledger.operators import governance
 from viewledger.operators.keys import number_rows
-from viewledger.operators.rules import accepted
+from viewledger.operators.rules import accepted, table_columns
 from viewledger.operators.validation import subscriber_row_rules
 from viewledger.functions.text import collated
 from viewledger.plans.context import Tables
-from viewledger.plans.quality import VALIDATED_ROWS_SQL
+from viewledger.plans.quality import VALIDATED_ROWS_SQL, accepted_rows, store_feed
 
 RECORD_NOW = dt.datetime(2026, 7, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
 
@@ -40,7 +40,9 @@ def access_log_of(t: Tables, now: dt.datetime = RECORD_NOW) -> DataFrame:
 
 def record_access(spark: SparkSession, base_dir: str) -> DataFrame:
     """The immutable access log: accepted plays, stamped with the ingest time."""
-    return access_log_of(Tables(spark, base_dir))
+    t = Tables(spark, base_dir)
+    store_feed(t, "plays")
+    return t.staged("access_logs", access_log_of(t))
 
 
 # ---- governance ------------------------------------------------------------------
@@ -63,7 +65,8 @@ def retired_titles_of(t: Tables) -> DataFrame:
 
 def retire_titles(spark: SparkSession, base_dir: str) -> DataFrame:
     """The titles snapshot after requested retirements."""
-    return retired_titles_of(Tables(spark, base_dir)).select(
+    t = Tables(spark, base_dir)
+    return t.staged("titles_after_retirements", retired_titles_of(t)).select(
         "title_id", "title_name", "active", "removed_at")
 
 
@@ -76,8 +79,10 @@ def live_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
 def cancel_subscribers(spark: SparkSession, base_dir: str) -> DataFrame:
     """The subscribers snapshot after requested cancellations (rows kept)."""
     t = Tables(spark, base_dir)
-    return C.cancel(accepted(t.subscribers_v), changes(t)).select(
-        "subscriber_id", F.col("status_canonical").alias("status"))
+    after = C.cancel(accepted(t.subscribers_v), changes(t))
+    columns = [f.name for f in S.RAW_SCHEMAS["subscribers"].fields]
+    return t.staged("subscribers_after_cancellations", after.select(
+        *table_columns(after, columns))).select("subscriber_id", "status")
 
 
 # ---- restricted deletes ---------------------------------------------------------
@@ -131,16 +136,20 @@ def delete_restricted_of(t: Tables) -> DataFrame:
 
 def delete_restricted(spark: SparkSession, base_dir: str) -> DataFrame:
     """Requested deletes judged against references: deleted, blocked or missing."""
-    return delete_restricted_of(Tables(spark, base_dir))
+    t = Tables(spark, base_dir)
+    decided = t.staged("delete_decisions", delete_restricted_of(t))
+    for table, rows in snapshots_after_deletes(t, decided).items():
+        t.staged(f"{table}_after_deletes", rows)
+    return decided
 
 
-def snapshots_after_deletes(t: Tables) -> dict[str, DataFrame]:
+def snapshots_after_deletes(t: Tables, decided: DataFrame) -> dict[str, DataFrame]:
     """New snapshots of the deletable tables without the rows deleted."""
-    gone = delete_restricted_of(t).where(F.col("status") == "deleted")
+    gone = decided.where(F.col("status") == "deleted")
     out = {}
-    for table, ids in _accepted_ids(t).items():
+    for table in C.DELETABLE_TABLES:
         key = S.PRIMARY_KEYS[table]
-        rows = accepted(getattr(t, f"{table}_v"))
+        rows = accepted_rows(t, table)
         drop = gone.where(F.col("target_table") == table).select(F.col("target_id").alias(key))
         out[table] = rows.join(drop, key, "left_anti")
     return out
@@ -215,79 +224,38 @@ def _latest_per_column(rows: DataFrame, key: str, columns: list[str]) -> DataFra
 
 def update_subscribers_of(t: Tables) -> tuple[DataFrame, DataFrame]:
     """(resulting accepted subscribers, refused updates with their rules)."""
-    policy = governance.policy_table(t.spark)
-    allowed = governance.allowed_changes(changes(t), policy, "subscribers", "UPDATE")
-    subs = accepted(t.subscribers_v)
-    raw_cols = [f.name for f in S.RAW_SCHEMAS["subscribers"].fields]
-    base = subs.select(*raw_cols)
+    allowed = governance.allowed_changes(changes(t), governance.policy_table(t.spark),
+                                         "subscribers", "UPDATE")
+    base = accepted_rows(t, "subscribers")
     latest = _latest_per_column(C.exploded(allowed), "subscriber_id", SUBSCRIBER_EDITABLE)
-    proposed = base.join(latest, "subscriber_id", "left")
-    changed = F.lit(False)
-    for c in SUBSCRIBER_EDITABLE:
-        proposed = proposed.withColumn(
-            c, F.when(F.col(f"_req_{c}").isNotNull(), F.col(f"_new_{c}")).otherwise(F.col(c)))
-        changed = changed | F.col(f"_req_{c}").isNotNull()
-    proposed = proposed.withColumn("_changed", changed)
-    checked = subscriber_row_rules(proposed.select(*raw_cols, "_changed"))
-    refused = checked.where(F.col("_changed") & (F.size("rules") > 0)).select(
-        "subscriber_id", "rules")
-
-    # Uniqueness against every other row's resulting values: refusing a row
-    # restores its old values, which can clash with another change, so the
-    # refused set grows until it is stable.  Of changed rows that ask for the
-    # same free value, the lowest id gets it.
-    rule_refused = refused
-    while True:
-        ref_ids = refused.select("subscriber_id", F.lit(True).alias("_ref"))
-        current = (checked.join(ref_ids, "subscriber_id", "left")
-                   .join(base.select("subscriber_id", F.col("email").alias("_old_email"),
-                                     F.col("tax_id").alias("_old_tax")), "subscriber_id"))
-        resulting = current.select(
-            "subscriber_id", "_changed", F.coalesce("_ref", F.lit(False)).alias("_ref"),
-            collated(F.when(F.col("_ref"), F.col("_old_email")).otherwise(F.col("email")))
-            .alias("_ek"),
-            collated(F.when(F.col("_ref"), F.col("_old_tax")).otherwise(F.col("tax_id")))
-            .alias("_tk"))
-        held = ~F.col("_changed") | F.col("_ref")
-        e_n = resulting.groupBy("_ek").agg(F.max(held).alias("_held_e"),
-                                           F.min("subscriber_id").alias("_first_e"))
-        t_n = resulting.groupBy("_tk").agg(F.max(held).alias("_held_t"),
-                                           F.min("subscriber_id").alias("_first_t"))
-        lost_e = F.col("_held_e") | (F.col("subscriber_id") > F.col("_first_e"))
-        lost_t = F.col("_held_t") | (F.col("subscriber_id") > F.col("_first_t"))
-        clash = (resulting.where(F.col("_changed") & ~F.col("_ref"))
-                 .join(e_n, "_ek").join(t_n, "_tk")
-                 .where(lost_e | lost_t)
-                 .select("subscriber_id", F.array_compact(F.array(
-                     F.when(lost_e, F.lit("duplicate_email")),
-                     F.when(lost_t, F.lit("duplicate_tax_id")))).alias("rules"))
-                 .checkpoint())
-        if clash.isEmpty():
-            break
-        refused = refused.unionByName(clash).checkpoint()
-
-    ref_ids = refused.select("subscriber_id", F.lit(True).alias("_ref")).distinct()
-    final = checked.join(ref_ids, "subscriber_id", "left")
-    result = final.join(base.select("subscriber_id", *[F.col(c).alias(f"_old_{c}")
-                                                       for c in SUBSCRIBER_EDITABLE]),
-                        "subscriber_id")
-    cols = []
-    for c in raw_cols:
-        if c in SUBSCRIBER_EDITABLE:
-            cols.append(F.when(F.col("_ref"), F.col(f"_old_{c}")).otherwise(F.col(c)).alias(c))
-        else:
-            cols.append(F.col(c))
-    out = subscriber_row_rules(result.select(*cols))
-    out = out.select(*[F.col(f"{c}_canonical").alias(c) if c in ("payment_method", "status")
-                       else F.col(c) for c in raw_cols])
-    refused_list = rule_refused.unionByName(refused.join(rule_refused, "subscriber_id",
-                                                         "left_anti"))
-    return out, refused_list
+    asked = base.join(latest, "subscriber_id").select(*[
+        F.when(F.col(f"_req_{c}").isNotNull(), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c)
+        if c in SUBSCRIBER_EDITABLE else F.col(c) for c in base.columns])
+    checked = t.staged("subscriber_changes", subscriber_row_rules(asked))
+    sound = checked.where(F.size("rules") == 0)
+
+    emails = base.select("subscriber_id", collated("email").alias("key"))
+    wishes = sound.select("subscriber_id", collated("email").alias("new_key")).join(
+        emails, "subscriber_id").where(F.col("new_key") != F.col("key")).drop("key")
+    holders = emails.join(wishes.select(F.col("new_key").alias("key")).distinct(), "key",
+                          "left_semi")
+    clashing = wishes.join(C.granted_values(wishes, holders), "subscriber_id", "left_anti").select(
+        "subscriber_id", F.array(F.lit("duplicate_email")).alias("rules"))
+    applied = sound.join(clashing, "subscriber_id", "left_anti").select(
+        "subscriber_id", F.struct(*table_columns(sound, SUBSCRIBER_EDITABLE)).alias("_new"))
+    result = base.join(applied, "subscriber_id", "left").select(*[
+        F.coalesce(f"_new.{c}", c).alias(c) if c in SUBSCRIBER_EDITABLE else F.col(c)
+        for c in base.columns])
+    refused = checked.where(F.size("rules") > 0).select("subscriber_id", "rules")
+    return result, refused.unionByName(clashing)
 
 
 def update_subscribers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Subscribers after permitted updates, changed rows validated again."""
-    return update_subscribers_of(Tables(spark, base_dir))[0]
+    t = Tables(spark, base_dir)
+    result, refused = update_subscribers_of(t)
+    t.staged("refused_subscriber_updates", refused)
+    return t.staged("subscribers_after_updates", result)
 
 
 PROFILE_COLUMNS = ["subscriber_id", "display_name", "birth_date", "is_kids", "max_rating",
@@ -309,7 +277,8 @@ def _parsed_profile_value(column: str) -> F.Column:
     return v
 
 
-def update_profiles_of(t: Tables) -> DataFrame:
+def update_profiles_of(t: Tables) -> tuple[DataFrame, DataFrame]:
+    """(resulting accepted profiles, refused requests)."""
     policy = governance.policy_table(t.spark)
     allowed = governance.allowed_changes(changes(t), policy, "profiles", "UPDATE").where(
         ~F.array_contains("columns", "profile_id"))
@@ -349,14 +318,20 @@ def update_profiles_of(t: Tables) -> DataFrame:
              for c in PROFILE_COLUMNS]
     latest = applied.groupBy(F.col("target_id").alias("profile_id")).agg(*aggs)
     j = profiles.join(latest, "profile_id", "left")
-    return j.select("profile_id", *[
+    result = j.select("profile_id", *[
         F.when(F.col(f"_req_{c}").isNotNull(), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c)
         for c in PROFILE_COLUMNS])
+    refused = allowed.select("request_id", F.col("target_id").alias("profile_id")).join(
+        ok_requests, "request_id", "left_anti")
+    return result, refused
 
 
 def update_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Profiles after permitted updates, moves checked against the limit."""
-    return update_profiles_of(Tables(spark, base_dir))
+    t = Tables(spark, base_dir)
+    result, refused = update_profiles_of(t)
+    t.staged("refused_profile_updates", refused)
+    return t.staged("profiles_after_updates", result)
 
 
 def update_sessions_of(t: Tables) -> tuple[DataFrame, DataFrame]:
@@ -411,7 +386,8 @@ def update_sessions_of(t: Tables) -> tuple[DataFrame, DataFrame]:
         "started_at", F.coalesce("_upd", "updated_at").alias("updated_at"))
     raises = steps.where(F.col("_pos") > F.col("_prev_p")).join(
         sessions.select("session_id", "profile_id", "movie_id", "episode_id"), "session_id")
-    top = t.ledger.agg(F.max("entry_id")).first()[0]
+    # Ledger entries carry the seq of their progress row, so ids above every seq are free.
+    top = t.raw("progress").agg(F.max("seq")).first()[0]
     entries = number_rows(raises, "request_id", "entry_id", start=(top or 0) + 1).select(
         "entry_id", "profile_id", "movie_id", "episode_id",
         (F.col("_pos") - F.col("_prev_p")).alias("watched_s"),
@@ -421,7 +397,11 @@ def update_sessions_of(t: Tables) -> tuple[DataFrame, DataFrame]:
 
 def update_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sessions after permitted direct updates (increases also append to the ledger)."""
-    return update_sessions_of(Tables(spark, base_dir))[0]
+    t = Tables(spark, base_dir)
+    t.sessions = t.staged("sessions", t.sessions)
+    result, entries = update_sessions_of(t)
+    t.staged("ledger_entries_of_updates", entries)
+    return t.staged("sessions_after_updates", result)
 
 
 

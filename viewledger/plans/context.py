@@ -61,13 +61,20 @@ class Tables:
         return total
 
     def staged(self, name: str, df: DataFrame) -> DataFrame:
-        """``df`` written under this job's folder and read back (lineage cut)."""
+        """``df`` written under this job's folder and read back (lineage cut).
+
+        A validated table goes by the name of its raw table and is divided by
+        ``status``: the accepted rows, and the rejected ones with their rules.
+        """
         if not self.stage:
             return df
         if self._stage_dir is None:
-            self._stage_dir = new_run_dir(self.spark, "validated")
+            self._stage_dir = new_run_dir(self.spark, "tables")
         path = os.path.join(self._stage_dir, name)
-        df.write.mode("errorifexists").parquet(path)
+        writer = df.write.mode("errorifexists")
+        if name in S.PRIMARY_KEYS:
+            writer = writer.partitionBy("status")
+        writer.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def small(self, df: DataFrame, *names: str) -> DataFrame:

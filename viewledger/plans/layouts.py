@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewledger import schema as S
-from viewledger.operators.rules import accepted
 from viewledger.plans.changes import access_log_of
 from viewledger.plans.context import Tables
 from viewledger.plans.playback import PROGRESS_STEPS_SQL
+from viewledger.plans.quality import accepted_rows
 from viewledger.session import new_run_dir
 from viewledger.sources import sinks
 
@@ -46,8 +46,7 @@ def write_audit_layout_to(t: Tables, folder: str) -> DataFrame:
     log_path = os.path.join(folder, "access_logs")
     table = f"access_logs_{uuid.uuid4().hex[:12]}"
     sinks.write_access_log_buckets(access_log_of(t), log_path, table, AUDIT_BUCKETS)
-    subs = accepted(t.subscribers_v).select(*[f.name for f in S.RAW_SCHEMAS["subscribers"].fields])
-    sinks.write_by_state(subs, os.path.join(folder, "subscribers"))
+    sinks.write_by_state(accepted_rows(t, "subscribers"), os.path.join(folder, "subscribers"))
     return t.spark.table(table).select(*S.ACCESS_LOG_COLUMNS)
 
 

@@ -12,12 +12,14 @@ from viewledger.plans.quality import VALIDATED_ROWS_SQL
 
 def session_state(spark: SparkSession, base_dir: str) -> DataFrame:
     """Resume pointer per (profile, item) from the progress feed in seq order."""
-    return Tables(spark, base_dir).sessions
+    t = Tables(spark, base_dir)
+    return t.staged("sessions", t.sessions)
 
 
 def watch_ledger_entries(spark: SparkSession, base_dir: str) -> DataFrame:
     """One ledger entry per forward move of the play head."""
-    return Tables(spark, base_dir).ledger
+    t = Tables(spark, base_dir)
+    return t.staged("watch_ledger", t.ledger)
 
 
 def ledger_listing(spark: SparkSession, base_dir: str) -> DataFrame:

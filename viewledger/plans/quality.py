@@ -6,18 +6,22 @@ Each job returns ``<key>, status, rules``; ``quarantine`` and
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewledger import schema as S
 from viewledger.functions.text import canonical_enum
 from viewledger.operators.identity import resolve_unique_identities
-from viewledger.operators.rules import accepted, rejected
+from viewledger.operators.rules import accepted, given_columns, rejected, table_columns
 from viewledger.operators.validation import profile_row_rules, quota_slots, subscriber_row_rules
 from viewledger.plans.context import Tables
+from viewledger.sources.sinks import write_snapshot
 
 VALIDATED_TABLES = ["subscribers", "profiles", "studios", "titles", "movies", "series",
                     "episodes", "progress", "plays", "payments"]
+FEEDS = ["progress", "plays", "payments"]
 
 
 def validated(t: Tables, name: str) -> DataFrame:
@@ -32,19 +36,31 @@ def status_rows(t: Tables, name: str) -> DataFrame:
 def quarantine(t: Tables, name: str) -> DataFrame:
     """Rejected rows with every raw column and the rules they break."""
     raw_cols = [f.name for f in S.RAW_SCHEMAS[name].fields]
-    return rejected(validated(t, name)).select(*raw_cols, "rules")
+    rows = validated(t, name)
+    return rejected(rows).select(*given_columns(rows, raw_cols), "rules")
 
 
 def accepted_rows(t: Tables, name: str) -> DataFrame:
+    """Accepted rows with every raw column, enums in canonical form."""
     raw_cols = [f.name for f in S.RAW_SCHEMAS[name].fields]
-    return accepted(validated(t, name)).select(*raw_cols)
+    rows = validated(t, name)
+    return accepted(rows).select(*table_columns(rows, raw_cols))
+
+
+def store_feed(t: Tables, name: str) -> None:
+    """Store a validated feed, which is otherwise worked out by each job that reads it."""
+    setattr(t, f"{name}_v", t.staged(name, validated(t, name)))
 
 
 def _job(name: str):
     def job(spark: SparkSession, base_dir: str) -> DataFrame:
-        return status_rows(Tables(spark, base_dir), name)
+        t = Tables(spark, base_dir)
+        if name in FEEDS:
+            store_feed(t, name)
+        return status_rows(t, name)
     job.__name__ = f"validate_{name}"
-    job.__doc__ = f"Status and broken rules of every {name} row (one per key)."
+    job.__doc__ = (f"Status and broken rules of every {name} row (one per key); stores the "
+                   "accepted rows and, apart from them, the rejected ones.")
     return job
 
 
@@ -90,6 +106,18 @@ def strict_batch_gate(spark: SparkSession, base_dir: str) -> DataFrame:
     return batch_gate_of(Tables(spark, base_dir))
 
 
+def store_strict_batch(t: Tables, folder: str) -> None:
+    """Write each table whose rows all pass; raise naming the others, which are not written."""
+    refused = []
+    for row in batch_gate_of(t).collect():
+        if row.accepted:
+            write_snapshot(accepted_rows(t, row.table_name), os.path.join(folder, row.table_name))
+        else:
+            refused.append(f"{row.table_name} ({row.rejected_rows} of {row.rows} rows)")
+    if refused:
+        raise ValueError("refused tables: " + ", ".join(sorted(refused)))
+
+
 def unique_identities(spark: SparkSession, base_dir: str) -> DataFrame:
     """Email and tax id clashes resolved in rounds; refused rows reserve nothing."""
     t = Tables(spark, base_dir)

@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewledger.operators.rules import accepted, rejected
+from viewledger.operators.keys import bucket_of
+from viewledger.operators.rules import accepted, given_columns, rejected, table_columns
 
 
 def write_snapshot(df: DataFrame, path: str) -> str:
@@ -30,8 +31,8 @@ def write_validated(validated: DataFrame, columns: list[str], folder: str, table
     """Accepted rows as the table, rejected rows with their rules as its quarantine."""
     good = os.path.join(folder, table)
     bad = os.path.join(folder, "quarantine", table)
-    accepted(validated).select(*columns).write.mode("errorifexists").parquet(good)
-    rejected(validated).select(*columns, "rules").write.mode("errorifexists").parquet(bad)
+    accepted(validated).select(*table_columns(validated, columns)).write.mode("errorifexists").parquet(good)
+    rejected(validated).select(*given_columns(validated, columns), "rules").write.mode("errorifexists").parquet(bad)
     return {"accepted": good, "quarantine": bad}
 
 
@@ -41,24 +42,25 @@ def write_sessions_layout(sessions: DataFrame, path: str, files: int | None = No
     Range partitioning on the profile keeps one profile's rows in one file
     with tight min/max statistics, so a lookup of one profile reads a few
     row groups; the sort inside each file puts unfinished sessions first and
-    the newest first among them.
+    the newest first among them.  Without ``files``, their number follows the
+    size of the data.
     """
-    parts = files or sessions.sparkSession.sparkContext.defaultParallelism
-    (sessions.repartitionByRange(parts, "profile_id")
+    (sessions.repartitionByRange(*([files] if files else []), "profile_id")
      .sortWithinPartitions("profile_id", "completed", F.col("updated_at").desc())
      .write.mode("errorifexists").parquet(path))
     return path
 
 
-def write_ledger_by_month(ledger: DataFrame, path: str) -> str:
+def write_ledger_by_month(ledger: DataFrame, path: str, file_rows: int = 1 << 22) -> str:
     """The ledger divided into ``year=/month=`` folders of ``recorded_at``.
 
-    Rows are shuffled on the month first so each month's folder gets few,
-    large files; a month filter then prunes every other folder.
+    Rows are shuffled on the month and a range of ``file_rows`` entry ids, so a
+    month is written by many tasks, each with at most so many rows, and still
+    gets few, large files; a month filter then prunes every other folder.
     """
     dated = ledger.withColumns({"year": F.year("recorded_at").cast("int"),
                                 "month": F.month("recorded_at").cast("int")})
-    (dated.repartition("year", "month").write.mode("errorifexists")
+    (dated.repartition(F.col("year"), F.col("month"), bucket_of("entry_id", file_rows)).write.mode("errorifexists")
      .partitionBy("year", "month").parquet(path))
     return path
 
@@ -75,8 +77,8 @@ def write_access_log_buckets(log: DataFrame, path: str, table: str, buckets: int
 
 
 def write_by_state(subscribers: DataFrame, path: str, files: int | None = None) -> str:
-    """Subscribers range-partitioned and sorted by state."""
-    parts = files or subscribers.sparkSession.sparkContext.defaultParallelism
-    (subscribers.repartitionByRange(parts, "state").sortWithinPartitions("state")
+    """Subscribers in order of state; a large state is split by id."""
+    (subscribers.repartitionByRange(*([files] if files else []), "state", "subscriber_id")
+     .sortWithinPartitions("state", "subscriber_id")
      .write.mode("errorifexists").parquet(path))
     return path
