@@ -5,7 +5,7 @@ import os
 import pytest
 
 from compare import compare
-from viewledger.plans import accounts, playback, quality, reports
+from viewledger.plans import accounts, playback, quality, reports, titles
 
 CASES = [
     ("validate_subscribers", quality.validate_subscribers, quality.VALIDATE_SUBSCRIBERS_SQL),
@@ -23,6 +23,9 @@ CASES = [
     ("traffic_audit", reports.traffic_audit, reports.TRAFFIC_AUDIT_SQL),
     ("profile_engagement", reports.profile_engagement, reports.PROFILE_ENGAGEMENT_SQL),
     ("region_demographics", reports.region_demographics, reports.REGION_DEMOGRAPHICS_SQL),
+    ("session_retention", titles.session_retention, titles.SESSION_RETENTION_SQL),
+    ("rights_audit", titles.rights_audit, titles.RIGHTS_AUDIT_SQL),
+    ("related_titles", titles.related_titles, titles.RELATED_TITLES_SQL),
     ("apply_payments", accounts.apply_payments, accounts.APPLY_PAYMENTS_SQL),
     ("reverse_payments", accounts.reverse_payments, accounts.REVERSE_PAYMENTS_SQL),
 ]

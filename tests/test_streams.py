@@ -4,11 +4,12 @@ import glob
 import os
 import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
-from viewledger.plans import accounts, playback
+from viewledger.plans import accounts, playback, reports
 from viewledger.streaming.payments import run_balance_stream
-from viewledger.streaming.progress import run_progress_stream
+from viewledger.streaming.progress import RegionStream, run_progress_stream
 
 STATIC = ["studios", "titles", "movies", "series", "episodes", "subscribers", "profiles"]
 
@@ -61,6 +62,19 @@ def test_session_stream_across_restart_matches_batch(spark, data_dir, scratch):
                                                   .collect())
 
 
+def test_region_stream_across_restart_matches_batch(spark, data_dir, scratch):
+    src, base, files = _landing(spark, data_dir, scratch, "progress", "seq", 2)
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    _drop_in(base, "progress", files[0])
+    first = run_progress_stream(spark, base, out, ck, kind=RegionStream).regions(spark, "ANALYST").collect()
+    _drop_in(base, "progress", files[1])
+    step = run_progress_stream(spark, base, out, ck, kind=RegionStream)
+    expected = sorted(reports.region_demographics(spark, src).collect())
+    assert sorted(step.regions(spark, "ANALYST").collect()) == expected != sorted(first)
+    with pytest.raises(PermissionError):
+        step.regions(spark, "APP")
+
+
 def test_balance_stream_across_restart_matches_batch(spark, data_dir, scratch):
     src, base, files = _landing(spark, data_dir, scratch, "payments", "seq", 3)
     out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")

@@ -42,6 +42,9 @@ READ_GRANTS = {
     "ANALYST": ["profile_engagement"],
 }
 
+# Datasets that a stream keeps current, in a folder of the role that may read them.
+LIVE_GRANTS = {"ANALYST": ["engagement_by_region"]}
+
 
 def policy_table(spark: SparkSession) -> DataFrame:
     """The change policy as a (fixed, four-row) table."""
@@ -96,6 +99,12 @@ def publish_for_roles(datasets: dict[str, DataFrame], folder: str) -> None:
             datasets[name].write.mode("errorifexists").parquet(os.path.join(folder, role, name))
 
 
+def check_live_grant(role: str, name: str) -> None:
+    """``PermissionError`` unless ``role`` may read the dataset ``name`` of a stream."""
+    if name not in LIVE_GRANTS.get(role, []):
+        raise PermissionError(f"{role} may not read {name}")
+
+
 def read_as(spark: SparkSession, folder: str, role: str, name: str) -> DataFrame:
     """A published dataset; ``PermissionError`` unless ``role`` may read it."""
     if name not in READ_GRANTS.get(role, []):

@@ -162,18 +162,27 @@ def profile_engagement(spark: SparkSession, base_dir: str) -> DataFrame:
     return profile_engagement_of(Tables(spark, base_dir))
 
 
-def region_demographics_of(engagement: DataFrame) -> DataFrame:
-    per = engagement.groupBy(collated("region").alias("_region")).agg(
+def region_sums(rows: DataFrame) -> DataFrame:
+    """``ages``, ``profiles`` and ``watched_s`` added up by ``region``, whatever its spelling."""
+    return rows.groupBy(collated("region").alias("_region")).agg(
         F.min(plain("region")).alias("region"),
-        F.sum("age").alias("_ages"), F.count(F.lit(1)).alias("_n"),
-        F.sum("total_watched_s").alias("_secs"))
-    return per.select(
+        *[F.sum(c).cast("long").alias(c) for c in ("ages", "profiles", "watched_s")]).drop("_region")
+
+
+def region_means(sums: DataFrame) -> DataFrame:
+    return sums.select(
         "region",
-        exact_mean("_ages", "_n", 4, 10).alias("avg_age"),
-        exact_mean("_secs", F.col("_n") * F.lit(3600), 4, 14).alias("avg_hours"),
+        exact_mean("ages", "profiles", 4, 10).alias("avg_age"),
+        exact_mean("watched_s", F.col("profiles") * F.lit(3600), 4, 14).alias("avg_hours"),
     )
 
 
+def region_demographics_of(engagement: DataFrame) -> DataFrame:
+    return region_means(region_sums(engagement.select(
+        "region", F.col("age").alias("ages"), F.lit(1).alias("profiles"),
+        F.col("total_watched_s").alias("watched_s"))))
+
+
 def region_demographics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean age and mean viewing hours per region over the engagement data."""
     return region_demographics_of(profile_engagement_of(Tables(spark, base_dir)))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from viewledger.session import new_run_dir
 from viewledger.streaming.payments import run_balance_stream
 from viewledger.streaming.plays import run_access_log_stream, run_traffic_stream
-from viewledger.streaming.progress import run_progress_stream
+from viewledger.streaming.progress import RegionStream, run_progress_stream
 
 
 def _dirs(spark: SparkSession, job: str) -> tuple[str, str]:
@@ -40,6 +40,12 @@ def stream_profile_engagement(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_progress_stream(spark, base_dir, out, ck).engagement(spark)
 
 
+def stream_engagement_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean age and viewing hours per region, kept current from the progress stream."""
+    out, ck = _dirs(spark, "stream_engagement_by_region")
+    return run_progress_stream(spark, base_dir, out, ck, kind=RegionStream).regions(spark, "ANALYST")
+
+
 def stream_access_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """Access log appended from the plays stream, each play once."""
     out, ck = _dirs(spark, "stream_access_log")

@@ -35,10 +35,16 @@ from pyspark.sql.types import (
 from viewledger import schema as S
 from viewledger.functions.items import item_id, item_kind
 from viewledger.operators import playback, validation
-from viewledger.operators.governance import deidentified_profiles
+from viewledger.operators.governance import check_live_grant, deidentified_profiles
 from viewledger.operators.rules import accepted, rejected
 from viewledger.plans.context import Tables
-from viewledger.plans.reports import AS_OF, engagement_from, engagement_metrics
+from viewledger.plans.reports import (
+    AS_OF,
+    engagement_from,
+    engagement_metrics,
+    region_means,
+    region_sums,
+)
 from viewledger.streaming import common
 
 INTERNAL_SESSIONS = StructType([
@@ -54,6 +60,10 @@ ITEM_TOTALS = StructType([
 ])
 LEDGER_KEYED = StructType(list(S.WATCH_LEDGER.fields) + [
     StructField("item_kind", StringType()), StructField("item_id", LongType())])
+REGION_SUMS = StructType([
+    StructField("region", StringType()), StructField("ages", LongType()),
+    StructField("profiles", LongType()), StructField("watched_s", LongType()),
+])
 
 
 class ProgressStream:
@@ -122,11 +132,53 @@ class ProgressStream:
         return engagement_from(base, engagement_metrics(totals, sessions))
 
 
+class RegionStream(ProgressStream):
+    """Also keeps mean age and viewing hours per region, in the analysts' folder.
+
+    Each micro-batch adds its own ledger entries to the regions' sums, so its
+    cost does not grow with the viewing read before.
+    """
+
+    DATASET = "engagement_by_region"
+
+    def __init__(self, spark: SparkSession, base_dir: str, out_dir: str, as_of: dt.date = AS_OF):
+        super().__init__(spark, base_dir, out_dir)
+        self.sums_dir = os.path.join(out_dir, "region_sums")
+        self.regions_dir = os.path.join(out_dir, "ANALYST", self.DATASET)
+        t = self.tables
+        self.people = t.staged("people", deidentified_profiles(
+            accepted(t.profiles_v), accepted(t.subscribers_v), as_of).select(
+            "profile_id", F.col("state").alias("region"), F.col("age").cast("long").alias("ages")))
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        super().__call__(batch, batch_id)
+        spark = batch.sparkSession
+        if common.latest_before(spark, self.sums_dir, batch_id) is None:
+            before = self.people.select("region", "ages", F.lit(1).alias("profiles"),
+                                        F.lit(0).alias("watched_s"))
+        else:
+            before = self._prior(spark, self.sums_dir, REGION_SUMS, batch_id)
+        watched = spark.read.schema(LEDGER_KEYED).parquet(
+            common.version_path(self.ledger_dir, batch_id)).groupBy("profile_id").agg(
+            F.sum("watched_s").alias("watched_s"))
+        added = watched.join(self.people, "profile_id").select(
+            "region", F.lit(0).alias("ages"), F.lit(0).alias("profiles"), "watched_s")
+        common.write_version(region_sums(before.unionByName(added)), self.sums_dir, batch_id)
+        common.write_version(region_means(spark.read.schema(REGION_SUMS).parquet(
+            common.version_path(self.sums_dir, batch_id))), self.regions_dir, batch_id)
+
+    def regions(self, spark: SparkSession, role: str) -> DataFrame:
+        """The dataset as of the last micro-batch, for a role that may read it."""
+        check_live_grant(role, self.DATASET)
+        return common.read_latest(spark, self.regions_dir,
+                                  "region string, avg_age decimal(10,4), avg_hours decimal(14,4)")
+
+
 def run_progress_stream(spark: SparkSession, base_dir: str, out_dir: str,
-                        checkpoint: str, max_files_per_trigger: int | None = None
-                        ) -> ProgressStream:
+                        checkpoint: str, max_files_per_trigger: int | None = None,
+                        kind: type[ProgressStream] = ProgressStream) -> ProgressStream:
     """Drain the progress feed available now through the micro-batch step."""
-    step = ProgressStream(spark, base_dir, out_dir)
+    step = kind(spark, base_dir, out_dir)
     source = common.table_stream(spark, base_dir, "progress", max_files_per_trigger)
     query = (source.writeStream.foreachBatch(step)
              .option("checkpointLocation", checkpoint)
