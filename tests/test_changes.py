@@ -1,4 +1,5 @@
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
@@ -93,6 +94,35 @@ def test_renames_and_moves_keep_ids_above_two_to_the_53(spark):
         1: False, 2: True}
 
 
+def test_linked_requests_replay_as_one_sequence(spark):
+    draw = random.Random(4)
+    renames = [(n, draw.choice(["titles", "profiles"]), draw.randrange(60), draw.choice([None, *range(60)]))
+               for n in range(80)]
+    existing = {"titles": set(range(0, 60, 2)), "profiles": set(range(0, 60, 3))}
+    ids = {t: spark.createDataFrame([(i,) for i in e], "id long") for t, e in existing.items()}
+    expected = {}
+    for n, table, old, new in renames:
+        here = existing[table]
+        expected[n] = "accepted" if old in here and new is not None and new not in here else "refused"
+        if expected[n] == "accepted":
+            here.symmetric_difference_update({old, new})
+    got = C.replay_renames(spark.createDataFrame(
+        renames, "request_id long, target_table string, target_id long, new_id long"), ids)
+    assert {r.request_id: r.status for r in got.collect()} == expected
+
+    owner = {p: p % 12 for p in range(50)}
+    profiles = spark.createDataFrame(list(owner.items()), "profile_id long, subscriber_id long")
+    moves = [(n, draw.randrange(50), draw.randrange(20)) for n in range(60)]
+    admitted = {}
+    for n, profile, to in moves:
+        admitted[n] = owner[profile] == to or list(owner.values()).count(to) < 5
+        if admitted[n]:
+            owner[profile] = to
+    got = C.replay_moves(spark.createDataFrame(
+        moves, "request_id long, profile_id long, subscriber_id long"), profiles)
+    assert {r.request_id: r.admitted for r in got.collect()} == admitted
+
+
 def test_snapshot_audit_finds_altered_and_missing_rows(spark):
     old = spark.createDataFrame([(1, 10), (2, 20), (3, 30)], "entry_id long, watched_s long")
     new = spark.createDataFrame([(1, 10), (2, 21), (4, 40)], "entry_id long, watched_s long")

@@ -105,3 +105,27 @@ def test_updated_subscribers_keep_their_other_values(spark, base):
     assert after.count() == before.count()
     assert after.where("status is null or payment_method is null").isEmpty()
     assert after.join(asked, "subscriber_id", "left_anti").exceptAll(before).isEmpty()
+
+
+def test_id_changes_reach_every_reference(spark, base):
+    t = Tables(spark, base)
+    t.sessions = t.staged("sessions", t.sessions)
+    session = t.sessions.where("movie_id is not null").first()
+    owner = quality.accepted_rows(t, "profiles").where(F.col("profile_id") == session.profile_id).first()
+    decided = spark.createDataFrame([
+        (1, "profiles", "accepted", session.profile_id, 10**12), (2, "titles", "accepted", session.movie_id, 10**12),
+        (3, "subscribers", "accepted", owner.subscriber_id, 10**12), (4, "profiles", "refused", None, 5),
+        (5, "subscribers", "accepted", owner.subscriber_id, 10**12 + 1)],
+        "request_id long, target_table string, status string, origin_id long, new_id long")
+    after = {name: t.staged(f"{name}_after", changes.table_after_renames(t, name, decided))
+             for name in ("subscribers", "profiles", "titles", "movies", "sessions")}
+    for name, key, parent in (("profiles", "subscriber_id", "subscribers"), ("sessions", "profile_id", "profiles")):
+        assert after[name].join(after[parent], key, "left_anti").isEmpty()
+    movies = after["movies"].select(F.col("movie_id").alias("title_id"))
+    assert movies.join(after["titles"], "title_id", "left_anti").isEmpty()
+    for name in ("subscribers", "profiles"):
+        before = quality.accepted_rows(t, name)
+        key = changes.RENAMABLE[name]
+        assert after[name].select(key).distinct().count() == before.count()
+        assert after[name].columns == before.columns
+        assert not after[name].join(before, key, "left_anti").isEmpty()

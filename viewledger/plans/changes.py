@@ -16,6 +16,7 @@ from viewledger.operators.keys import number_rows
 from viewledger.operators.rules import accepted, table_columns
 from viewledger.operators.validation import subscriber_row_rules
 from viewledger.functions.text import collated
+from viewledger.plans.accounts import transactions_ledger
 from viewledger.plans.context import Tables
 from viewledger.plans.quality import VALIDATED_ROWS_SQL, accepted_rows, store_feed
 
@@ -158,8 +159,20 @@ def snapshots_after_deletes(t: Tables, decided: DataFrame) -> dict[str, DataFram
 # ---- id changes ------------------------------------------------------------------
 RENAMABLE = {"titles": "title_id", "subscribers": "subscriber_id", "profiles": "profile_id"}
 
+#: For every table, the columns that hold a changeable id, and whose id it is.
+_OF_A_PROFILE = {"profile_id": "profiles", "movie_id": "titles"}
+RENAMED_COLUMNS = {
+    "titles": {"title_id": "titles"}, "movies": {"movie_id": "titles"},
+    "series": {"series_id": "titles"}, "episodes": {"series_id": "titles"},
+    "subscribers": {"subscriber_id": "subscribers"},
+    "profiles": {"profile_id": "profiles", "subscriber_id": "subscribers"},
+    "transactions": {"subscriber_id": "subscribers"},
+    "sessions": _OF_A_PROFILE, "watch_ledger": _OF_A_PROFILE, "access_logs": _OF_A_PROFILE,
+}
 
-def cascade_key_update_of(t: Tables) -> DataFrame:
+
+def decided_renames(t: Tables) -> DataFrame:
+    """Every requested id change, accepted or refused, with the id its row had at first."""
     cr = changes(t)
     cond = F.lit(False)
     for table, col in RENAMABLE.items():
@@ -168,7 +181,11 @@ def cascade_key_update_of(t: Tables) -> DataFrame:
         "request_id", "target_table", "target_id",
         C.whole_number(F.col("new_values")[0]).alias("new_id"))
     ids = _accepted_ids(t)
-    decided = C.replay_renames(req, {k: ids[k] for k in RENAMABLE})
+    return C.replay_renames(req, {k: ids[k] for k in RENAMABLE})
+
+
+def renamed_rows(t: Tables, decided: DataFrame) -> DataFrame:
+    """Rows that each decided id change alters, per table."""
     done = decided.where(F.col("status") == "accepted")
 
     # Rows renamed by each accepted request: its own row, and every child row
@@ -204,8 +221,33 @@ def cascade_key_update_of(t: Tables) -> DataFrame:
 
 
 def cascade_key_update(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Requested id changes carried to every referring row, per request and table."""
-    return cascade_key_update_of(Tables(spark, base_dir))
+    """Requested id changes carried to every referring row, per request and table.
+
+    Stores a new snapshot of every table in which an id changed.
+    """
+    t = Tables(spark, base_dir)
+    t.progress_steps = t.staged("progress_steps", t.progress_steps)
+    t.payment_results = t.staged("payment_results", t.payment_results)
+    t.access_log_rows = t.staged("access_log_rows", t.access_log_rows)
+    decided = t.staged("id_changes", decided_renames(t))
+    counts = t.staged("renamed_rows", renamed_rows(t, decided))
+    changed = counts.where("table_name is not null").select("table_name").distinct()
+    for name in sorted(r.table_name for r in changed.collect()):
+        t.staged(f"{name}_after_id_changes", table_after_renames(t, name, decided))
+    return counts
+
+
+def table_after_renames(t: Tables, name: str, decided: DataFrame) -> DataFrame:
+    """A table with the accepted id changes made in every column that holds such an id."""
+    derived = {"transactions": lambda: transactions_ledger(t.payment_results),
+               "sessions": lambda: t.sessions, "watch_ledger": lambda: t.ledger,
+               "access_logs": lambda: access_log_of(t)}
+    rows = derived[name]() if name in derived else accepted_rows(t, name)
+    last = decided.where("status = 'accepted'").groupBy("target_table", F.col("origin_id").alias("old_id")).agg(
+        F.max_by("new_id", "request_id").alias("new_id"))
+    for column, table in RENAMED_COLUMNS[name].items():
+        rows = C.rename_keys(rows, column, last.where(F.col("target_table") == table))
+    return rows
 
 
 # ---- permitted updates -----------------------------------------------------------
@@ -308,7 +350,8 @@ def update_profiles_of(t: Tables) -> tuple[DataFrame, DataFrame]:
     valid = per_request.where(~F.col("_bad"))
     moves = valid.where("_moves").select("request_id", F.col("target_id").alias("profile_id"),
                                          F.col("_dest").alias("subscriber_id"))
-    admitted = C.replay_moves(moves, profiles.select("profile_id", "subscriber_id"))
+    admitted = t.staged("profile_moves", C.replay_moves(
+        moves, profiles.select("profile_id", "subscriber_id")))
     ok_requests = (valid.where(~F.col("_moves")).select("request_id")
                    .unionByName(admitted.where("admitted").select("request_id")))
     applied = parsed.join(ok_requests, "request_id", "left_semi")
