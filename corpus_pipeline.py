@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from viewledger.llm.credentials import without_credentials
 from viewledger.llm.decontamination import without_benchmark_text
+from viewledger.llm.inputs import read_table
 from viewledger.llm.mixing import mixed_documents
 from viewledger.llm.quality_model import good_documents
 from viewledger.llm.similarity import one_of_each_class
-from viewledger.llm.staging import read_table, staged
+from viewledger.sources.staging import staged
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

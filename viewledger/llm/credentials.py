@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewledger.llm.format_automata import FormatAutomaton
-from viewledger.llm.staging import read_table, staged
+from viewledger.llm.inputs import read_table
 from viewledger.session import configure
+from viewledger.sources.staging import staged
 
 #: Kind, pattern, the group that holds the value, and the value's least length.
 PATTERNS = (

@@ -19,9 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewledger.llm.bitmaps import in_bitmap, key_bitmap
-from viewledger.llm.staging import read_table, staged
+from viewledger.llm.inputs import read_table
 from viewledger.llm.words import Words, word_slices
 from viewledger.session import configure
+from viewledger.sources.staging import staged
 
 WINDOW_WORDS = 10
 GRAM_WORDS = 5

@@ -13,7 +13,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewledger.llm.staging import read_table, staged
+from viewledger.llm.inputs import read_table
+from viewledger.sources.staging import staged
 
 #: A document fails with fewer words than this,
 LEAST_WORDS = 20

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewledger.llm.staging import read_table
+from viewledger.llm.inputs import read_table
 from viewledger.llm.words import text_slices
 from viewledger.session import configure
 

@@ -16,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from viewledger.llm.staging import read_table, staged
+from viewledger.llm.inputs import read_table
+from viewledger.sources.staging import staged
 
 #: Relative weights of the sources in order of their names, repeating.
 WEIGHTS = (5, 2, 1)

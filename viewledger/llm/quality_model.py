@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewledger.llm import boosted_trees
+from viewledger.llm.inputs import read_table
 from viewledger.llm.language import held_out
-from viewledger.llm.staging import read_table
 from viewledger.llm.words import Words, word_slices
 from viewledger.session import configure
 
