@@ -81,6 +81,25 @@ def test_near_duplicates_match_all_pairs(spark, monkeypatch):
     assert sorted(r.doc_id for r in left.collect()) == sorted(set(root.values()))
 
 
+def test_chains_and_stars_of_near_duplicates_stay_connected(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "BLOCK", 4)
+
+    def changed(text, *places):
+        return " ".join("new" + w if n // 6 * 6 in places else w for n, w in enumerate(text.split()))
+
+    # Six words changed in a row leave a similarity of 0.82, twelve in two places one of 0.67.
+    chains = [[changed(base, *range(12, 12 + 24 * n, 24)) for n in range(4)]
+              for base in (prose(seed, 104, 10**6) for seed in range(20, 36))]
+    centre = prose(40, 104, 10**6)
+    groups = [*chains, [centre, *(changed(centre, place) for place in range(6, 96, 6))]]
+    texts = [text for group in groups for text in group]
+    firsts = [texts.index(group[0]) for group in groups for _ in group]
+    got = {r.doc_id: r for r in similarity.linked_documents(documents(spark, texts)).collect()}
+    assert [got[n].class_id for n in range(len(texts))] == firsts
+    assert [got[n].n_links for n in range(64)] == [1, 2, 2, 1] * 16
+    assert [got[n].n_links for n in range(64, len(texts))] == [15] + [1] * 15
+
+
 def test_passages_inside_lines_are_found(spark):
     shared = prose(1, 51)
     texts = [f"{prose(2, 80)} {shared} {prose(3, 10)}", f"{prose(4, 9)}\n{shared.replace('w', 'W')} {prose(5, 100)}",
