@@ -1,6 +1,7 @@
 """Operators that match text, against brute force on small made-up documents."""
 
 import hashlib
+import random
 import re
 
 import numpy as np
@@ -130,6 +131,18 @@ def test_credentials_by_pattern_and_format(spark):
     assert clean[66].text == texts[66] and clean[63].text is None and len(clean) == len(texts)
 
 
+def test_bare_keys_are_found_in_small_and_large_tables(spark):
+    # All keys here are made up for the test.
+    draw = random.Random(5)
+    keys = ["SVC_" + "".join(draw.choices("0123456789ABCDEF", k=32)) for _ in range(130)]
+    named, bare = [f"token = {key}" for key in keys[:30]], [f"see {key} here" for key in keys[30:]]
+    path = ["at news/2019/04/some-page-title-about-the-company/index"]
+    for some in (bare[:1], bare):
+        found = credentials.credential_spans(documents(spark, [*some, *path, *named])).collect()
+        spans = {r.doc_id: [(s.start, credentials.KINDS[s.kind], s.end) for s in r.spans] for r in found}
+        assert [spans[n] for n in range(len(some) + 1)] == [[(4, "format", 40)]] * len(some) + [[]]
+
+
 @pytest.mark.parametrize("text, labels, places", [
     ("Released under the MIT License.", ["mit"], [1]),
     ("under the mit license, under THE MIT license", ["mit"], [0, 4]),

@@ -9,6 +9,7 @@ are added.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 
@@ -40,9 +41,16 @@ TOKEN_CHARACTERS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwx
 #: Shortest and longest token to judge, and examples that an automaton learns from.
 SHORTEST, LONGEST = 20, 512
 EXAMPLES = 300
-#: Bits by which a credential's automaton must beat that of ordinary text.
+#: Bits by which a credential's automaton must beat ordinary text.
 MARGIN_BITS = 16.0
 
+#: Ordinary tokens, such as paths and names, are words, numbers and signs in a row.
+PIECE = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+|[+/_=-]")
+#: Bits for a piece's kind and end, for a digit, and for a letter of a word: the ten
+#: letters that make up three quarters of most Latin text are cheap.
+PIECE_BITS, DIGIT_BITS, COMMON_BITS, RARE_BITS = 4.0, math.log2(10), 3.7, 6.1
+COMMON_LETTERS = re.compile("[etaoinsrhl]", re.IGNORECASE)
+
 SPAN = "struct<start: long, end: long, kind: int, value: string>"
 
 
@@ -79,13 +87,21 @@ def _scanned(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield frame
 
 
-def _judged(automata: list[FormatAutomaton], ordinary: FormatAutomaton | None):
+def ordinary_bits(token: str) -> float:
+    """Log2 probability of ``token`` as words, numbers and signs, the same in every table."""
+    digits, common = len(DIGIT.findall(token)), len(COMMON_LETTERS.findall(token))
+    rare = sum(map(str.isalpha, token)) - common
+    return -(PIECE_BITS * len(PIECE.findall(token)) + DIGIT_BITS * digits
+             + COMMON_BITS * common + RARE_BITS * rare)
+
+
+def _judged(automata: list[FormatAutomaton]):
     """Whether each token looks like a credential."""
     @F.pandas_udf("array<boolean>")
     def judge(tokens: pd.Series) -> pd.Series:
         return tokens.map(lambda own: np.array([
             max(a.bits(t["value"]) for a in automata)
-            >= (ordinary.bits(t["value"]) if ordinary else -6.0 * len(t["value"])) + MARGIN_BITS
+            >= ordinary_bits(t["value"]) + MARGIN_BITS
             for t in own], bool))
     return judge
 
@@ -103,17 +119,15 @@ def credential_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
                      .mapInPandas(_scanned, f"id {id_type}, spans array<{SPAN}>, tokens array<{SPAN}>"),
                      "scanned-texts")
 
-    def examples(column: str, kind: int) -> list[str]:
-        values = scanned.select(F.explode(column).alias("s")).where(
+    def examples(kind: int) -> list[str]:
+        values = scanned.select(F.explode("spans").alias("s")).where(
             (F.col("s.kind") == kind) & (F.length("s.value") <= LONGEST)).select("s.value").distinct()
         return [row.value for row in values.orderBy(F.xxhash64("value"), "value").limit(EXAMPLES).collect()]
 
-    known = [e for kind in range(len(PATTERNS)) if (e := examples("spans", kind))]
+    known = [e for kind in range(len(PATTERNS)) if (e := examples(kind))]
     spans = F.col("spans")
     if known:
-        plain = examples("tokens", len(PATTERNS))
-        judge = _judged([FormatAutomaton(e) for e in known],
-                        FormatAutomaton(plain) if len(plain) >= 20 else None)
+        judge = _judged([FormatAutomaton(e) for e in known])
         scanned = scanned.withColumn("alike", judge("tokens"))
         spans = F.concat(spans, F.filter("tokens", lambda token, at: F.get("alike", at)))
     ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"], s["kind"], s["end"])))
