@@ -46,6 +46,13 @@ def test_languages_of_unseen_texts(spark):
     assert {r.lang_pred for r in unlearned.collect()} == {"und"}
 
 
+def test_copies_do_not_crowd_out_other_texts(spark):
+    texts = [spoken("aa", n, 60) for n in range(31)]
+    known = spark.createDataFrame([(text, "aa") for text in [*texts, *texts[:1] * 20000]], "text string, lang string")
+    model, = language.learn_languages(known)
+    assert model["size"] == len(" ".join(texts).encode())
+
+
 def test_trees_learn_an_interaction():
     draw = np.random.default_rng(1)
     values = draw.random((3000, 3))

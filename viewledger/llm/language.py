@@ -19,14 +19,14 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewledger.llm.inputs import read_table
 from viewledger.llm.words import text_slices
 from viewledger.session import configure
 
-#: Labelled text per language: at most so many bytes, from about so many texts.
+#: Labelled text per language: at most so many bytes, from so many different texts.
 SAMPLE_BYTES = 40_000
 SAMPLE_TEXTS = 200
 
@@ -169,21 +169,18 @@ def _predict(models: list, undetermined: str):
 def learn_languages(labelled: DataFrame, lang: str = "lang", text: str = "text") -> list:
     """One automaton per language, from a bounded sample of the labelled rows.
 
-    At most about ``SAMPLE_TEXTS`` texts a language are drawn, by a hash of the
-    text, and ``SAMPLE_BYTES`` of them are learned.  Rows without a language or
-    text teach nothing.
+    Of each language's different texts, the ``SAMPLE_TEXTS`` with the lowest hashes
+    are drawn, however many copies there are, and ``SAMPLE_BYTES`` of them are
+    learned.  Rows without a language or text teach nothing.
     """
     configure(labelled.sparkSession)
     rows = labelled.select(F.col(lang).cast("string").alias("lang"),
-                           F.col(text).cast("string").alias("text")).where(
-        "lang is not null and text rlike '\\\\p{L}'")
-    shares = [item for row in rows.groupBy("lang").count().collect()
-              for item in (F.lit(row.lang), F.lit(SAMPLE_TEXTS / row["count"]))]
-    if not shares:
-        return []
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
-    sample = (rows.where(draw < F.create_map(*shares)[F.col("lang")])
-              .select("lang", F.lower("text").alias("text")).distinct())
+                           F.lower(F.col(text).cast("string")).alias("text")).where(
+        "lang is not null and text rlike '\\\\p{L}'").withColumn("draw", F.xxhash64("text"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    drawn = (rows.select("lang", "draw").distinct().withColumn("place", place)
+             .where(F.col("place") <= SAMPLE_TEXTS).drop("place"))
+    sample = rows.join(F.broadcast(drawn), ["lang", "draw"], "left_semi").select("lang", "text").distinct()
     learned = sample.groupBy("lang").applyInPandas(
         _learn, "lang string, size long, states long, edges binary").collect()
     return sorted((row.asDict() for row in learned), key=lambda m: m["lang"])
