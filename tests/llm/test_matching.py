@@ -1,5 +1,6 @@
 """Operators that match text, against brute force on small made-up documents."""
 
+import base64
 import hashlib
 import random
 import re
@@ -143,6 +144,15 @@ def test_bare_keys_are_found_in_small_and_large_tables(spark):
         assert [spans[n] for n in range(len(some) + 1)] == [[(4, "format", 40)]] * len(some) + [[]]
 
 
+def test_long_bare_keys_are_found(spark):
+    # All keys here are made up for the test.
+    draw = random.Random(6)
+    named = [f"token = {base64.b64encode(draw.randbytes(30)).decode()}" for _ in range(30)]
+    key = base64.b64encode(draw.randbytes(1200)).decode()
+    found = credentials.credential_spans(documents(spark, [f"see {key} here", *named])).where("doc_id = 0")
+    assert [(s.start, s.end) for s in found.first().spans] == [(4, 1604)]
+
+
 @pytest.mark.parametrize("text, labels, places", [
     ("Released under the MIT License.", ["mit"], [1]),
     ("under the mit license, under THE MIT license", ["mit"], [0, 4]),

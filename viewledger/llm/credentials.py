@@ -38,7 +38,7 @@ DIGIT = re.compile("[0-9]")
 TOKEN = re.compile(r"[A-Za-z0-9+/_=-]+")
 TOKEN_CHARACTERS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-")
 
-#: Shortest and longest token to judge, and examples that an automaton learns from.
+#: Shortest token to judge; longest example, and number of them, that an automaton learns from.
 SHORTEST, LONGEST = 20, 512
 EXAMPLES = 300
 #: Bits by which a credential's automaton must beat ordinary text.
@@ -72,7 +72,7 @@ def other_tokens(text: str, spans: list) -> list[tuple[int, int, int, str]]:
             start -= 1
         token = TOKEN.match(text, start)
         done = token.end()
-        if (SHORTEST <= done - start <= LONGEST and not token[0].isdigit()
+        if (done - start >= SHORTEST and not token[0].isdigit()
                 and all(done <= s[0] or start >= s[1] for s in spans)):
             found.append((start, done, len(PATTERNS), token[0]))
     return found
