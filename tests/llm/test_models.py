@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pandas as pd
 from texts import documents, prose
 
 from viewledger.llm import boosted_trees, language, quality_model
@@ -53,6 +54,17 @@ def test_copies_do_not_crowd_out_other_texts(spark):
     assert model["size"] == len(" ".join(texts).encode())
 
 
+def test_a_common_opening_does_not_hide_the_language():
+    menu = spoken("cc", 0, 60)
+    models = [language._learn(pd.DataFrame({"lang": lang, "text": [
+        f"{menu} {spoken(lang, n, 300)}" for n in range(200)]})).iloc[0] for lang in ("aa", "bb")]
+    bodies = [spoken(lang, 900 + n, 20).encode() for lang in ("aa", "bb") for n in range(10)]
+    costs = language.Parser(models).costs(np.frombuffer(b"".join(bodies), np.uint8),
+                                          np.cumsum([0, *map(len, bodies)]))
+    assert costs.argmin(axis=0).tolist() == [0] * 10 + [1] * 10
+    assert (costs.min(axis=0) < 0.7 * costs.max(axis=0)).all()
+
+
 def test_trees_learn_an_interaction():
     draw = np.random.default_rng(1)
     values = draw.random((3000, 3))

@@ -29,6 +29,8 @@ from viewledger.session import configure
 #: Labelled text per language: at most so many bytes, from so many different texts.
 SAMPLE_BYTES = 40_000
 SAMPLE_TEXTS = 200
+#: A longer text is learned in pieces of so many bytes, spread over all of it.
+PIECE_BYTES = 50
 
 #: Texts are parsed in blocks of so many bytes; a phrase ends with its block.
 BLOCK_BYTES = 256
@@ -78,6 +80,16 @@ def suffix_automaton(text: bytes) -> list[dict[int, int]]:
     return moves
 
 
+def spread_pieces(text: bytes, size: int) -> bytes:
+    """At most ``size`` bytes of ``text``: all, or the middles of equal parts of it."""
+    if len(text) <= size:
+        return text
+    count = max(1, size // PIECE_BYTES)
+    length = size // count - 1
+    starts = [int((part + 0.5) * len(text) / count - length / 2) for part in range(count)]
+    return b" ".join(text[start:start + length] for start in starts)
+
+
 def _learn(sample: pd.DataFrame) -> pd.DataFrame:
     """The automaton of one language as three arrays: state, byte, next state."""
     texts = sorted(sample["text"])
@@ -85,7 +97,7 @@ def _learn(sample: pd.DataFrame) -> pd.DataFrame:
     for text in texts:
         data = np.frombuffer(text.encode(), np.uint8)
         plain, _ = letters_only(data, np.array([0, len(data)]))
-        parts.append(plain[:max(1, SAMPLE_BYTES // len(texts))].tobytes())
+        parts.append(spread_pieces(plain.tobytes(), SAMPLE_BYTES // len(texts)))
     joined = b" ".join(parts)[:SAMPLE_BYTES]
     moves = suffix_automaton(joined)
     edges = np.array([(state, byte, after) for state, out in enumerate(moves)
