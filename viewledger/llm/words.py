@@ -23,16 +23,19 @@ _MULTIPLIER = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
 
 
-def _letter_table() -> np.ndarray:
+def _letter_table(*ranges: tuple[int, int]) -> np.ndarray:
     """Byte to its lower-case word byte, or 0 where the byte separates words."""
     table = np.zeros(256, np.uint8)
-    for first, last in ((0x30, 0x39), (0x61, 0x7A), (0x80, 0xFF)):
+    for first, last in ranges:
         table[first:last + 1] = np.arange(first, last + 1)
     table[0x41:0x5B] = np.arange(0x61, 0x7B)
     return table
 
 
-WORD_BYTES = _letter_table()
+WORD_BYTES = _letter_table((0x30, 0x39), (0x61, 0x7A), (0x80, 0xFF))
+
+#: Words without digits.
+LETTER_BYTES = _letter_table((0x61, 0x7A), (0x80, 0xFF))
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -88,11 +91,29 @@ class Words:
             for w in range(first, first + size)
         ).decode("utf-8", "replace")
 
+    def spelled(self, at: np.ndarray) -> pa.Array:
+        """The words at the places ``at``."""
+        return strings(*gathered(self.letters, self.starts[at], self.ends[at]))
+
+
+def gathered(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes ``data[starts[i]:ends[i]]`` one after the other, and their offsets."""
+    offsets = np.zeros(len(starts) + 1, np.int64)
+    np.cumsum(ends - starts, out=offsets[1:])
+    return data[np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], ends - starts)], offsets
+
+
+def strings(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, [
+        None, pa.py_buffer(np.ascontiguousarray(offsets, np.int64)), pa.py_buffer(np.ascontiguousarray(data))
+    ]).cast(pa.string())
+
 
 class WordSplitter:
     """Splits documents into hashed words; one instance serves one task."""
 
-    def __init__(self) -> None:
+    def __init__(self, alphabet: np.ndarray = WORD_BYTES) -> None:
+        self.alphabet = alphabet
         # Fixed random weights make the hash of a word depend on every byte.
         self.weights = np.random.default_rng(20240229).integers(
             1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
@@ -124,7 +145,7 @@ class WordSplitter:
         return mixed(out)
 
     def split(self, data: np.ndarray, offsets: np.ndarray) -> Words:
-        letters = WORD_BYTES[data]
+        letters = self.alphabet[data]
         inner = letters != 0
         before = np.zeros(len(data) + 1, bool)
         before[1:] = inner
@@ -158,10 +179,10 @@ def text_slices(batch: pa.RecordBatch, column: str = "text"
         first = last
 
 
-def word_slices(batches: Iterator[pa.RecordBatch], column: str = "text"
-                ) -> Iterator[tuple[pa.RecordBatch, Words]]:
+def word_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
+                alphabet: np.ndarray = WORD_BYTES) -> Iterator[tuple[pa.RecordBatch, Words]]:
     """The words of every document, slice by slice."""
-    splitter = WordSplitter()
+    splitter = WordSplitter(alphabet)
     for batch in batches:
         for rows, data, offsets in text_slices(batch, column):
             yield rows, splitter.split(data, offsets)
