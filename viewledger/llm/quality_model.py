@@ -30,6 +30,9 @@ GOOD_SCORE = 0.3
 CHARACTERS = ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", "!", "|", "#*$%&", ".,;:?", "<>[]{}()=/\\_~^",
               " ", "\n")
 
+#: Statistics of a document: one for each group, for other characters, and five more.
+STATISTICS = len(CHARACTERS) + 6
+
 
 def _count_within(flags: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Number of set flags in each of the ranges between ``bounds``."""
@@ -98,7 +101,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame) -> boosted_trees.BoostedTr
             .groupBy("labelled_id").agg(F.min("label").alias("label"), F.min("text").alias("text"))
             .select("label", "text").mapInArrow(_described, "label double, statistics array<double>")
             .toPandas())
-    values = np.array(rows["statistics"].tolist()).reshape(len(rows), -1)
+    values = np.array(rows["statistics"].tolist()).reshape(len(rows), STATISTICS)
     order = np.lexsort((*values.T, rows["label"]))
     return boosted_trees.fit(values[order], rows["label"].to_numpy()[order])
 
