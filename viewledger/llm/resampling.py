@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewledger.llm.inputs import read_table
-from viewledger.llm.words import Words, gathered, word_slices
+from viewledger.llm.words import COUNTED_BYTES, Words, gathered, numbered, word_slices
 from viewledger.operators.keys import number_rows
 from viewledger.session import configure
 from viewledger.sources.staging import staged
@@ -47,10 +47,10 @@ SEED = 7
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, words in word_slices(batches):
+    for _, words in word_slices(batches, size=COUNTED_BYTES):
         short = np.flatnonzero(words.ends - words.starts <= HEAD_BYTES)
-        _, first, counts = np.unique(words.hashes[short], return_index=True, return_counts=True)
-        yield pa.RecordBatch.from_arrays([words.spelled(short[first]), pa.array(counts)],
+        place, number = numbered(words.hashes[short])
+        yield pa.RecordBatch.from_arrays([words.spelled(short[place]), pa.array(np.bincount(number))],
                                          names=["word", "n"])
 
 
@@ -94,7 +94,7 @@ class Head:
     def buckets(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The bucket of each word; the places with a next word in the same
         document, and the bucket of each such pair."""
-        _, first, code = np.unique(words.hashes, return_index=True, return_inverse=True)
+        first, code = numbered(words.hashes)
         head = self.find(words, first)
         letters = words.letters.tobytes()
         states = np.zeros(len(first), np.uint32)

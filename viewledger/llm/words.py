@@ -13,12 +13,16 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Text bytes handled at once; bounds the memory of a Python worker.
 SLICE_BYTES = 1 << 20
 
+#: The same where words are counted: fewer slices repeat fewer words.
+COUNTED_BYTES = 1 << 23
+
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
 
@@ -109,6 +113,14 @@ def strings(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     ]).cast(pa.string())
 
 
+def numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One place of each distinct value, and the number of the distinct value at each place."""
+    number, distinct = pd.factorize(values)
+    place = np.zeros(len(distinct), np.int64)
+    place[number] = np.arange(len(values))
+    return place, number
+
+
 class WordSplitter:
     """Splits documents into hashed words; one instance serves one task."""
 
@@ -160,9 +172,9 @@ class WordSplitter:
                      self._hashes(letters, starts, ends))
 
 
-def text_slices(batch: pa.RecordBatch, column: str = "text"
+def text_slices(batch: pa.RecordBatch, column: str = "text", size: int = SLICE_BYTES
                 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Cut a batch into row slices of about ``SLICE_BYTES`` of text, each with
+    """Cut a batch into row slices of about ``size`` bytes of text, each with
     its UTF-8 bytes and the documents' offsets in them.  Null reads as empty."""
     texts = pc.fill_null(batch.column(column).cast(pa.large_string()), "")
     all_offsets = np.frombuffer(texts.buffers()[1], np.int64)[
@@ -171,7 +183,7 @@ def text_slices(batch: pa.RecordBatch, column: str = "text"
     data = np.frombuffer(content, np.uint8) if content else np.zeros(0, np.uint8)
     first = 0
     while first < len(texts):
-        last = int(np.searchsorted(all_offsets, all_offsets[first] + SLICE_BYTES, "right")) - 1
+        last = int(np.searchsorted(all_offsets, all_offsets[first] + size, "right")) - 1
         last = min(max(last, first + 1), len(texts))
         offsets = all_offsets[first:last + 1]
         yield (batch.slice(first, last - first), data[offsets[0]:offsets[-1]],
@@ -180,9 +192,10 @@ def text_slices(batch: pa.RecordBatch, column: str = "text"
 
 
 def word_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
-                alphabet: np.ndarray = WORD_BYTES) -> Iterator[tuple[pa.RecordBatch, Words]]:
+                alphabet: np.ndarray = WORD_BYTES, size: int = SLICE_BYTES
+                ) -> Iterator[tuple[pa.RecordBatch, Words]]:
     """The words of every document, slice by slice."""
     splitter = WordSplitter(alphabet)
     for batch in batches:
-        for rows, data, offsets in text_slices(batch, column):
+        for rows, data, offsets in text_slices(batch, column, size):
             yield rows, splitter.split(data, offsets)
