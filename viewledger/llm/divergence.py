@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 
 from viewledger.llm.inputs import read_table
 from viewledger.llm.perfect_hash import PerfectHash, perfect_hash
-from viewledger.llm.words import LETTER_BYTES, Words, gathered, mixed, strings, word_slices
+from viewledger.llm.words import (COUNTED_BYTES, LETTER_BYTES, Words, gathered, mixed, numbered, strings,
+                                  word_slices)
 from viewledger.session import configure
 from viewledger.sources.staging import staged
 
@@ -47,8 +48,8 @@ ROUND_SHARDS = 4
 #: Counters that a task holds before it hands them on.
 DENSE_COUNTERS = 1 << 25
 
-#: Shares (terms times sources) compared in one piece.
-BLOCK_SHARES = 1 << 22
+#: Shares (terms times sources) compared in one piece, or as many as it has results.
+BLOCK_SHARES = 1 << 16
 
 
 def _codes(column: pa.Array) -> tuple[np.ndarray, list[str]]:
@@ -63,16 +64,16 @@ def _in_language(hashes: np.ndarray, codes: np.ndarray, langs: list[str]) -> np.
 
 
 def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows, words in word_slices(batches, alphabet=LETTER_BYTES):
+    for rows, words in word_slices(batches, alphabet=LETTER_BYTES, size=COUNTED_BYTES):
         codes, langs = _codes(rows.column("lang"))
-        _, first, term = np.unique(words.hashes, return_index=True, return_inverse=True)
-        once = np.unique(words.documents() * len(first) + term)
-        document, term = np.divmod(once, max(len(first), 1))
-        pairs, counts = np.unique(codes[document] * len(first) + term, return_counts=True)
-        lang, term = np.divmod(pairs, max(len(first), 1))
+        first, term = numbered(words.hashes)
+        document = words.documents()
+        once, _ = numbered(document * len(first) + term)
+        lang, term = codes[document[once]], term[once]
+        place, number = numbered(lang * np.int64(len(first)) + term)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(langs, pa.string()).take(pa.array(lang)), words.spelled(first[term]),
-             pa.array(counts, pa.int64())], names=["lang", "term", "docs"])
+            [pa.array(langs, pa.string()).take(pa.array(lang[place])), words.spelled(first[term[place]]),
+             pa.array(np.bincount(number))], names=["lang", "term", "docs"])
 
 
 def frequent_terms(docs: DataFrame, least: int = LEAST_DOCS) -> DataFrame:
@@ -121,8 +122,9 @@ class Slots:
     def find(self, words: Words, codes: np.ndarray, langs: list[str]) -> np.ndarray:
         """The slot of each word, or -1, in documents of the languages ``langs[codes]``."""
         own = codes[words.documents()]
-        hashes, first, term = np.unique(_in_language(words.hashes, own, langs),
-                                        return_index=True, return_inverse=True)
+        hashes = _in_language(words.hashes, own, langs)
+        first, term = numbered(hashes)
+        hashes = hashes[first]
         found = np.full(len(hashes), -1)
         for shard, start, table, slot_codes, slot_langs in self.parts:
             at = np.flatnonzero(hashes % np.uint64(self.shards) == shard)
@@ -134,12 +136,12 @@ class Slots:
         return found[term]
 
     def terms(self, slots: np.ndarray) -> pa.Array:
-        """The terms in these slots, which are in ascending order."""
-        cuts = np.searchsorted(slots, [start for _, start, *_ in self.parts] + [self.size])
-        spelled = [strings(*gathered(table.letters, table.offsets[:-1][own], table.offsets[1:][own]))
-                   for (_, start, table, *_), a, b in zip(self.parts, cuts[:-1], cuts[1:])
-                   for own in [slots[a:b] - start]]
-        return pa.concat_arrays([pa.array([], pa.string()), *spelled])
+        """The terms in these slots."""
+        letters = np.concatenate([table.letters for _, _, table, *_ in self.parts])
+        moved = np.cumsum([0, *[len(table.letters) for _, _, table, *_ in self.parts]])
+        starts, ends = (np.concatenate([table.offsets[part] + at for (_, _, table, *_), at in zip(self.parts, moved)])
+                        for part in (slice(None, -1), slice(1, None)))
+        return strings(*gathered(letters, starts[slots], ends[slots]))
 
 
 def _counted(slots: Slots):
@@ -150,8 +152,8 @@ def _counted(slots: Slots):
             at = np.flatnonzero(row)
             if len(at):
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(at)), pa.array([source] * len(at)), slots.terms(at), pa.array(row[at])],
-                    names=["lang", "source", "term", "n"])
+                    [pa.array([lang] * len(at)), pa.array([source] * len(at)), pa.array(at.astype(np.int32)),
+                     pa.array(row[at])], names=["lang", "source", "slot", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         groups: list[tuple[str, str]] = []
@@ -177,6 +179,13 @@ def _counted(slots: Slots):
     return run
 
 
+def _named(slots: Slots):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            yield rows.set_column(2, "term", slots.terms(rows.column("slot").to_numpy()))
+    return run
+
+
 def term_counts(docs: DataFrame, terms: DataFrame) -> DataFrame:
     """``lang, source, term, n``: occurrences of the given terms of each language."""
     spark = docs.sparkSession
@@ -187,10 +196,12 @@ def term_counts(docs: DataFrame, terms: DataFrame) -> DataFrame:
     counts = None
     for first in range(0, shards, ROUND_SHARDS):
         rows = hashed.where(F.col("shard").between(first, first + ROUND_SHARDS - 1)).collect()
-        part = docs.mapInArrow(_counted(Slots(shards, {row.shard: row.content for row in rows})),
-                               "lang string, source string, term string, n long")
+        slots = Slots(shards, {row.shard: row.content for row in rows})
+        part = (docs.mapInArrow(_counted(slots), "lang string, source string, slot int, n long")
+                .groupBy("lang", "source", "slot").agg(F.sum("n").alias("n"))
+                .mapInArrow(_named(slots), "lang string, source string, term string, n long"))
         counts = part if counts is None else counts.unionByName(part)
-    return counts.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"))
+    return counts
 
 
 def share(n: Column, total: Column, terms: Column) -> Column:
@@ -233,10 +244,11 @@ def source_divergence(docs: DataFrame, least: int = LEAST_DOCS, top: int = TOP_T
               .join(counts.groupBy("lang", "source").agg(F.sum("n").alias("total")), ["lang", "source"], "left")
               .join(kept, "lang", "left").na.fill(0, ["total", "terms"]))
     per_lang = Window.partitionBy("lang")
+    sources = F.count("*").over(per_lang)
     groups = staged(spark, groups.select(
         "*", share(F.lit(0), F.col("total"), F.col("terms")).alias("base"),
         F.sum("total").over(per_lang).alias("lang_total"),
-        F.ceil(F.greatest(F.lit(1), F.col("terms") * F.count("*").over(per_lang)) / BLOCK_SHARES)
+        F.ceil(F.greatest(F.lit(1), F.col("terms") * sources) / F.greatest(F.lit(BLOCK_SHARES), sources * sources))
         .alias("blocks")), "source-totals")
     shares = (counts.join(groups.drop("base"), ["lang", "source"])
               .withColumn("share", share(F.col("n"), F.col("total"), F.col("terms"))))
