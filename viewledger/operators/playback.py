@@ -155,11 +155,3 @@ def public_sessions(internal: DataFrame) -> DataFrame:
 
 def public_ledger(entries: DataFrame) -> DataFrame:
     return entries.select(*S.LEDGER_COLUMNS)
-
-
-def internal_sessions_from_public(sessions: DataFrame, last_seq: str | None = None) -> DataFrame:
-    """Re-key a published sessions table (``last_seq`` taken from a column if given)."""
-    out = sessions.withColumns({"item_kind": item_kind(), "item_id": item_id()})
-    seqcol = F.col(last_seq) if last_seq else F.lit(None).cast("long")
-    return out.select(*KEY, "session_id", "position_s", "completed", "started_at",
-                      "updated_at", seqcol.alias("last_seq"))

@@ -28,9 +28,9 @@ def changes(t: Tables) -> DataFrame:
 
 
 # ---- access log ----------------------------------------------------------------
-def number_access_log(rows: DataFrame, now: dt.datetime = RECORD_NOW) -> DataFrame:
-    """Accepted plays numbered 1, 2, ... in play_id order and stamped at ingest."""
-    numbered = number_rows(rows, "play_id", "log_id", start=1)
+def number_access_log(rows: DataFrame, now: dt.datetime = RECORD_NOW, start: int = 1) -> DataFrame:
+    """Accepted plays numbered from ``start`` in play_id order and stamped at ingest."""
+    numbered = number_rows(rows, "play_id", "log_id", start=start)
     return numbered.select("log_id", "play_id", "profile_id", "movie_id", "episode_id", "ip",
                            "device", F.lit(now).cast("timestamp").alias("event_at"))
 

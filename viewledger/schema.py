@@ -84,6 +84,13 @@ SESSIONS = _struct(
 )
 SESSION_COLUMNS = [f.name for f in SESSIONS.fields]
 
+# A stored session with its key and the last progress row applied to it.
+SESSION_STATE = _struct(
+    ("profile_id", LongType()), ("item_kind", StringType()), ("item_id", LongType()),
+    ("session_id", LongType()), ("position_s", LongType()), ("completed", BooleanType()),
+    ("started_at", TimestampNTZType()), ("updated_at", TimestampNTZType()), ("last_seq", LongType()),
+)
+
 WATCH_LEDGER = _struct(
     ("entry_id", LongType()), ("profile_id", LongType()), ("movie_id", LongType()),
     ("episode_id", LongType()), ("watched_s", LongType()), ("recorded_at", TimestampNTZType()),
@@ -97,6 +104,11 @@ ACCESS_LOG = _struct(
 )
 ACCESS_LOG_COLUMNS = [f.name for f in ACCESS_LOG.fields]
 
+TRANSACTIONS = _struct(
+    ("txn_id", LongType()), ("subscriber_id", LongType()), ("kind", StringType()),
+    ("amount", MONEY), ("recorded_at", TimestampNTZType()),
+)
+
 PAYMENT_RESULTS = _struct(
     ("seq", LongType()), ("subscriber_id", LongType()), ("kind", StringType()),
     ("amount", MONEY), ("status", StringType()), ("balance_after", MONEY),

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.operators.keys import bucket_of
-from viewledger.operators.rules import accepted, given_columns, rejected, table_columns
 
 
 def write_snapshot(df: DataFrame, path: str) -> str:
@@ -21,21 +20,6 @@ def write_snapshot(df: DataFrame, path: str) -> str:
     return path
 
 
-def append_rows(df: DataFrame, path: str) -> str:
-    """Append rows to an append-only table (new files only)."""
-    df.write.mode("append").parquet(path)
-    return path
-
-
-def write_validated(validated: DataFrame, columns: list[str], folder: str, table: str) -> dict:
-    """Accepted rows as the table, rejected rows with their rules as its quarantine."""
-    good = os.path.join(folder, table)
-    bad = os.path.join(folder, "quarantine", table)
-    accepted(validated).select(*table_columns(validated, columns)).write.mode("errorifexists").parquet(good)
-    rejected(validated).select(*given_columns(validated, columns), "rules").write.mode("errorifexists").parquet(bad)
-    return {"accepted": good, "quarantine": bad}
-
-
 def write_sessions_layout(sessions: DataFrame, path: str, files: int | None = None) -> str:
     """Sessions clustered by profile, newest unfinished first within a profile.
 

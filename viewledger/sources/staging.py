@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from viewledger.session import new_run_dir
+from viewledger.sources.folders import file_system
 
 
 def staged(spark: SparkSession, table: DataFrame, name: str) -> DataFrame:
@@ -14,7 +15,7 @@ def staged(spark: SparkSession, table: DataFrame, name: str) -> DataFrame:
     costs no more than a new read.  The folder goes when the session's JVM ends.
     """
     path = new_run_dir(spark, name)
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
     table.write.parquet(path)
-    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(target)
+    fs, target = file_system(spark, path)
+    fs.deleteOnExit(target)
     return spark.read.schema(table.schema).parquet(path)

@@ -22,16 +22,3 @@ def typed_scan(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one raw table under its declared schema."""
     schema = RAW_SCHEMAS[name]
     return spark.read.schema(schema).parquet(table_path(base_dir, name))
-
-
-def typed_stream(spark: SparkSession, base_dir: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read one raw table as a file stream under its declared schema.
-
-    New Parquet files dropped next to the table (or inside its folder) become
-    new micro-batches.
-    """
-    reader = spark.readStream.schema(RAW_SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(base_dir, name))

@@ -15,16 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from viewledger.schema import RAW_SCHEMAS
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+from viewledger.sources.folders import file_system
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
@@ -50,7 +45,7 @@ def version_path(folder: str, batch_id: int) -> str:
 
 def committed_versions(spark: SparkSession, folder: str) -> list[int]:
     """Batch ids with a completed write (a ``_SUCCESS`` marker) under ``folder``."""
-    fs, p = _fs(spark, folder)
+    fs, p = file_system(spark, folder)
     if not fs.exists(p):
         return []
     out = []
