@@ -43,7 +43,6 @@ CASES = [
     ("deidentify_profiles", reports.deidentify_profiles, reports.DEIDENTIFY_PROFILES_SQL),
     ("account_balance", accounts.account_balance, accounts.ACCOUNT_BALANCE_SQL),
     ("overdraft_refusals", accounts.overdraft_refusals, accounts.OVERDRAFT_REFUSALS_SQL),
-    ("reconcile_balances", accounts.reconcile_balances, accounts.RECONCILE_BALANCES_SQL),
     ("record_access", changes.record_access, changes.RECORD_ACCESS_SQL),
 ]
 

@@ -7,9 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from viewledger.plans import database, playback
+from viewledger.operators.accounts import signed_amount
+from viewledger.plans import accounts, changes, database, playback
 from viewledger.plans.context import Tables
-from viewledger.plans.deliveries import StoredAccessLog, StoredAccounts, StoredPlayback, take_in_delivery
+from viewledger.plans.deliveries import StoredAccessLog, StoredAccounts, StoredPlayback, resume, take_in_delivery
 from viewledger.sources.ledgers import append_new, stored_rows
 from viewledger.sources.versions import VersionedTable
 
@@ -29,13 +30,14 @@ def test_an_append_adds_each_id_once_and_leaves_files_alone(spark, scratch):
     path = os.path.join(scratch, "ledger")
     rows = spark.range(10).select(F.col("id").alias("entry_id"), F.lit("a").alias("note"))
     far = spark.createDataFrame([(5, "b"), (10**9, "b"), (10**9, "b"), (-3, "b")], "entry_id long, note string")
-    assert append_new(rows, path, "entry_id").count() == 10
+    append_new(rows, path, "entry_id")
     first = files(path)
-    assert append_new(rows, path, "entry_id").count() == 0 and files(path) == first
-    assert append_new(far, path, "entry_id").count() == 2
+    append_new(rows, path, "entry_id")
+    assert files(path) == first
+    append_new(far, path, "entry_id")
     assert files(path).items() > first.items()
-    stored = {r.entry_id: r.note for r in stored_rows(spark, path, rows.schema).collect()}
-    assert stored == {n: "a" for n in range(10)} | {10**9: "b", -3: "b"}
+    stored = stored_rows(spark, path, rows.schema).collect()
+    assert len(stored) == 12 and dict(stored) == {n: "a" for n in range(10)} | {10**9: "b", -3: "b"}
 
 
 def test_deliveries_add_up_to_one_load(spark, base, scratch):
@@ -77,14 +79,14 @@ def test_resume_lookup_reads_one_bucket(spark, base, scratch):
     busiest = store.current_sessions().groupBy("profile_id").count().orderBy(F.desc("count")).first().profile_id
     expected = (playback.profile_sessions_of(t, busiest).where("not completed")
                 .orderBy(F.desc("updated_at"), "session_id").collect())
-    assert store.resume(busiest).collect() == expected != []
+    assert resume(spark, scratch, busiest).collect() == expected != []
     read = [r[0] for r in store.sessions.lookup(busiest).select(F.input_file_name()).distinct().collect()]
     assert len(read) == 1 and len(store.sessions.parts_of(1)) > 30
     column = pq.ParquetFile(read[0].removeprefix("file://")).metadata.row_group(0).column(0)
     assert column.path_in_schema == "profile_id"
     plan = store.sessions.lookup(busiest)._jdf.queryExecution().toString()
     assert f"EqualTo(profile_id,{busiest})" in plan
-    assert store.resume(-1).isEmpty()
+    assert resume(spark, scratch, -1).isEmpty()
 
 
 def test_a_lookup_skips_row_groups_of_other_profiles(spark, scratch, monkeypatch):
@@ -115,3 +117,59 @@ def test_a_small_change_writes_its_bucket_only(spark, base, scratch):
     assert sum(old.get(bucket) != part for bucket, part in now.items()) == 1
     # The earlier version still reads as it was.
     assert store.sessions.read(1).count() <= store.sessions.read(2).count()
+
+
+def with_session_updates(spark, base, folder):
+    """The tables of ``base``, and requests to move and to finish some of its sessions."""
+    os.makedirs(folder)
+    for path in glob.glob(f"{base}/*.parquet"):
+        os.symlink(path, os.path.join(folder, os.path.basename(path)))
+    up, back, end = playback.session_state(spark, base).orderBy("session_id").limit(3).collect()
+    asked = spark.read.parquet(os.path.join(base, "change_requests.parquet"))
+    more = [(10**6 + n, "APP", "sessions", "UPDATE", session.session_id, [column], [value], asked.first().requested_at)
+            for n, (session, column, value) in enumerate([
+                (up, "position_s", str(up.position_s + 50)), (back, "position_s", "0"), (end, "completed", "true")])]
+    path = os.path.join(folder, "change_requests.parquet")
+    os.unlink(path)
+    asked.unionByName(spark.createDataFrame(more, asked.schema)).write.parquet(path)
+    return folder
+
+
+def test_jobs_add_to_a_stored_ledger_once(spark, base, scratch):
+    base = with_session_updates(spark, base, os.path.join(scratch, "tables"))
+    watched, paid = os.path.join(scratch, "watched"), os.path.join(scratch, "paid")
+    feed = playback.watch_ledger_entries(spark, base, watched).count()
+    changes.update_sessions(spark, base, watched)
+    ledger = StoredPlayback(Tables(spark, base), watched).ledger
+    raised = ledger().where("entry_id < 0").count()
+    assert raised == 1 and ledger().count() == feed + 1
+    assert ledger().where("entry_id < 0").first().watched_s == 50
+    sessions = StoredPlayback(Tables(spark, base), watched).current_sessions().collect()
+    reversals = accounts.reverse_payments(spark, base, paid).collect()
+    stored = files(scratch)
+    assert sorted(changes.update_sessions(spark, base, watched).collect()) == sorted(sessions)
+    assert sorted(accounts.reverse_payments(spark, base, paid).collect()) == sorted(reversals)
+    ledgers = [p for p in files(scratch) if "/watch_ledger/" in p or "/transactions/" in p]
+    assert all(stored.get(p) for p in ledgers)
+
+    store = StoredAccounts(Tables(spark, base), paid)
+    accepted = [r for r in reversals if r.status == "accepted"]
+    assert {(r.txn_id, r.amount) for r in store.transactions().where("txn_id < 0").collect()} == {
+        (-r.request_id, r.amount) for r in accepted} != set()
+    net = store.transactions().groupBy("subscriber_id").agg(F.sum(signed_amount()).alias("net"))
+    wrong = store.current_subscribers().join(
+        store.tables.opening_balances.withColumnRenamed("balance", "opening"), "subscriber_id").join(
+        net, "subscriber_id", "left").where("balance != opening + coalesce(net, 0)")
+    assert wrong.isEmpty()
+
+
+def test_an_altered_balance_is_found(spark, base, scratch):
+    assert accounts.reconcile_balances(spark, base, scratch).isEmpty()
+    table = StoredAccounts(Tables(spark, base), scratch).subscribers
+    rows = table.read(table.latest())
+    victim = rows.first()
+    table.write(rows.withColumn("balance", F.when(F.col("subscriber_id") == victim.subscriber_id,
+                                                  F.col("balance") + 1).otherwise(F.col("balance")).cast("decimal(10,2)")),
+                table.latest() + 1, table.latest())
+    found, = accounts.reconcile_balances(spark, base, scratch).collect()
+    assert (found.subscriber_id, found.difference) == (victim.subscriber_id, 1)

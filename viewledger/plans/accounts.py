@@ -9,9 +9,12 @@ from pyspark.sql.types import DecimalType
 
 from viewledger import schema as S
 from viewledger.operators import accounts
+from viewledger.operators.accounts import transactions_ledger
 from viewledger.operators.rules import accepted
 from viewledger.plans.context import Tables
+from viewledger.plans.deliveries import StoredAccounts
 from viewledger.plans.quality import VALIDATED_ROWS_SQL, accepted_rows
+from viewledger.session import new_run_dir
 
 
 def apply_payments(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -27,12 +30,6 @@ def apply_payments(spark: SparkSession, base_dir: str) -> DataFrame:
     return t.payment_results
 
 
-def transactions_ledger(results: DataFrame) -> DataFrame:
-    """The append-only transactions ledger: accepted payments only."""
-    return results.where(F.col("status") == "accepted").select(
-        F.col("seq").alias("txn_id"), "subscriber_id", "kind", "amount", "recorded_at")
-
-
 def subscribers_with_closing(t: Tables) -> DataFrame:
     """A new subscribers snapshot whose cached balance is the closing balance."""
     closing = t.closing_balances.select("subscriber_id", F.col("balance").alias("_closing"))
@@ -77,16 +74,23 @@ def reconcile(cached: DataFrame, opening: DataFrame, ledger: DataFrame) -> DataF
                         .cast(DecimalType(20, 2))))
 
 
-def reconcile_balances(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Accounts whose stored (cached) balance is out of date with the ledger.
+def stored_accounts(spark: SparkSession, base_dir: str, folder: str | None = None) -> StoredAccounts:
+    """The payment feed taken into the subscribers and transactions stored in ``folder``.
 
-    The stored balance is the cache as of the start of the payment feed, so
-    every account with a non-zero net movement is listed with the amount
-    by which its cache is stale.
+    Without a folder, both are new.  A second run on the same feed adds nothing.
     """
-    t = Tables(spark, base_dir)
-    return reconcile(t.opening_balances, t.opening_balances,
-                     transactions_ledger(t.payment_results))
+    store = StoredAccounts(Tables(spark, base_dir), folder or new_run_dir(spark, "accounts"))
+    store.take_in(store.tables.raw("payments"))
+    return store
+
+
+def reconcile_balances(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Accounts whose stored balance isn't the opening balance plus the stored transactions.
+
+    The list is empty unless a stored balance or transaction was altered.
+    """
+    store = stored_accounts(spark, base_dir, folder)
+    return reconcile(store.current_subscribers(), store.tables.opening_balances, store.transactions())
 
 
 def reverse_payments_of(t: Tables) -> DataFrame:
@@ -119,9 +123,17 @@ def reverse_payments_of(t: Tables) -> DataFrame:
     return applied.unionByName(missing)
 
 
-def reverse_payments(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Compensating entries for requested reversals, folded after the feed."""
-    return reverse_payments_of(Tables(spark, base_dir))
+def reverse_payments(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Compensating entries for requested reversals, folded after the feed.
+
+    Accepted ones are appended to the stored transactions, recorded when they were asked for.
+    """
+    store = stored_accounts(spark, base_dir, folder)
+    t = store.tables
+    reversals = t.staged("reversals", reverse_payments_of(t))
+    asked = t.raw("change_requests").select("request_id", F.col("requested_at").alias("recorded_at"))
+    store.correct(reversals.join(asked, "request_id"))
+    return reversals
 
 
 # Reference SQL (DuckDB): the fold as a recursive walk through each account's
@@ -160,17 +172,6 @@ SELECT subscriber_id, count(*)::BIGINT AS rejected_debits, sum(amount)::DECIMAL(
 FROM pa_results WHERE status = 'rejected' AND kind = 'DEBITO' GROUP BY subscriber_id
 """
 
-RECONCILE_BALANCES_SQL = PAYMENT_FOLD_SQL + """
-SELECT * FROM (
-  SELECT s.subscriber_id, s.balance::DECIMAL(20, 2) AS cached_balance,
-         (s.balance + coalesce(n.net, 0))::DECIMAL(20, 2) AS ledger_balance,
-         (-coalesce(n.net, 0))::DECIMAL(20, 2) AS difference
-  FROM su_ok s LEFT JOIN (
-    SELECT subscriber_id, sum(CASE WHEN kind = 'CREDITO' THEN amount ELSE -amount END) AS net
-    FROM pa_results WHERE status = 'accepted' GROUP BY subscriber_id) n USING (subscriber_id))
-WHERE cached_balance <> ledger_balance
-"""
-
 REVERSE_PAYMENTS_SQL = PAYMENT_FOLD_SQL + """,
 rv AS (
   SELECT c.request_id, c.target_id, t.subscriber_id,

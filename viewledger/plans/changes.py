@@ -12,29 +12,21 @@ from pyspark.sql.types import DateType, IntegerType, TimestampNTZType
 from viewledger import schema as S
 from viewledger.operators import changes as C
 from viewledger.operators import governance
-from viewledger.operators.keys import number_rows
+from viewledger.operators.access_log import RECORD_NOW, number_access_log
+from viewledger.operators.accounts import transactions_ledger
 from viewledger.operators.rules import accepted, table_columns
 from viewledger.operators.validation import subscriber_row_rules
 from viewledger.functions.text import collated
-from viewledger.plans.accounts import transactions_ledger
 from viewledger.plans.context import Tables
+from viewledger.plans.playback import stored_playback
 from viewledger.plans.quality import VALIDATED_ROWS_SQL, accepted_rows, store_feed
 
-RECORD_NOW = dt.datetime(2026, 7, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
-
 
 def changes(t: Tables) -> DataFrame:
     return t.raw("change_requests")
 
 
 # ---- access log ----------------------------------------------------------------
-def number_access_log(rows: DataFrame, now: dt.datetime = RECORD_NOW, start: int = 1) -> DataFrame:
-    """Accepted plays numbered from ``start`` in play_id order and stamped at ingest."""
-    numbered = number_rows(rows, "play_id", "log_id", start=start)
-    return numbered.select("log_id", "play_id", "profile_id", "movie_id", "episode_id", "ip",
-                           "device", F.lit(now).cast("timestamp").alias("event_at"))
-
-
 def access_log_of(t: Tables, now: dt.datetime = RECORD_NOW) -> DataFrame:
     return number_access_log(t.access_log_rows, now)
 
@@ -429,23 +421,24 @@ def update_sessions_of(t: Tables) -> tuple[DataFrame, DataFrame]:
         "started_at", F.coalesce("_upd", "updated_at").alias("updated_at"))
     raises = steps.where(F.col("_pos") > F.col("_prev_p")).join(
         sessions.select("session_id", "profile_id", "movie_id", "episode_id"), "session_id")
-    # Ledger entries carry the seq of their progress row, so ids above every seq are free.
-    top = t.raw("progress").agg(F.max("seq")).first()[0]
-    entries = number_rows(raises, "request_id", "entry_id", start=(top or 0) + 1).select(
-        "entry_id", "profile_id", "movie_id", "episode_id",
+    # Other entries carry the seq of their progress row; negative ids never meet those.
+    entries = raises.select(
+        (-F.col("request_id")).alias("entry_id"), "profile_id", "movie_id", "episode_id",
         (F.col("_pos") - F.col("_prev_p")).alias("watched_s"),
         F.col("requested_at").alias("recorded_at"))
     return out, entries
 
 
-def update_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Sessions after permitted direct updates (increases also append to the ledger)."""
-    t = Tables(spark, base_dir)
-    t.sessions = t.staged("sessions", t.sessions)
+def update_sessions(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Sessions after permitted direct updates; increases are appended to the stored ledger."""
+    store = stored_playback(spark, base_dir, folder)
+    t = store.tables
+    t.sessions = t.staged("sessions", store.current_sessions())
     result, entries = update_sessions_of(t)
-    t.staged("ledger_entries_of_updates", entries)
-    return t.staged("sessions_after_updates", result)
-
+    result = t.staged("sessions_after_updates", result)
+    asked = changes(t).where(F.col("target_table") == "sessions").select(F.col("target_id").alias("session_id"))
+    store.correct(result.join(asked, "session_id", "left_semi"), entries)
+    return result
 
 
 # Reference SQL (DuckDB): the access log numbered in play_id order.

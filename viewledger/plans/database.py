@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from viewledger import schema as S
 from viewledger.operators import governance
+from viewledger.operators.accounts import transactions_ledger
 from viewledger.operators.changes import cancel
 from viewledger.operators.keys import number_rows
 from viewledger.operators.rules import accepted, table_columns
-from viewledger.plans.accounts import subscribers_with_closing, transactions_ledger
+from viewledger.plans.accounts import subscribers_with_closing
 from viewledger.plans.changes import access_log_of
 from viewledger.plans.context import Tables
 from viewledger.plans.quality import FEEDS, accepted_rows, quarantine, store_feed

@@ -18,9 +18,9 @@ from pyspark.sql.types import LongType, StructType
 from viewledger import schema as S
 from viewledger.functions.items import item_id, item_kind
 from viewledger.operators import accounts, playback, validation
+from viewledger.operators.access_log import number_access_log
+from viewledger.operators.accounts import transactions_ledger
 from viewledger.operators.rules import accepted, given_columns, rejected, table_columns
-from viewledger.plans.accounts import transactions_ledger
-from viewledger.plans.changes import number_access_log
 from viewledger.plans.context import Tables
 from viewledger.plans.quality import accepted_rows
 from viewledger.sources.ledgers import append, append_new, not_stored, stored_rows
@@ -32,6 +32,18 @@ ACCOUNTS = StructType([*S.RAW_SCHEMAS["subscribers"].fields]).add("last_seq", Lo
 COUNTS = "table_name string, rows_before long, rows_added long, rows_changed long, rows_after long"
 
 
+def stored_sessions(spark: SparkSession, folder: str) -> VersionedTable:
+    """Sessions by profile; a profile's unfinished ones come first, newest first."""
+    return VersionedTable(spark, os.path.join(folder, "sessions"), S.SESSION_STATE, "profile_id",
+                          (F.col("completed"), F.col("updated_at").desc()))
+
+
+def resume(spark: SparkSession, folder: str, profile_id: int) -> DataFrame:
+    """One profile's unfinished sessions, newest first, read from the profile's bucket."""
+    found = stored_sessions(spark, folder).lookup(profile_id).where(~F.col("completed"))
+    return playback.public_sessions(found).orderBy(F.col("updated_at").desc(), "session_id")
+
+
 class _Store:
     """Checks a feed's rows and sets aside what can't be applied."""
 
@@ -57,11 +69,10 @@ class StoredPlayback(_Store):
 
     def __init__(self, t: Tables, folder: str):
         super().__init__(t, folder)
-        self.sessions = VersionedTable(t.spark, self.path("sessions"), S.SESSION_STATE, "profile_id",
-                                       (F.col("completed"), F.col("updated_at").desc()))
+        self.sessions = stored_sessions(t.spark, folder)
 
     def take_in(self, progress: DataFrame, version: int | None = None) -> DataFrame:
-        """Apply raw progress rows; returns the ledger entries that they added.
+        """Apply raw progress rows; returns the ledger entries made from them.
 
         ``version`` numbers the new sessions (the next number by default); taking the
         same rows into the same version again changes nothing.
@@ -71,18 +82,31 @@ class StoredPlayback(_Store):
         rows = self.checked(validation.validate_progress(
             progress, t.accepted_profile_ids, t.accepted_movie_ids, t.accepted_episode_ids), "progress"
         ).withColumns({"item_kind": item_kind(), "item_id": item_id()})
-        prior = self.sessions.read(before, self.sessions.touched(rows))
+        prior = self.sessions.read(before, None if before is None else self.sessions.touched(rows))
         marked = rows.join(prior.select(*playback.KEY, F.col("last_seq").alias("_applied")), playback.KEY, "left")
         late = F.coalesce(F.col("seq") <= F.col("_applied"), F.lit(False))
-        self.set_aside(marked.where(late).select(*S.RAW_SCHEMAS["progress"].fieldNames()), "late_progress", "seq")
+        if before is not None:
+            self.set_aside(marked.where(late).select(*S.RAW_SCHEMAS["progress"].fieldNames()), "late_progress", "seq")
 
         steps = staged(self.spark, playback.progress_steps(
             marked.where(~late).drop("_applied"), seed=playback.seed_from_sessions(prior)), "progress-steps")
-        added = append_new(playback.public_ledger(playback.ledger_entries(steps)), self.path("watch_ledger"), "entry_id")
+        entries = playback.ledger_entries(steps)
+        append_new(playback.public_ledger(entries), self.path("watch_ledger"), "entry_id")
         if not steps.isEmpty():
             merged = playback.merge_sessions(prior, playback.session_rollup(steps))
             self.sessions.write(merged, (before or 0) + 1 if version is None else version, before)
-        return added
+        return entries
+
+    def correct(self, sessions: DataFrame, entries: DataFrame) -> None:
+        """Store sessions changed by hand, and the ledger entries of their increases."""
+        before = self.sessions.latest()
+        if before is not None and not sessions.isEmpty():
+            values = ["position_s", "completed", "updated_at"]
+            new = sessions.select("session_id", *[F.col(c).alias(f"_{c}") for c in values])
+            prior = self.sessions.read(before, self.sessions.touched(sessions))
+            self.sessions.write(prior.join(new, "session_id", "left").withColumns(
+                {c: F.coalesce(f"_{c}", c) for c in values}), before + 1, before)
+        append_new(entries, self.path("watch_ledger"), "entry_id")
 
     def current_sessions(self) -> DataFrame:
         return playback.public_sessions(self.sessions.read(self.sessions.latest()))
@@ -90,11 +114,6 @@ class StoredPlayback(_Store):
     def ledger(self) -> DataFrame:
         return stored_rows(self.spark, self.path("watch_ledger"), S.WATCH_LEDGER)
 
-    def resume(self, profile_id: int) -> DataFrame:
-        """One profile's unfinished sessions, newest first, from the stored bucket of the profile."""
-        return (playback.public_sessions(self.sessions.lookup(profile_id).where(~F.col("completed")))
-                .orderBy(F.col("updated_at").desc(), "session_id"))
-
 
 class StoredAccounts(_Store):
     """Subscribers with their balances and the transactions, brought up to date with payments."""
@@ -129,6 +148,24 @@ class StoredAccounts(_Store):
                 "balance": F.coalesce("_balance", "balance"), "last_seq": F.coalesce("_seq", "last_seq")})
             self.subscribers.write(moved, before + 1, before)
 
+    def correct(self, reversals: DataFrame) -> None:
+        """Append accepted compensating entries and set the balances after them.
+
+        An entry has its request's number, negated, as its id, so it never takes a
+        payment's and is appended once.  Balances are set before that, to the same
+        values again if the run is repeated.
+        """
+        entries = reversals.where(F.col("status") == "accepted").withColumn("txn_id", -F.col("request_id"))
+        new = staged(self.spark, not_stored(entries, self.path("transactions"), "txn_id"), "new-reversals")
+        if new.isEmpty():
+            return
+        before = self.subscribers.latest()
+        after = new.groupBy("subscriber_id").agg(F.max_by("balance_after", "request_id").alias("_balance"))
+        self.subscribers.write(
+            self.subscribers.read(before, self.subscribers.touched(new)).join(after, "subscriber_id", "left")
+            .withColumn("balance", F.coalesce("_balance", "balance")), before + 1, before)
+        append(new.select(*S.TRANSACTIONS.fieldNames()), self.path("transactions"), "txn_id")
+
     def current_subscribers(self) -> DataFrame:
         return self.subscribers.read(self.subscribers.latest()).drop("last_seq")
 

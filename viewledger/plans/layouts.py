@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from viewledger import schema as S
 from viewledger.plans.changes import access_log_of
 from viewledger.plans.context import Tables
-from viewledger.plans.playback import PROGRESS_STEPS_SQL
+from viewledger.plans.playback import PROGRESS_STEPS_SQL, stored_playback
 from viewledger.plans.quality import accepted_rows
 from viewledger.session import new_run_dir
 from viewledger.sources import sinks
@@ -19,14 +19,9 @@ from viewledger.sources import sinks
 AUDIT_BUCKETS = 16
 
 
-def write_sessions_layout_to(t: Tables, folder: str) -> DataFrame:
-    path = sinks.write_sessions_layout(t.sessions, os.path.join(folder, "sessions"))
-    return t.spark.read.schema(S.SESSIONS).parquet(path)
-
-
-def write_sessions_layout(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Sessions written clustered by profile for resume lookups; returns the written rows."""
-    return write_sessions_layout_to(Tables(spark, base_dir), new_run_dir(spark, "sessions_layout"))
+def write_sessions_layout(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Sessions stored by profile, which ``deliveries.resume`` looks up; returns the stored rows."""
+    return stored_playback(spark, base_dir, folder).current_sessions()
 
 
 def write_ledger_by_month_to(t: Tables, folder: str) -> DataFrame:

@@ -5,21 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewledger.operators import playback
 from viewledger.plans.context import Tables
+from viewledger.plans.deliveries import StoredPlayback
 from viewledger.plans.quality import VALIDATED_ROWS_SQL
+from viewledger.session import new_run_dir
 
 
-def session_state(spark: SparkSession, base_dir: str) -> DataFrame:
+def stored_playback(spark: SparkSession, base_dir: str, folder: str | None = None) -> StoredPlayback:
+    """The progress feed taken into the sessions and the ledger stored in ``folder``.
+
+    Without a folder, both are new.  Rejected rows are set aside there with the rules
+    they break, and a second run on the same feed adds nothing.
+    """
+    store = StoredPlayback(Tables(spark, base_dir), folder or new_run_dir(spark, "playback"))
+    store.take_in(store.tables.raw("progress"))
+    return store
+
+
+def session_state(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """Resume pointer per (profile, item) from the progress feed in seq order."""
-    t = Tables(spark, base_dir)
-    return t.staged("sessions", t.sessions)
+    return stored_playback(spark, base_dir, folder).current_sessions()
 
 
-def watch_ledger_entries(spark: SparkSession, base_dir: str) -> DataFrame:
+def watch_ledger_entries(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """One ledger entry per forward move of the play head."""
-    t = Tables(spark, base_dir)
-    return t.staged("watch_ledger", t.ledger)
+    return stored_playback(spark, base_dir, folder).ledger()
 
 
 def ledger_listing(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -45,27 +55,6 @@ def resume_lookup(spark: SparkSession, base_dir: str, profile_id: int = 1) -> Da
             .orderBy(F.col("updated_at").desc(), F.col("session_id")))
 
 
-def merge_session_batch_of(t: Tables, prior_sessions: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """Upsert a batch of raw progress rows into a stored sessions snapshot.
-
-    ``prior_sessions`` is an internal snapshot (key, session columns and
-    ``last_seq``); the batch is validated like the feed, paired with the
-    stored row of its key and rolled up into it.
-    """
-    rows = playback.keep_known_keys(playback.row_valid_progress(new_rows),
-                                    t.accepted_profile_ids, t.accepted_items)
-    steps = playback.progress_steps(rows, seed=playback.seed_from_sessions(prior_sessions))
-    merged = playback.merge_sessions(prior_sessions, playback.session_rollup(steps))
-    return playback.public_sessions(merged)
-
-
-def sessions_snapshot_of(t: Tables, rows: DataFrame) -> DataFrame:
-    """Internal sessions snapshot (with ``last_seq``) of raw progress rows."""
-    keyed = playback.keep_known_keys(playback.row_valid_progress(rows), t.accepted_profile_ids,
-                                     t.accepted_items)
-    return playback.sessions_from_rollup(playback.session_rollup(playback.progress_steps(keyed)))
-
-
 # Reference SQL (DuckDB): accepted progress with the previous row of its key
 # from a plain lag window, then sessions and ledger entries from it.
 PROGRESS_STEPS_SQL = VALIDATED_ROWS_SQL + """,

@@ -9,15 +9,12 @@ may append to a ledger.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from viewledger.operators.keys import bucket_of
 from viewledger.sources.folders import exists
-from viewledger.sources.staging import staged
 
 #: Ids in a range; a range is written by one task.
 RANGE_IDS = 1 << 22
@@ -35,14 +32,13 @@ def stored_rows(spark: SparkSession, path: str, schema: StructType) -> DataFrame
 def not_stored(rows: DataFrame, path: str, key: str) -> DataFrame:
     """The rows whose id the ledger doesn't hold, one for each id."""
     spark = rows.sparkSession
-    rows = staged(spark, rows.dropDuplicates([key]).withColumn(_RANGE, bucket_of(key, RANGE_IDS)),
-                  os.path.basename(path))
+    rows = rows.dropDuplicates([key])
     if not exists(spark, path):
-        return rows.drop(_RANGE)
+        return rows
     # As many numbers as the new ids have ranges; they prune the ledger's folders.
-    ranges = [row[0] for row in rows.select(_RANGE).distinct().collect()]
+    ranges = [row[0] for row in rows.select(bucket_of(key, RANGE_IDS)).distinct().collect()]
     known = spark.read.schema(f"{key} long, {_RANGE} long").parquet(path).where(F.col(_RANGE).isin(ranges))
-    return rows.drop(_RANGE).join(known.select(key), key, "left_anti").select(*rows.columns[:-1])
+    return rows.join(known.select(key), key, "left_anti").select(*rows.columns)
 
 
 def append(new: DataFrame, path: str, key: str) -> None:
@@ -51,8 +47,6 @@ def append(new: DataFrame, path: str, key: str) -> None:
      .write.mode("append").partitionBy(_RANGE).parquet(path))
 
 
-def append_new(rows: DataFrame, path: str, key: str) -> DataFrame:
-    """Append the rows with new ids, and return them."""
-    new = staged(rows.sparkSession, not_stored(rows, path, key), os.path.basename(path))
-    append(new, path, key)
-    return new
+def append_new(rows: DataFrame, path: str, key: str) -> None:
+    """Append the rows with new ids.  ``rows`` are read twice, so store costly ones before."""
+    append(not_stored(rows, path, key), path, key)

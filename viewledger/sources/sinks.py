@@ -20,21 +20,6 @@ def write_snapshot(df: DataFrame, path: str) -> str:
     return path
 
 
-def write_sessions_layout(sessions: DataFrame, path: str, files: int | None = None) -> str:
-    """Sessions clustered by profile, newest unfinished first within a profile.
-
-    Range partitioning on the profile keeps one profile's rows in one file
-    with tight min/max statistics, so a lookup of one profile reads a few
-    row groups; the sort inside each file puts unfinished sessions first and
-    the newest first among them.  Without ``files``, their number follows the
-    size of the data.
-    """
-    (sessions.repartitionByRange(*([files] if files else []), "profile_id")
-     .sortWithinPartitions("profile_id", "completed", F.col("updated_at").desc())
-     .write.mode("errorifexists").parquet(path))
-    return path
-
-
 def write_ledger_by_month(ledger: DataFrame, path: str, file_rows: int = 1 << 22) -> str:
     """The ledger divided into ``year=/month=`` folders of ``recorded_at``.
 

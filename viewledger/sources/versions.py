@@ -68,7 +68,8 @@ class VersionedTable:
         paths = [os.path.join(self.parts, f"part={part}", f"bucket={bucket}")
                  for bucket, part in self.parts_of(version).items() if buckets is None or bucket in buckets]
         if not paths:
-            return self.spark.createDataFrame([], self.schema)
+            # With limit(0) the optimizer sees that it is empty, and drops joins with it.
+            return self.spark.createDataFrame([], self.schema).limit(0)
         schema = StructType([*self.schema.fields]).add("part", StringType()).add("bucket", IntegerType())
         return (self.spark.read.schema(schema).option("basePath", self.parts).parquet(*paths)
                 .select(*self.schema.fieldNames()))
