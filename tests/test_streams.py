@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from viewledger.plans import accounts, playback, reports
+from viewledger.streaming.ledger import run_ledger_stream
 from viewledger.streaming.payments import run_balance_stream
-from viewledger.streaming.progress import RegionStream, run_progress_stream
+from viewledger.streaming.progress import EngagementStream, RegionStream, run_progress_stream
 
 STATIC = ["studios", "titles", "movies", "series", "episodes", "subscribers", "profiles"]
 
@@ -55,11 +56,44 @@ def test_session_stream_across_restart_matches_batch(spark, data_dir, scratch):
     _drop_in(base, "progress", files[2] + files[3])
     step = run_progress_stream(spark, base, out, ck, max_files_per_trigger=1)
     expected = playback.session_state(spark, src)
-    assert sorted(step.sessions(spark).collect()) == sorted(expected.collect())
-    got_ledger = step.ledger(spark)
-    assert got_ledger.count() == got_ledger.select("entry_id").distinct().count()
-    assert sorted(got_ledger.collect()) == sorted(playback.watch_ledger_entries(spark, src)
-                                                  .collect())
+    assert sorted(step.sessions().collect()) == sorted(expected.collect())
+    assert entries_of(step.ledger()) == entries_of(playback.watch_ledger_entries(spark, src))
+
+
+def entries_of(ledger):
+    return sorted(map(str, ledger.collect()))
+
+
+def test_ledger_stream_with_state_across_restart_matches_batch(spark, data_dir, scratch):
+    src, base, files = _landing(spark, data_dir, scratch, "progress", "seq", 3)
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    _drop_in(base, "progress", files[0] + files[1])
+    run_ledger_stream(spark, base, out, ck, max_files_per_trigger=1)
+    # The first part is delivered again: all of it is late.
+    _drop_in(base, "progress", files[2])
+    shutil.copy(files[0][0], os.path.join(base, "progress.parquet", "again.parquet"))
+    stream = run_ledger_stream(spark, base, out, ck)
+    assert entries_of(stream.ledger(spark)) == entries_of(playback.watch_ledger_entries(spark, src))
+    aside = {r.status: r["count"] for r in stream.set_aside(spark).groupBy("status").count().collect()}
+    assert aside["late"] > 0 < aside["rejected"]
+    assert stream.set_aside(spark).where("status = 'rejected' and given not like '%\"rules\":[\"%'").isEmpty()
+    # No sessions are written, only the rows of each micro-batch.
+    assert os.listdir(out) == ["ledger_rows"]
+
+
+def test_a_replayed_batch_changes_nothing(spark, data_dir, scratch):
+    src = os.path.join(data_dir, "sf0.001")
+    step = EngagementStream(spark, src, scratch)
+    feed = step.tables.raw("progress")
+    middle = feed.agg(F.percentile_approx("seq", 0.5)).first()[0]
+    step(feed.where(F.col("seq") <= middle), 0)
+    step(feed.where(F.col("seq") > middle), 1)
+    sessions, ledger = sorted(step.sessions().collect()), entries_of(step.ledger())
+    engagement = sorted(map(str, step.engagement(spark).collect()))
+    assert engagement == sorted(map(str, reports.profile_engagement(spark, src).collect()))
+    step(feed.where(F.col("seq") > middle), 1)
+    assert sorted(step.sessions().collect()) == sessions and entries_of(step.ledger()) == ledger
+    assert sorted(map(str, step.engagement(spark).collect())) == engagement
 
 
 def test_region_stream_across_restart_matches_batch(spark, data_dir, scratch):

@@ -193,8 +193,9 @@ def progress_row_rules(progress: DataFrame) -> list[tuple[str, Column]]:
 
 
 def validate_progress(progress: DataFrame, accepted_profiles: DataFrame,
-                      accepted_movies: DataFrame, accepted_episodes: DataFrame) -> DataFrame:
-    df = drop_copies(progress, "seq")
+                      accepted_movies: DataFrame, accepted_episodes: DataFrame,
+                      deduplicate: bool = True) -> DataFrame:
+    df = drop_copies(progress, "seq") if deduplicate else progress
     df = mark_known(df, "profile_id", accepted_profiles, "profile_id", "_profile_ok")
     df = mark_known(df, "movie_id", accepted_movies, "movie_id", "_movie_ok")
     df = mark_known(df, "episode_id", accepted_episodes, "episode_id", "_episode_ok")

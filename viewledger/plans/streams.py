@@ -12,9 +12,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from viewledger.session import new_run_dir
+from viewledger.streaming.ledger import run_ledger_stream
 from viewledger.streaming.payments import run_balance_stream
 from viewledger.streaming.plays import run_access_log_stream, run_traffic_stream
-from viewledger.streaming.progress import RegionStream, run_progress_stream
+from viewledger.streaming.progress import EngagementStream, RegionStream, run_progress_stream
 
 
 def _dirs(spark: SparkSession, job: str) -> tuple[str, str]:
@@ -25,19 +26,19 @@ def _dirs(spark: SparkSession, job: str) -> tuple[str, str]:
 def stream_session_state(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sessions snapshot maintained from the progress stream."""
     out, ck = _dirs(spark, "stream_session_state")
-    return run_progress_stream(spark, base_dir, out, ck).sessions(spark)
+    return run_progress_stream(spark, base_dir, out, ck).sessions()
 
 
 def stream_watch_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ledger entries appended from the progress stream."""
     out, ck = _dirs(spark, "stream_watch_ledger")
-    return run_progress_stream(spark, base_dir, out, ck).ledger(spark)
+    return run_ledger_stream(spark, base_dir, out, ck).ledger(spark)
 
 
 def stream_profile_engagement(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pseudonymous engagement maintained from the progress stream."""
     out, ck = _dirs(spark, "stream_profile_engagement")
-    return run_progress_stream(spark, base_dir, out, ck).engagement(spark)
+    return run_progress_stream(spark, base_dir, out, ck, kind=EngagementStream).engagement(spark)
 
 
 def stream_engagement_by_region(spark: SparkSession, base_dir: str) -> DataFrame:

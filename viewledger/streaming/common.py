@@ -73,7 +73,9 @@ def read_all_versions(spark: SparkSession, folder: str, schema) -> DataFrame:
     versions = committed_versions(spark, folder)
     if not versions:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*[version_path(folder, v) for v in versions])
+    rows = spark.read.schema(schema).option("basePath", folder).parquet(
+        *[version_path(folder, v) for v in versions])
+    return rows.drop("batch_id")
 
 
 def read_latest(spark: SparkSession, folder: str, schema) -> DataFrame:

@@ -1,19 +1,9 @@
-"""The progress feed as a stream: sessions, the ledger and engagement kept current.
-
-One ``foreachBatch`` step serves the three datasets.  Each micro-batch is
-validated against the static profiles and catalog, rows at or below the
-last applied seq of their key are set aside as late, and the rest are
-paired with the previous row of their key, the stored session standing for
-the row before the batch.  From that:
-
-- ledger entries of the batch are appended (``ledger/batch_id=N``);
-- the sessions snapshot is merged and written as a new version
-  (``sessions/batch_id=N``);
-- per-item watched seconds are added into a running totals snapshot
-  (``item_totals/batch_id=N``), from which engagement is derived.
-
-The stored session holds exactly the per-key state the ledger needs (the
-last applied seq and its position), so no separate state store is kept.
+"""The progress feed as a stream: sessions and engagement kept current.
+
+Each micro-batch is taken into the stored sessions and the ledger as a delivery is
+(``plans.deliveries``): it is checked once, and only the buckets that hold its
+profiles are read and written.  A replayed batch finds its version complete and its
+entries stored, and changes nothing.
 """
 
 from __future__ import annotations
@@ -24,20 +14,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    BooleanType,
     LongType,
     StringType,
     StructField,
     StructType,
-    TimestampNTZType,
 )
 
-from viewledger import schema as S
-from viewledger.functions.items import item_id, item_kind
-from viewledger.operators import playback, validation
+from viewledger.operators import playback
 from viewledger.operators.governance import check_live_grant, deidentified_profiles
-from viewledger.operators.rules import accepted, rejected
+from viewledger.operators.rules import accepted
 from viewledger.plans.context import Tables
+from viewledger.plans.deliveries import StoredPlayback
 from viewledger.plans.reports import (
     AS_OF,
     engagement_from,
@@ -45,21 +32,13 @@ from viewledger.plans.reports import (
     region_means,
     region_sums,
 )
+from viewledger.sources.versions import VersionedTable
 from viewledger.streaming import common
 
-INTERNAL_SESSIONS = StructType([
-    StructField("profile_id", LongType()), StructField("item_kind", StringType()),
-    StructField("item_id", LongType()), StructField("session_id", LongType()),
-    StructField("position_s", LongType()), StructField("completed", BooleanType()),
-    StructField("started_at", TimestampNTZType()), StructField("updated_at", TimestampNTZType()),
-    StructField("last_seq", LongType()),
-])
 ITEM_TOTALS = StructType([
     StructField("profile_id", LongType()), StructField("item_kind", StringType()),
     StructField("item_id", LongType()), StructField("watched_s", LongType()),
 ])
-LEDGER_KEYED = StructType(list(S.WATCH_LEDGER.fields) + [
-    StructField("item_kind", StringType()), StructField("item_id", LongType())])
 REGION_SUMS = StructType([
     StructField("region", StringType()), StructField("ages", LongType()),
     StructField("profiles", LongType()), StructField("watched_s", LongType()),
@@ -67,69 +46,45 @@ REGION_SUMS = StructType([
 
 
 class ProgressStream:
-    """Micro-batch step keeping sessions, ledger and item totals under ``out_dir``."""
+    """Micro-batch step keeping sessions and the ledger under ``out_dir``."""
 
     def __init__(self, spark: SparkSession, base_dir: str, out_dir: str):
         self.tables = Tables(spark, base_dir)
         self.out_dir = out_dir
-        self.sessions_dir = os.path.join(out_dir, "sessions")
-        self.ledger_dir = os.path.join(out_dir, "ledger")
-        self.totals_dir = os.path.join(out_dir, "item_totals")
-        self.late_dir = os.path.join(out_dir, "late")
-        self.rejected_dir = os.path.join(out_dir, "rejected")
-
-    def _prior(self, spark: SparkSession, folder: str, schema, batch_id: int) -> DataFrame:
-        v = common.latest_before(spark, folder, batch_id)
-        if v is None:
-            return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).parquet(common.version_path(folder, v))
+        self.store = StoredPlayback(self.tables, out_dir)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        t = self.tables
-        checked = validation.validate_progress(batch, t.accepted_profile_ids,
-                                               t.accepted_movie_ids, t.accepted_episode_ids)
-        common.write_version(rejected(checked).select(*S.RAW_SCHEMAS["progress"].fieldNames(),
-                                                      "rules"),
-                             self.rejected_dir, batch_id)
-        rows = accepted(checked).select(*S.RAW_SCHEMAS["progress"].fieldNames()).withColumns(
-            {"item_kind": item_kind(), "item_id": item_id()})
-
-        prior = self._prior(spark, self.sessions_dir, INTERNAL_SESSIONS, batch_id)
-        applied = prior.select(*playback.KEY, F.col("last_seq").alias("_applied"))
-        marked = rows.join(applied, playback.KEY, "left")
-        is_late = F.coalesce(F.col("seq") <= F.col("_applied"), F.lit(False))
-        common.write_version(marked.where(is_late).drop("_applied"), self.late_dir, batch_id)
-        fresh = marked.where(~is_late).drop("_applied")
-
-        steps = playback.progress_steps(fresh, seed=playback.seed_from_sessions(prior))
-        entries = playback.ledger_entries(steps)
-        common.write_version(entries, self.ledger_dir, batch_id)
-        merged = playback.merge_sessions(prior, playback.session_rollup(steps))
-        common.write_version(merged, self.sessions_dir, batch_id)
-
-        totals = self._prior(spark, self.totals_dir, ITEM_TOTALS, batch_id)
-        added = entries.groupBy(*playback.KEY).agg(F.sum("watched_s").alias("watched_s"))
-        common.write_version(
-            totals.unionByName(added).groupBy(*playback.KEY)
-            .agg(F.sum("watched_s").cast("long").alias("watched_s")),
-            self.totals_dir, batch_id)
-
-    # ---- results ------------------------------------------------------------------
-    def sessions(self, spark: SparkSession) -> DataFrame:
-        return playback.public_sessions(
-            common.read_latest(spark, self.sessions_dir, INTERNAL_SESSIONS))
-
-    def ledger(self, spark: SparkSession) -> DataFrame:
-        return playback.public_ledger(
-            common.read_all_versions(spark, self.ledger_dir, LEDGER_KEYED))
+        self.apply(self.store.take_in(batch, batch_id), batch_id)
+
+    def apply(self, entries: DataFrame, batch_id: int) -> None:
+        """What else to do with the ledger entries of a micro-batch."""
+
+    def sessions(self) -> DataFrame:
+        return self.store.current_sessions()
+
+    def ledger(self) -> DataFrame:
+        return self.store.ledger()
+
+
+class EngagementStream(ProgressStream):
+    """Also keeps the seconds watched per profile and item, from which engagement is derived."""
+
+    def __init__(self, spark: SparkSession, base_dir: str, out_dir: str):
+        super().__init__(spark, base_dir, out_dir)
+        self.totals = VersionedTable(spark, os.path.join(out_dir, "item_totals"), ITEM_TOTALS, "profile_id")
+
+    def apply(self, entries: DataFrame, batch_id: int) -> None:
+        before = self.totals.latest(batch_id)
+        stored = self.totals.read(before, None if before is None else self.totals.touched(entries))
+        self.totals.write(stored.unionByName(entries.select(*ITEM_TOTALS.fieldNames())).groupBy(*playback.KEY)
+                          .agg(F.sum("watched_s").cast("long").alias("watched_s")), batch_id, before)
 
     def engagement(self, spark: SparkSession, as_of: dt.date = AS_OF) -> DataFrame:
         t = self.tables
-        totals = common.read_latest(spark, self.totals_dir, ITEM_TOTALS)
-        sessions = common.read_latest(spark, self.sessions_dir, INTERNAL_SESSIONS)
         base = deidentified_profiles(accepted(t.profiles_v), accepted(t.subscribers_v), as_of)
-        return engagement_from(base, engagement_metrics(totals, sessions))
+        sessions = self.store.sessions
+        return engagement_from(base, engagement_metrics(
+            self.totals.read(self.totals.latest()), sessions.read(sessions.latest())))
 
 
 class RegionStream(ProgressStream):
@@ -150,17 +105,15 @@ class RegionStream(ProgressStream):
             accepted(t.profiles_v), accepted(t.subscribers_v), as_of).select(
             "profile_id", F.col("state").alias("region"), F.col("age").cast("long").alias("ages")))
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        super().__call__(batch, batch_id)
-        spark = batch.sparkSession
+    def apply(self, entries: DataFrame, batch_id: int) -> None:
+        spark = entries.sparkSession
         if common.latest_before(spark, self.sums_dir, batch_id) is None:
             before = self.people.select("region", "ages", F.lit(1).alias("profiles"),
                                         F.lit(0).alias("watched_s"))
         else:
-            before = self._prior(spark, self.sums_dir, REGION_SUMS, batch_id)
-        watched = spark.read.schema(LEDGER_KEYED).parquet(
-            common.version_path(self.ledger_dir, batch_id)).groupBy("profile_id").agg(
-            F.sum("watched_s").alias("watched_s"))
+            before = spark.read.schema(REGION_SUMS).parquet(common.version_path(
+                self.sums_dir, common.latest_before(spark, self.sums_dir, batch_id)))
+        watched = entries.groupBy("profile_id").agg(F.sum("watched_s").alias("watched_s"))
         added = watched.join(self.people, "profile_id").select(
             "region", F.lit(0).alias("ages"), F.lit(0).alias("profiles"), "watched_s")
         common.write_version(region_sums(before.unionByName(added)), self.sums_dir, batch_id)
