@@ -1,6 +1,6 @@
 """The viewing ledger from the progress stream, with the play heads as keyed state.
 
-The state of a profile on an item is the last applied seq and its position, so the
+The state of a profile is, for each item, the last applied seq and its position, so the
 work of a micro-batch follows its own rows and nothing stored is read again.  Each
 row yields its forward move as a ledger entry, or is set aside: as late (at or below
 the last applied seq, as a repeated row is) or as rejected, with the rules it breaks.
@@ -11,7 +11,6 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,38 +19,50 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from viewledger import schema as S
 from viewledger.functions.items import item_id, item_kind
 from viewledger.operators import validation
-from viewledger.operators.playback import KEY
 from viewledger.plans.context import Tables
 from viewledger.streaming import common
 
-_STATE = "last_seq long, position_s long"
+_STATE = "kinds array<string>, items array<long>, seqs array<long>, positions array<long>"
 _OUT = ("profile_id long, item_kind string, item_id long, seq long, watched_s long, "
         "recorded_at timestamp_ntz, given string, status string")
 
+_COLUMNS = ["profile_id", "item_kind", "item_id", "seq", "watched_s", "recorded_at", "given", "status"]
+
+#: Rejected rows need no state; they are dealt into so many groups.
+REJECTED_GROUPS = 1024
+
 
 class PlayHeads(StatefulProcessor):
-    """Forward moves of the play head of one profile on one item."""
+    """Forward moves of the play heads of one profile.
+
+    One state for all its items takes far fewer calls than one for each; it has at
+    most as many entries as there are items on offer.
+    """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.head = handle.getValueState("head", _STATE)
+        self.state = handle.getValueState("heads", _STATE)
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(rows, ignore_index=True).sort_values("seq", kind="stable", ignore_index=True)
-        moved = np.zeros(len(batch), np.int64)
-        status = np.full(len(batch), "rejected", object)
-        if batch["given"].isna().all():
-            seq, position = batch["seq"].to_numpy(), batch["position_s"].to_numpy()
-            known = self.head.exists()
-            last, before = self.head.get() if known else (None, 0)
-            fresh = np.append(True, seq[1:] != seq[:-1])
-            if known:
-                fresh &= seq > last
-            moved[fresh] = np.diff(position[fresh], prepend=before)
-            status = np.where(fresh, np.where(moved > 0, "entry", "still"), "late")
-            if fresh.any():
-                self.head.update((int(seq[-1]), int(position[fresh][-1])))
+        batch = pd.concat(rows, ignore_index=True).sort_values("seq", kind="stable")
+        if not key[1]:
+            yield batch.assign(watched_s=0, status="rejected")[_COLUMNS]
+            return
+        stored = self.state.get()
+        heads = {(kind, item): (seq, position) for kind, item, seq, position in zip(*stored)} if stored else {}
+        moved, status = [], []
+        for item, seq, position in zip(zip(batch["item_kind"], batch["item_id"].tolist()),
+                                       batch["seq"].tolist(), batch["position_s"].tolist()):
+            last, before = heads.get(item, (None, 0))
+            late = last is not None and seq <= last
+            moved.append(0 if late else position - before)
+            status.append("late" if late else "entry" if position > before else "still")
+            if not late:
+                heads[item] = seq, position
+        kinds, items = zip(*heads)
+        seqs, positions = zip(*heads.values())
+        self.state.update((list(kinds), list(items), list(seqs), list(positions)))
         out = batch.assign(watched_s=moved, status=status)
-        yield out.loc[status != "still", [*KEY, "seq", "watched_s", "recorded_at", "given", "status"]]
+        yield out.loc[out["status"] != "still", _COLUMNS]
 
     def close(self) -> None:
         pass
@@ -65,15 +76,15 @@ class LedgerStream:
         self.rows_dir = os.path.join(out_dir, "ledger_rows")
 
     def prepared(self, source: DataFrame) -> DataFrame:
-        """Checked rows by key; each rejected one has a key of its own, so that they spread."""
+        """Checked rows, the rejected ones as delivered."""
         t = self.tables
         checked = validation.validate_progress(
             source, t.accepted_profile_ids, t.accepted_movie_ids, t.accepted_episode_ids, deduplicate=False)
         good = F.col("status") == "accepted"
         return checked.select(
-            F.when(good, F.col("profile_id")).otherwise(0).alias("profile_id"),
-            F.when(good, item_kind()).otherwise("").alias("item_kind"),
-            F.when(good, item_id()).otherwise(F.col("seq")).alias("item_id"),
+            F.when(good, F.col("profile_id")).otherwise(F.pmod("seq", F.lit(REJECTED_GROUPS))).alias("profile_id"),
+            good.alias("good"), F.when(good, item_kind()).otherwise("").alias("item_kind"),
+            F.when(good, item_id()).otherwise(0).alias("item_id"),
             "seq", F.when(good, F.col("position_s")).otherwise(0).alias("position_s"),
             F.col("event_ts").alias("recorded_at"),
             F.when(~good, F.to_json(F.struct(*S.RAW_SCHEMAS["progress"].fieldNames(), "rules"))).alias("given"))
@@ -102,7 +113,7 @@ def run_ledger_stream(spark: SparkSession, base_dir: str, out_dir: str, checkpoi
     """Drain the progress feed available now into the ledger."""
     stream = LedgerStream(spark, base_dir, out_dir)
     source = common.table_stream(spark, base_dir, "progress", max_files_per_trigger)
-    entries = stream.prepared(source).groupBy(*KEY).transformWithStateInPandas(
+    entries = stream.prepared(source).groupBy("profile_id", "good").transformWithStateInPandas(
         PlayHeads(), _OUT, "append", "none")
     query = (entries.writeStream.foreachBatch(stream.write).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
