@@ -5,7 +5,7 @@ import os
 import pytest
 
 from compare import compare
-from viewledger.plans import accounts, changes, playback, quality, reports, titles
+from viewledger.plans import accounts, audience, changes, playback, quality, reports, titles
 
 CASES = [
     ("validate_subscribers", quality.validate_subscribers, quality.VALIDATE_SUBSCRIBERS_SQL),
@@ -44,6 +44,7 @@ CASES = [
     ("account_balance", accounts.account_balance, accounts.ACCOUNT_BALANCE_SQL),
     ("overdraft_refusals", accounts.overdraft_refusals, accounts.OVERDRAFT_REFUSALS_SQL),
     ("record_access", changes.record_access, changes.RECORD_ACCESS_SQL),
+    ("audience_spread", audience.audience_spread, audience.AUDIENCE_SPREAD_SQL),
 ]
 
 

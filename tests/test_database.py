@@ -2,11 +2,12 @@ import os
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from viewledger.operators import changes as C
 from viewledger.operators import governance
-from viewledger.plans import changes, database, quality
+from viewledger.plans import changes, database, quality, reports
 from viewledger.plans.context import Tables
 
 
@@ -54,6 +55,25 @@ def test_each_role_reads_its_own_datasets_only(spark, base, scratch):
             governance.read_as(spark, folder, role, name)
 
 
+def test_analysts_query_the_engagement_view_by_name(spark, base, scratch):
+    reports.profile_engagement(spark, base, scratch)
+    reports.deidentify_profiles(spark, base, scratch)
+    analyst = governance.role_session(spark, scratch, "ANALYST")
+    answer = analyst.sql("""SELECT region, avg(age) AS age, avg(total_watched_s) / 3600 AS hours
+                            FROM profile_engagement WHERE age >= :age GROUP BY region""", {"age": 0})
+    means = {r.region: r for r in reports.region_demographics(spark, base).collect()}
+    found = {r.region: r for r in answer.collect()}
+    assert found.keys() == means.keys()
+    assert all(abs(found[r].hours - float(means[r].avg_hours)) < 1e-3 for r in means)
+    for role in ("APP", "DBA"):
+        other = governance.role_session(spark, scratch, role)
+        assert other.catalog.listTables() == []
+        with pytest.raises(AnalysisException):
+            other.table("profile_engagement")
+    with pytest.raises(PermissionError):
+        governance.read_as(spark, scratch, "APP", "deidentified_profiles")
+
+
 def test_monthly_fee_is_charged_once_and_never_overdraws(spark):
     balances = spark.createDataFrame(
         [(1, Decimal("29.90")), (2, Decimal("29.89")), (3, Decimal("100.00"))],

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from viewledger.functions.time import age_years
+from viewledger.session import configure
+from viewledger.sources.folders import folder_names
 
 ROLES = ["APP", "AUDITOR", "ANALYST"]
 
@@ -42,8 +44,8 @@ READ_GRANTS = {
     "ANALYST": ["profile_engagement"],
 }
 
-# Datasets that a stream keeps current, in a folder of the role that may read them.
-LIVE_GRANTS = {"ANALYST": ["engagement_by_region"]}
+# Datasets that single jobs and streams publish, in a folder of the role that may read them.
+LIVE_GRANTS = {"ANALYST": ["engagement_by_region", "deidentified_profiles"]}
 
 
 def policy_table(spark: SparkSession) -> DataFrame:
@@ -99,14 +101,31 @@ def publish_for_roles(datasets: dict[str, DataFrame], folder: str) -> None:
             datasets[name].write.mode("errorifexists").parquet(os.path.join(folder, role, name))
 
 
-def check_live_grant(role: str, name: str) -> None:
-    """``PermissionError`` unless ``role`` may read the dataset ``name`` of a stream."""
-    if name not in LIVE_GRANTS.get(role, []):
+def check_grant(role: str, name: str) -> None:
+    """``PermissionError`` unless ``role`` may read the dataset ``name``."""
+    if name not in [*READ_GRANTS.get(role, []), *LIVE_GRANTS.get(role, [])]:
         raise PermissionError(f"{role} may not read {name}")
 
 
+def publish_to(role: str, name: str, rows: DataFrame, folder: str) -> DataFrame:
+    """Write one dataset to the folder of a role that may read it, and read it back."""
+    check_grant(role, name)
+    rows.write.mode("errorifexists").parquet(os.path.join(folder, role, name))
+    return read_as(rows.sparkSession, folder, role, name)
+
+
 def read_as(spark: SparkSession, folder: str, role: str, name: str) -> DataFrame:
     """A published dataset; ``PermissionError`` unless ``role`` may read it."""
-    if name not in READ_GRANTS.get(role, []):
-        raise PermissionError(f"{role} may not read {name}")
+    check_grant(role, name)
     return spark.read.parquet(os.path.join(folder, role, name))
+
+
+def role_session(spark: SparkSession, folder: str, role: str) -> SparkSession:
+    """A session that knows what is published for ``role`` as views, by name, and no other table.
+
+    Analysts query it with ``session.sql(text, args)``.
+    """
+    session = configure(spark.newSession())
+    for name in folder_names(spark, os.path.join(folder, role)):
+        read_as(session, folder, role, name).createOrReplaceTempView(name)
+    return session

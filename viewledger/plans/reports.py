@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from viewledger.functions.numeric import exact_mean, percent_watched, seconds_to_units
 from viewledger.functions.text import collated, plain
 from viewledger.functions.time import month_range
-from viewledger.operators.governance import deidentified_profiles
+from viewledger.operators.governance import deidentified_profiles, publish_to
 from viewledger.operators.rules import accepted
 from viewledger.plans.context import Tables
 from viewledger.plans.playback import PROGRESS_STEPS_SQL
+from viewledger.session import new_run_dir
 
 AS_OF = dt.date(2026, 6, 30)
 
@@ -157,9 +158,10 @@ def profile_engagement_of(t: Tables, as_of: dt.date = AS_OF) -> DataFrame:
     return engagement_from(base, engagement_metrics(t.ledger_internal, t.sessions_internal))
 
 
-def profile_engagement(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Pseudonymous per-profile age, region and viewing totals."""
-    return profile_engagement_of(Tables(spark, base_dir))
+def profile_engagement(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Pseudonymous per-profile age, region and viewing totals, published to analysts only."""
+    return publish_to("ANALYST", "profile_engagement", profile_engagement_of(Tables(spark, base_dir)),
+                      folder or new_run_dir(spark, "published"))
 
 
 def region_sums(rows: DataFrame) -> DataFrame:
@@ -198,11 +200,11 @@ def approx_distinct_items(spark: SparkSession, base_dir: str, rsd: float = 0.01)
                       .alias("approx_items"))
 
 
-def deidentify_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Accepted profiles with age, state and kids flag only."""
+def deidentify_profiles(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Accepted profiles with age, state and kids flag only, published to analysts only."""
     t = Tables(spark, base_dir)
-    return deidentified_profiles(accepted(t.profiles_v), accepted(t.subscribers_v), AS_OF)
-
+    rows = deidentified_profiles(accepted(t.profiles_v), accepted(t.subscribers_v), AS_OF)
+    return publish_to("ANALYST", "deidentified_profiles", rows, folder or new_run_dir(spark, "published"))
 
 
 # Reference SQL (DuckDB) for the reports, over the same accepted rows.

@@ -21,7 +21,7 @@ from pyspark.sql.types import (
 )
 
 from viewledger.operators import playback
-from viewledger.operators.governance import check_live_grant, deidentified_profiles
+from viewledger.operators.governance import check_grant, deidentified_profiles
 from viewledger.operators.rules import accepted
 from viewledger.plans.context import Tables
 from viewledger.plans.deliveries import StoredPlayback
@@ -122,7 +122,7 @@ class RegionStream(ProgressStream):
 
     def regions(self, spark: SparkSession, role: str) -> DataFrame:
         """The dataset as of the last micro-batch, for a role that may read it."""
-        check_live_grant(role, self.DATASET)
+        check_grant(role, self.DATASET)
         return common.read_latest(spark, self.regions_dir,
                                   "region string, avg_age decimal(10,4), avg_hours decimal(14,4)")
 
