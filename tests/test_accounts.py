@@ -2,6 +2,7 @@ import datetime as dt
 import random
 from decimal import Decimal
 
+from viewledger.operators import accounts
 from viewledger.operators.accounts import apply_payments, closing_balances
 
 T0 = dt.datetime(2026, 6, 15)
@@ -74,3 +75,18 @@ def test_ids_above_two_to_the_53_stay_exact(spark):
     assert {(r.seq, r.subscriber_id) for r in results.collect()} == {
         (first, first), (first + 1, first)}
     assert closing.collect()[0].balance == Decimal("4.00")
+
+
+def test_large_accounts_fold_alike_by_ranges(spark):
+    draw = random.Random(5)
+    # Accounts near 0, near the highest balance, and far from both.
+    start = {1: "30.00", 2: "99999950.00", 3: "50000.00", 4: "0.00"}
+    rows = [(seq * 3, draw.choice([1, 2, 3, 3, 3]), draw.choice(["CREDITO", "DEBITO"]),
+             Decimal(draw.randrange(1, 6000)) / 100) for seq in range(3000)]
+    feed = spark.createDataFrame(rows, "seq long, subscriber_id long, kind_canonical string, amount decimal(10,2)")
+    opening = spark.createDataFrame([(k, Decimal(v)) for k, v in start.items()],
+                                    "subscriber_id long, balance decimal(10,2)")
+    plain = sorted(accounts.fold_balances(feed, opening).collect())
+    assert {r.status for r in plain} == {"accepted", "rejected"}
+    assert sorted(accounts.fold_by_ranges(feed, opening, range_values=50).collect()) == plain
+    assert sorted(accounts.fold_accounts(feed, opening, large_rows=1000).collect()) == plain

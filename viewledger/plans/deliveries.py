@@ -136,7 +136,7 @@ class StoredAccounts(_Store):
         self.set_aside(marked.where(late).select(*feed.columns), "late_payments", "seq")
 
         fresh = marked.where(~late).select("seq", "subscriber_id", "kind", "amount", "recorded_at")
-        results = staged(self.spark, accounts.fold_balances(
+        results = staged(self.spark, accounts.fold_accounts(
             fresh, prior.select("subscriber_id", "balance"), kind_col="kind"), "payment-results")
         append_new(transactions_ledger(results), self.path("transactions"), "txn_id")
         self.set_aside(results.where(F.col("status") == "rejected"), "overdrafts", "seq")
