@@ -1,6 +1,9 @@
 import datetime as dt
+import random
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from viewledger import schema as S
 from viewledger.operators import validation
 from viewledger.operators.identity import resolve_unique_identities
@@ -83,3 +86,42 @@ def test_movie_row_on_a_series_title_is_wrong_subtype(spark):
     got = _statuses(validation.validate_movies(movies, titles), "movie_id")
     assert got == {1: ("accepted", []), 2: ("rejected", ["wrong_subtype"]),
                    3: ("rejected", ["wrong_subtype"])}
+
+
+def settled_one_by_one(rows):
+    emails, taxes, out = {}, {}, {}
+    for row, email, tax in sorted(rows):
+        holders = [x for x in (emails.get(email), taxes.get(tax)) if x is not None]
+        out[row] = (not holders, min(holders, default=None), email in emails, tax in taxes)
+        if not holders:
+            emails[email] = taxes[tax] = row
+    return out
+
+
+def test_contested_identities_settle_alike_in_every_way(spark):
+    draw = random.Random(2)
+    rows = [(n, f"e{draw.randrange(150)}", f"t{draw.randrange(150)}") for n in range(300)]
+    rows += [(1000 + n, f"own{n}", f"{n}") for n in range(50)]
+    table = spark.createDataFrame(rows, "subscriber_id long, email string, tax_id string")
+    expected = settled_one_by_one(rows)
+    # In one pass, by groups, and with groups too large for a pass.
+    for limit in (1000, 250, 20):
+        found = resolve_unique_identities(table, one_pass_rows=limit).collect()
+        assert len(found) == len(rows)
+        assert {r.subscriber_id: tuple(r[1:]) for r in found} == expected
+
+
+def test_a_long_chain_takes_as_many_jobs_as_a_short_one(spark):
+    tracker = spark.sparkContext.statusTracker()
+
+    def jobs(length):
+        # Each row shares its email with the row before and its tax id with the next.
+        chain = spark.range(length).select(F.col("id").alias("subscriber_id"), F.concat(
+            F.lit("e"), F.floor(F.col("id") / 2)).alias("email"), F.concat(
+            F.lit("t"), F.floor((F.col("id") + 1) / 2)).alias("tax_id"))
+        spark.sparkContext.setJobGroup(f"chain-{length}", "")
+        kept = resolve_unique_identities(chain).where("accepted").count()
+        assert kept == length // 2
+        return len(tracker.getJobIdsForGroup(f"chain-{length}"))
+
+    assert jobs(10_000) <= jobs(100)
