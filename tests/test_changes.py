@@ -130,3 +130,16 @@ def test_snapshot_audit_finds_altered_and_missing_rows(spark):
     assert (got.missing_rows, got.altered_rows, got.old_rows, got.new_rows) == (1, 1, 3, 3)
     assert C.snapshot_differences(old, new, "entry_id").where(F.col("change") == "altered") \
         .collect()[0].entry_id == 2
+
+
+def test_audit_joins_the_altered_range_only(spark, scratch):
+    ledger = spark.range(10_000).select(F.col("id").alias("entry_id"), (F.col("id") % 7).alias("watched_s"))
+    altered = ledger.where("entry_id != 9999").withColumn(
+        "watched_s", F.when(F.col("entry_id") == 4321, 99).otherwise(F.col("watched_s")))
+    later = altered.unionByName(spark.range(20_000, 20_100).select(F.col("id").alias("entry_id"), F.lit(1).alias("watched_s")))
+    # The digests of the earlier version are those stored with it.
+    C.range_digests(ledger, "entry_id", 100).write.parquet(scratch + "/digests")
+    digests = spark.read.parquet(scratch + "/digests"), C.range_digests(later, "entry_id", 100)
+    assert C.differing_ranges(*digests) == [43, 99]
+    audit = C.audit_append_only(ledger, later, "entry_id", "watch_ledger", digests, range_ids=100)
+    assert tuple(audit.first()) == ("watch_ledger", 10_000, 10_099, 1, 1)

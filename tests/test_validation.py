@@ -125,3 +125,19 @@ def test_a_long_chain_takes_as_many_jobs_as_a_short_one(spark):
         return len(tracker.getJobIdsForGroup(f"chain-{length}"))
 
     assert jobs(10_000) <= jobs(100)
+
+
+def test_slots_of_a_subscriber_with_many_profiles(spark):
+    draw = random.Random(4)
+    rows = [(n, n % 3, NOW + dt.timedelta(hours=draw.randrange(100))) for n in range(600)]
+    table = spark.createDataFrame(rows, "profile_id long, subscriber_id long, created_at timestamp_ntz")
+    expected = {}
+    for owner in range(3):
+        own = sorted((at, n) for n, sub, at in rows if sub == owner)
+        expected |= {n: slot for slot, (_, n) in enumerate(own, 1)}
+    slots = validation.quota_slots(table)
+    assert {r.profile_id: r.slot for r in slots.collect()} == expected
+    assert {r.profile_id: r.slot for r in validation.first_arrivals(table, 5).collect()} == {
+        n: slot for n, slot in expected.items() if slot <= 5}
+    plan = validation.first_arrivals(table, 5)._jdf.queryExecution().toString()
+    assert "WindowGroupLimit" in plan

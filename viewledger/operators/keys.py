@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 # the row count of the raw table it is filtered from) to be broadcast.
 BROADCAST_MAX_ROWS = 2_000_000
 
+# Ids in a range of a ledger, which is written, and compared, as a whole.
+RANGE_IDS = 1 << 22
+
 
 def bounded_broadcast(df: DataFrame, upper_bound_rows: int | None,
                       limit: int = BROADCAST_MAX_ROWS) -> DataFrame:
@@ -98,6 +101,22 @@ def number_rows(df: DataFrame, order_col: str, out: str, start: int = 1,
             .drop(b, "_num_offset", "_num_rn"))
 
 
+def number_within(df: DataFrame, key: str, span: Column, order: Sequence[str], out: str) -> DataFrame:
+    """Number the rows of each key 1, 2, ... in ``order``.
+
+    ``span`` rises with the first column of ``order``.  Rows are numbered within a key's
+    span and moved on by the counts of its earlier spans, so a key with very many rows
+    is dealt to many tasks.
+    """
+    spanned = df.withColumn("_span", span)
+    earlier = Window.partitionBy(key).orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)
+    before = spanned.groupBy(key, "_span").agg(F.count(F.lit(1)).alias("_n")).select(
+        key, "_span", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy(key, "_span").orderBy(*order))
+    return (spanned.withColumn("_place", place).join(before, [key, "_span"])
+            .withColumn(out, F.col("_place") + F.col("_before")).drop("_span", "_place", "_before"))
+
+
 def previous_in_order(df: DataFrame, keys: Sequence[str], order_col: str,
                       cols: Sequence[str], prefix: str = "prev_",
                       chunk_rows: int = 1 << 20, seed: DataFrame | None = None) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from viewledger import schema as S
 from viewledger.functions.text import canonical_enum, collated
 from viewledger.operators.identity import resolve_unique_identities
-from viewledger.operators.keys import drop_copies, first_wins, mark_known
+from viewledger.operators.keys import drop_copies, first_wins, mark_known, number_within
 from viewledger.operators.rules import (
     add_rules,
     any_null,
@@ -137,6 +137,10 @@ def validate_subscribers(subscribers: DataFrame) -> DataFrame:
     return with_status(df)
 
 
+# Order in which profiles arrive and take the slots of their subscriber.
+ARRIVAL = ("created_at", "profile_id")
+
+
 def profile_row_rules(profiles: DataFrame, accepted_subscribers: DataFrame) -> DataFrame:
     """Profile rules other than the five-profile quota."""
     df = mark_known(profiles, "subscriber_id", accepted_subscribers, "subscriber_id", "_sub_ok")
@@ -149,14 +153,22 @@ def profile_row_rules(profiles: DataFrame, accepted_subscribers: DataFrame) -> D
     ])).drop("_sub_ok")
 
 
+def first_arrivals(rows: DataFrame, limit: int) -> DataFrame:
+    """The first ``limit`` profiles of each subscriber, in arrival order.
+
+    With a limit on the row number, Spark drops later arrivals before the shuffle.
+    """
+    place = F.row_number().over(Window.partitionBy("subscriber_id").orderBy(*ARRIVAL))
+    return rows.withColumn("slot", place).where(F.col("slot") <= limit)
+
+
 def quota_slots(rows: DataFrame, existing_counts: DataFrame | None = None) -> DataFrame:
     """Adds ``slot``: arrival position among the subscriber's profiles, from 1.
 
     Arrival order is (``created_at``, ``profile_id``).  ``existing_counts``
     (``subscriber_id, existing``) shifts the slots by profiles already stored.
     """
-    w = Window.partitionBy("subscriber_id").orderBy("created_at", "profile_id")
-    out = rows.withColumn("slot", F.row_number().over(w))
+    out = number_within(rows, "subscriber_id", F.date_trunc("day", "created_at"), ARRIVAL, "slot")
     if existing_counts is not None:
         out = (out.join(existing_counts, "subscriber_id", "left")
                .withColumn("slot", (F.col("slot") + F.coalesce("existing", F.lit(0))).cast("int"))
@@ -167,11 +179,9 @@ def quota_slots(rows: DataFrame, existing_counts: DataFrame | None = None) -> Da
 def validate_profiles(profiles: DataFrame, accepted_subscribers: DataFrame,
                       limit: int = S.MAX_PROFILES_PER_SUBSCRIBER) -> DataFrame:
     df = profile_row_rules(profiles, accepted_subscribers)
-    slots = quota_slots(df.where(_clean()).select("profile_id", "subscriber_id", "created_at"))
-    df = df.join(slots.select("profile_id", "slot"), "profile_id", "left")
-    df = df.withColumn("rules", add_rules(F.col("rules"), [
-        ("over_quota", F.coalesce(F.col("slot") > F.lit(limit), F.lit(False))),
-    ]))
+    admitted = first_arrivals(df.where(_clean()).select("profile_id", "subscriber_id", "created_at"), limit)
+    df = df.join(admitted.select("profile_id", "slot"), "profile_id", "left")
+    df = df.withColumn("rules", add_rules(F.col("rules"), [("over_quota", _clean() & F.col("slot").isNull())]))
     return with_status(df)
 
 

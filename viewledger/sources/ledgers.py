@@ -13,12 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from viewledger.operators.keys import bucket_of
+from viewledger.operators.keys import RANGE_IDS, bucket_of
 from viewledger.sources.folders import exists
 
-#: Ids in a range; a range is written by one task.
-RANGE_IDS = 1 << 22
-
 _RANGE = "id_range"
 
 
