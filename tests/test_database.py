@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from viewledger.operators import changes as C
 from viewledger.operators import governance
-from viewledger.plans import changes, database, quality, reports
+from viewledger.plans import accounts, changes, database, quality, reports
 from viewledger.plans.context import Tables
+from viewledger.plans.deliveries import StoredAccounts
 
 
 @pytest.fixture(scope="module")
@@ -85,13 +86,19 @@ def test_monthly_fee_is_charged_once_and_never_overdraws(spark):
     assert database.monthly_charges(balances, billed.select("subscriber_id")).isEmpty()
 
 
-def test_billing_starts_from_the_closing_balances(spark, base):
-    billed = database.charge_monthly_fee(spark, base)
-    closing = Tables(spark, base).closing_balances
-    fell = billed.join(closing, "subscriber_id").select(
-        (F.col("balance") - F.col("balance_after")).alias("fall"), "charged")
-    assert billed.count() > 0
-    assert fell.where("fall != case when charged then 29.90 else 0 end").isEmpty()
+def test_a_month_is_billed_once_and_ledger_and_balances_agree(spark, base, scratch):
+    billed = sorted(database.charge_monthly_fee(spark, base, scratch).collect())
+    closing = {r.subscriber_id: r.balance for r in Tables(spark, base).closing_balances.collect()}
+    assert billed and all(closing[r.subscriber_id] - r.balance_after == (Decimal("29.90") if r.charged else 0)
+                          for r in billed)
+    store = StoredAccounts(Tables(spark, base), scratch)
+    debits = store.transactions().where("txn_id < 0")
+    assert debits.count() == sum(r.charged for r in billed)
+    stored = {r.subscriber_id: (r.balance, r.status) for r in store.current_subscribers().collect()}
+    assert all(stored[r.subscriber_id] == (r.balance_after, r.status) for r in billed)
+    again = sorted(database.charge_monthly_fee(spark, base, scratch).collect())
+    assert again == billed and debits.count() == store.transactions().where("txn_id < 0").count()
+    assert accounts.reconcile(store.current_subscribers(), store.tables.opening_balances, store.transactions()).isEmpty()
 
 
 def test_strict_batch_names_and_leaves_out_refused_tables(spark, base, scratch):

@@ -9,20 +9,23 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from viewledger import schema as S
 from viewledger.operators import governance
 from viewledger.operators.accounts import transactions_ledger
 from viewledger.operators.changes import cancel
 from viewledger.operators.keys import number_rows
-from viewledger.operators.rules import accepted, table_columns
-from viewledger.plans.accounts import subscribers_with_closing
+from viewledger.plans.accounts import stored_accounts, subscribers_with_closing
 from viewledger.plans.changes import access_log_of
 from viewledger.plans.context import Tables
+from viewledger.plans.deliveries import StoredAccounts
 from viewledger.plans.quality import FEEDS, accepted_rows, quarantine, store_feed
 from viewledger.plans.reports import profile_engagement_of
 from viewledger.session import new_run_dir
+from viewledger.sources.ledgers import append_new, not_stored, stored_rows
 from viewledger.sources.sinks import write_snapshot
+from viewledger.sources.staging import staged
 
 BASE_TABLES = ["studios", "titles", "movies", "series", "episodes", "subscribers", "profiles"]
 
@@ -57,7 +60,8 @@ def load_database_to(t: Tables, folder: str) -> DataFrame:
         store_feed(t, feed)
     tables = database_tables(t)
     refused = {name: quarantine(t, name) for name in [*BASE_TABLES, *FEEDS]} | {
-        "overdrafts": t.payment_results.where(F.col("status") == "rejected")}
+        "overdrafts": t.payment_results.where(F.col("status") == "rejected").withColumn(
+            "rules", F.array(F.lit("overdraft")))}
     for name, rows in refused.items():
         path = write_snapshot(rows, os.path.join(folder, "quarantine", name))
         refused[name] = t.spark.read.schema(rows.schema).parquet(path)
@@ -97,6 +101,10 @@ def publish_role_datasets(spark: SparkSession, base_dir: str) -> DataFrame:
     return publish_role_datasets_to(Tables(spark, base_dir), new_run_dir(spark, "published"))
 
 
+BILLS = StructType().add("subscriber_id", "long").add("charged", "boolean").add(
+    "balance_after", S.MONEY).add("status", "string").add("txn_id", "long")
+
+
 def monthly_charges(balances: DataFrame, charged_before: DataFrame | None = None,
                     fee: Decimal = MONTHLY_FEE) -> DataFrame:
     """Debit the fee from each account that can pay it; the others fall into arrears.
@@ -115,34 +123,34 @@ def monthly_charges(balances: DataFrame, charged_before: DataFrame | None = None
         F.when(pays, F.lit("ATIVA")).otherwise(F.lit("INADIMPLENTE")).alias("status"))
 
 
-def charge_monthly_fee(spark: SparkSession, base_dir: str,
-                       charged_before: DataFrame | None = None) -> DataFrame:
-    """Bill every active subscriber for the month.
+def charge_month(store: StoredAccounts, fee: Decimal = MONTHLY_FEE, charged_at: dt.datetime = CHARGED_AT) -> DataFrame:
+    """Bill every active subscriber of the stored accounts for the month, once.
 
-    Stores the debits as ledger rows and the subscribers with their new balances
-    and statuses.  A rerun that is given the earlier debits as ``charged_before``
-    bills nobody twice.
+    The month's bills are a ledger of their own.  Bills whose debit is not among the
+    transactions yet are then carried out, so a run that was cut off is completed by
+    the next.  Returns the bills of the whole month.
     """
-    t = Tables(spark, base_dir)
-    subscribers = cancel(accepted(t.subscribers_v), t.raw("change_requests"))
-    subscribers = subscribers.select(*table_columns(
-        subscribers, [f.name for f in S.RAW_SCHEMAS["subscribers"].fields]))
-    closing = t.staged("closing_balances", t.closing_balances)
-    active = subscribers.where(F.col("status") == "ATIVA").select("subscriber_id")
-    billed = t.staged("monthly_charges", monthly_charges(
-        closing.join(active, "subscriber_id", "left_semi"),
-        None if charged_before is None else charged_before.select("subscriber_id")))
-
-    last = t.raw("payments").agg(F.max("seq")).first()[0] or 0
-    t.staged("monthly_debits", number_rows(
-        billed.where("charged"), "subscriber_id", "txn_id", start=last + 1).select(
-        "txn_id", "subscriber_id", F.lit("DEBITO").alias("kind"),
-        F.lit(MONTHLY_FEE).cast(S.MONEY).alias("amount"),
-        F.lit(CHARGED_AT).cast("timestamp_ntz").alias("recorded_at")))
-    now = {"balance": F.coalesce("balance_after", "_closing"),
-           "status": F.coalesce("_status", "status")}
-    t.staged("subscribers_after_billing", subscribers.join(
-        closing.withColumnRenamed("balance", "_closing"), "subscriber_id").join(
-        billed.withColumnRenamed("status", "_status"), "subscriber_id", "left").select(
-        *[now[c].alias(c) if c in now else F.col(c) for c in subscribers.columns]))
-    return billed
+    spark, path = store.spark, store.path(f"bills/{charged_at:%Y-%m}")
+    billed = stored_rows(spark, path, BILLS)
+    subscribers = cancel(store.current_subscribers().withColumn("status_canonical", F.col("status")),
+                         store.tables.raw("change_requests"))
+    new = staged(spark, monthly_charges(
+        subscribers.where("status_canonical = 'ATIVA'").select("subscriber_id", "balance"),
+        billed.select("subscriber_id"), fee), "new-bills")
+    # Ids below all others, with room for a trillion bills a month.
+    first = -(1 << 62) + ((charged_at.year * 12 + charged_at.month) << 40) + billed.count()
+    append_new(staged(spark, number_rows(new, "subscriber_id", "txn_id", start=first), "numbered-bills"),
+               path, "subscriber_id")
+    bills = stored_rows(spark, path, BILLS)
+    debits = bills.where("charged").select(
+        "txn_id", "subscriber_id", F.lit("DEBITO").alias("kind"), F.lit(fee).cast(S.MONEY).alias("amount"),
+        F.lit(charged_at).cast("timestamp_ntz").alias("recorded_at"), "balance_after", "status")
+    due = staged(spark, not_stored(debits, store.path("transactions"), "txn_id"), "due-debits")
+    unpaid = new.where("not charged").select("subscriber_id", "balance_after", "status")
+    store.settle(due, due.select(*unpaid.columns).unionByName(unpaid))
+    return bills.drop("txn_id")
+
+
+def charge_monthly_fee(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """The monthly billing run over the accounts in ``folder``, or over new ones."""
+    return charge_month(stored_accounts(spark, base_dir, folder))

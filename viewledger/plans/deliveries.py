@@ -157,14 +157,19 @@ class StoredAccounts(_Store):
         """
         entries = reversals.where(F.col("status") == "accepted").withColumn("txn_id", -F.col("request_id"))
         new = staged(self.spark, not_stored(entries, self.path("transactions"), "txn_id"), "new-reversals")
-        if new.isEmpty():
+        self.settle(new, new.groupBy("subscriber_id").agg(
+            F.max_by("balance_after", "request_id").alias("balance_after"), F.lit(None).cast("string").alias("status")))
+
+    def settle(self, transactions: DataFrame, after: DataFrame) -> None:
+        """Set balances (and statuses, where not null), then append the new transactions behind them."""
+        if after.isEmpty():
             return
         before = self.subscribers.latest()
-        after = new.groupBy("subscriber_id").agg(F.max_by("balance_after", "request_id").alias("_balance"))
-        self.subscribers.write(
-            self.subscribers.read(before, self.subscribers.touched(new)).join(after, "subscriber_id", "left")
-            .withColumn("balance", F.coalesce("_balance", "balance")), before + 1, before)
-        append(new.select(*S.TRANSACTIONS.fieldNames()), self.path("transactions"), "txn_id")
+        prior = self.subscribers.read(before, self.subscribers.touched(after))
+        self.subscribers.write(prior.join(after.withColumnRenamed("status", "_status"), "subscriber_id", "left").withColumns({
+            "balance": F.coalesce("balance_after", "balance"), "status": F.coalesce("_status", "status")}),
+            before + 1, before)
+        append(transactions.select(*S.TRANSACTIONS.fieldNames()), self.path("transactions"), "txn_id")
 
     def current_subscribers(self) -> DataFrame:
         return self.subscribers.read(self.subscribers.latest()).drop("last_seq")

@@ -108,8 +108,7 @@ class RegionStream(ProgressStream):
     def apply(self, entries: DataFrame, batch_id: int) -> None:
         spark = entries.sparkSession
         if common.latest_before(spark, self.sums_dir, batch_id) is None:
-            before = self.people.select("region", "ages", F.lit(1).alias("profiles"),
-                                        F.lit(0).alias("watched_s"))
+            before = self.unwatched()
         else:
             before = spark.read.schema(REGION_SUMS).parquet(common.version_path(
                 self.sums_dir, common.latest_before(spark, self.sums_dir, batch_id)))
@@ -120,9 +119,15 @@ class RegionStream(ProgressStream):
         common.write_version(region_means(spark.read.schema(REGION_SUMS).parquet(
             common.version_path(self.sums_dir, batch_id))), self.regions_dir, batch_id)
 
+    def unwatched(self) -> DataFrame:
+        return self.people.select("region", "ages", F.lit(1).alias("profiles"), F.lit(0).alias("watched_s"))
+
     def regions(self, spark: SparkSession, role: str) -> DataFrame:
         """The dataset as of the last micro-batch, for a role that may read it."""
         check_grant(role, self.DATASET)
+        if not common.committed_versions(spark, self.regions_dir):
+            # Nothing has been watched yet.
+            return region_means(region_sums(self.unwatched()))
         return common.read_latest(spark, self.regions_dir,
                                   "region string, avg_age decimal(10,4), avg_hours decimal(14,4)")
 
