@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from viewledger import schema as S
 from viewledger.operators import validation
 from viewledger.operators.identity import resolve_unique_identities
+from viewledger.plans.quality import append_batch
 
 NOW = dt.datetime(2026, 1, 1)
 
@@ -141,3 +142,15 @@ def test_slots_of_a_subscriber_with_many_profiles(spark):
         n: slot for n, slot in expected.items() if slot <= 5}
     plan = validation.first_arrivals(table, 5)._jdf.queryExecution().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_a_batch_is_appended_once_and_its_rejects_set_aside(spark, scratch):
+    subs = spark.createDataFrame([_subscriber(1, "a@x", "1"), _subscriber(2, "A@x", "2", status="ativa ")],
+                                 S.RAW_SCHEMAS["subscribers"])
+    checked = validation.validate_subscribers(subs)
+    for _ in range(2):
+        append_batch(checked, "subscribers", scratch)
+    kept = spark.read.parquet(f"{scratch}/subscribers").collect()
+    aside = spark.read.parquet(f"{scratch}/quarantine/subscribers").collect()
+    assert [(r.subscriber_id, r.status) for r in kept] == [(1, "ATIVA")]
+    assert [(r.subscriber_id, r.status, r.rules) for r in aside] == [(2, "ativa ", ["duplicate_email"])]

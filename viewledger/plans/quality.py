@@ -17,7 +17,9 @@ from viewledger.operators.identity import resolve_unique_identities
 from viewledger.operators.rules import accepted, given_columns, rejected, table_columns
 from viewledger.operators.validation import profile_row_rules, quota_slots, subscriber_row_rules
 from viewledger.plans.context import Tables
+from viewledger.sources.ledgers import append_new
 from viewledger.sources.sinks import write_snapshot
+from viewledger.sources.staging import staged
 
 VALIDATED_TABLES = ["subscribers", "profiles", "studios", "titles", "movies", "series",
                     "episodes", "progress", "plays", "payments"]
@@ -52,6 +54,15 @@ def store_feed(t: Tables, name: str) -> None:
     setattr(t, f"{name}_v", t.staged(name, validated(t, name)))
 
 
+def append_batch(checked: DataFrame, name: str, folder: str) -> None:
+    """Append a checked batch to the table stored in ``folder``, and its rejected rows to the quarantine."""
+    columns, key = S.RAW_SCHEMAS[name].fieldNames(), S.PRIMARY_KEYS[name]
+    checked = staged(checked.sparkSession, checked, f"checked-{name}")
+    append_new(accepted(checked).select(*table_columns(checked, columns)), os.path.join(folder, name), key)
+    append_new(rejected(checked).select(*given_columns(checked, columns), "rules"),
+               os.path.join(folder, "quarantine", name), key)
+
+
 def _job(name: str):
     def job(spark: SparkSession, base_dir: str) -> DataFrame:
         t = Tables(spark, base_dir)
