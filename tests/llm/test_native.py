@@ -1,6 +1,7 @@
 """Chat windows, host rules and mixing on small made-up tables."""
 
 import collections
+import random
 
 from pyspark.sql import functions as F
 from texts import documents, prose
@@ -28,8 +29,22 @@ def test_chat_windows_read_back(spark):
     long = windows.where("conv_id = 2").orderBy("window").collect()
     assert len(long) > 5 and all(w.text.startswith("### system: ") for w in long)
     assert all(w.n_repeated >= 1 for w in long[1:])
-    limit = chat.WINDOW_TOKENS + 34
-    assert all(w.n_tokens <= limit for w in long)
+    assert all(w.n_tokens <= chat.WINDOW_TOKENS for w in long)
+
+
+def test_only_a_turn_too_long_by_itself_exceeds_a_window(spark):
+    # Made-up turns: a system turn of some length, then turns of many lengths.
+    rows = [(size, n, "system" if n == 0 else ("user", "assistant")[n % 2],
+             prose(n, size if n == 0 else 1300 if n == 7 else 5 + 83 * n % 950))
+            for size in (20, 300, 900) for n in range(40)]
+    windows = chat.training_windows(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string"))
+    found = windows.collect()
+    over = [w for w in found if w.n_tokens > chat.WINDOW_TOKENS]
+    assert len(over) == 3 and all(w.n_repeated == 0 for w in over)
+    assert all(w.text.startswith("### system: ") for w in found if w.conv_id == 20 and w.n_tokens < 900)
+    said = {r.conv_id: r.n_turns for r in chat.formatting_digests(
+        spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")).collect()}
+    assert said == {20: 40, 300: 40, 900: 40}
 
 
 def test_measures_match_a_plain_count(spark):
@@ -51,6 +66,14 @@ def test_measures_match_a_plain_count(spark):
             sum(c in "#*$%&|<>" for c in text))
 
 
+def test_chance_is_no_difference_between_hosts(spark):
+    draw = random.Random(1)
+    rows = [(f"h{host}", draw.random() < 0.2) for host in range(300) for _ in range(5)]
+    rows += [("unlucky", n > 0) for n in range(5)]
+    verdicts = host_rules.host_verdicts(spark.createDataFrame(rows, "host string, failed boolean"), "host", "failed")
+    assert verdicts.where("dropped").isEmpty()
+
+
 def test_bad_hosts_lose_their_documents(spark):
     rows = [(n, prose(n, 5 if host == "bad" and n % 10 else 40), host)
             for n, host in enumerate(["bad"] * 50 + ["good"] * 200 + ["new"] + [None] * 20)]

@@ -2,8 +2,8 @@
 
 A running sum of tokens cuts a conversation into windows at turn borders.
 Each window opens with the conversation's system turn and repeats the end of the
-window before it; only assistant turns that are new in the window count in the
-loss.  Every turn is written as ``### role: text</turn>``; backslashes and both
+window before it, as far as the window has room for them; only assistant turns that
+are new in the window count in the loss.  Every turn is written as ``### role: text</turn>``; backslashes and both
 control strings inside roles and texts are escaped, so the turns can be read back.
 """
 
@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 #: Tokens of a window, of which so many may repeat the window before.
 WINDOW_TOKENS = 1024
 REPEATED_TOKENS = 256
+#: A longer system turn stands in its own place only.
+SYSTEM_TOKENS = 512
 #: Tokens that the markup of a turn is counted as.
 MARKUP_TOKENS = 4
 
@@ -40,23 +42,32 @@ def token_count(text: Column) -> Column:
     return F.regexp_count(text, F.lit("[\\p{L}\\p{N}]+|[^\\s\\p{L}\\p{N}]"))
 
 
+def _tokens(turns: Column) -> Column:
+    return F.aggregate(turns, F.lit(0).cast("long"), lambda total, turn: total + turn["tokens"])
+
+
 def training_windows(turns: DataFrame) -> DataFrame:
     """Windows of the conversations in ``turns`` (``conv_id``, ``turn``, ``role``, ``text``).
 
     Returns ``conv_id``, ``window`` (from 0), ``text``, ``n_repeated`` (turns at
     the start that are no news), ``loss`` (spans of the assistant texts to learn,
-    in characters, end exclusive) and ``n_tokens``.  A turn is never cut: one of
-    more tokens than half a window has a window of its own.  Null roles and texts
+    in characters, end exclusive) and ``n_tokens``.  A turn is never cut: a long one has
+    a window of its own, and only one that is too long for any exceeds it.  Null roles and texts
     read as empty; equal turn numbers are ordered by role and text; rows without
     a conversation id make one conversation.  Other columns are ignored.
     """
-    fresh = (WINDOW_TOKENS - REPEATED_TOKENS) // 2
     in_order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     rows = turns.select(
         "conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text")).withColumn(
         "tokens", (token_count(F.col("text")) + MARKUP_TOKENS).cast("long"))
-    placed = (rows.withColumn("place", F.row_number().over(in_order))
+    rows = rows.withColumn("place", F.row_number().over(in_order))
+    # Room is kept for the system turn that all windows open with.
+    opening = F.min(F.when(F.col("role") == "system", F.struct("place", "tokens"))).over(
+        Window.partitionBy("conv_id"))["tokens"]
+    room = F.when(opening <= SYSTEM_TOKENS, opening).otherwise(0)
+    fresh = F.floor((WINDOW_TOKENS - REPEATED_TOKENS - F.col("room")) / 2)
+    placed = (rows.withColumn("room", room)
               .withColumn("after", F.sum("tokens").over(
                   in_order.rowsBetween(Window.unboundedPreceding, 0)))
               .withColumn("block", F.floor((F.col("after") - F.col("tokens")) / fresh))
@@ -81,13 +92,17 @@ def training_windows(turns: DataFrame) -> DataFrame:
         F.min(F.when(F.col("role") == "system", piece)).alias("system"))
 
     first = F.min("system").over(Window.partitionBy("conv_id"))
-    missing = F.col("system").isNotNull() & ~F.exists(
-        "turns", lambda t: t["place"] == F.col("system.place"))
+    missing = (F.col("system.tokens") <= SYSTEM_TOKENS) & ~F.exists(
+        "turns", lambda t: t["place"] == F.col("system.place")) & (
+        _tokens(F.col("turns")) + F.col("system.tokens") <= WINDOW_TOKENS)
     retained = F.when(missing, F.array(F.struct(
         F.col("system.place").alias("place"), F.lit(False).alias("new"),
         F.col("system.role").alias("role"), F.col("system.text").alias("text"),
         F.col("system.tokens").alias("tokens")))).otherwise(F.slice("turns", 1, 0))
+    in_room = _tokens(F.col("turns")) + F.least(
+        F.coalesce("system.tokens", F.lit(0)), F.lit(SYSTEM_TOKENS)) <= WINDOW_TOKENS
     pieces = windows.withColumn("system", first).withColumn(
+        "turns", F.when(in_room, F.col("turns")).otherwise(F.filter("turns", lambda t: t["new"]))).withColumn(
         "turns", F.concat(retained, F.col("turns"))).withColumn(
         "pieces", F.transform("turns", lambda t: F.struct(
             F.concat(F.lit(OPENING), escaped(t["role"]), F.lit(BETWEEN)).alias("head"),
@@ -108,7 +123,7 @@ def training_windows(turns: DataFrame) -> DataFrame:
         F.array_join(F.transform("pieces", lambda p: F.concat(p["head"], p["body"], F.lit(CLOSING))),
                      "").alias("text"),
         F.size(F.filter("turns", lambda t: ~t["new"])).alias("n_repeated"), loss.alias("loss"),
-        F.aggregate("turns", F.lit(0).cast("long"), lambda s, t: s + t["tokens"]).alias("n_tokens"))
+        _tokens(F.col("turns")).alias("n_tokens"))
 
 
 def read_back(windows: DataFrame) -> DataFrame:

@@ -76,16 +76,17 @@ def text_measures(text: Column) -> Column:
 def host_verdicts(judged: DataFrame, host: str, failed: str) -> DataFrame:
     """Each host's ``failure_rate`` after shrinking, and whether it is ``dropped``.
 
-    The prior has the mean and variance of the hosts' own rates, weighted by
-    their documents.  Hosts that all fail alike are left where they are.
+    The prior has the mean of the hosts' own rates, weighted by their documents, and
+    what their variance exceeds that which chance alone gives so many documents.
+    Hosts that differ no more than by chance are all drawn to the mean.
     """
     hosts = judged.groupBy(F.col(host).alias("host")).agg(
         F.count("*").alias("docs"), F.sum(F.col(failed).cast("long")).alias("failures"))
-    rate = F.col("failures") / F.col("docs")
+    rate, mean = F.col("failures") / F.col("docs"), F.sum("failures") / F.sum("docs")
+    by_chance = mean * (1 - mean) * (F.count("*") - 1) / F.sum("docs")
     spread = hosts.agg(
-        (F.sum("failures") / F.sum("docs")).alias("mean"),
-        (F.sum(F.col("docs") * rate * rate) / F.sum("docs")
-         - F.pow(F.sum("failures") / F.sum("docs"), F.lit(2))).alias("variance"))
+        mean.alias("mean"),
+        (F.sum(F.col("docs") * rate * rate) / F.sum("docs") - mean * mean - by_chance).alias("variance"))
     # Documents that the prior is worth: the a + b of a beta distribution.
     weight = F.when(F.col("variance") > 1e-9, F.greatest(
         F.col("mean") * (1 - F.col("mean")) / F.col("variance") - 1, F.lit(1.0))).otherwise(F.lit(1e6))
