@@ -193,15 +193,6 @@ def _item_rules(df: DataFrame) -> list[tuple[str, Column]]:
     return [("item_count", ~one_item), ("unknown_item", unknown_item)]
 
 
-def progress_row_rules(progress: DataFrame) -> list[tuple[str, Column]]:
-    """Rules of one progress row that need no other table."""
-    return [
-        ("required", any_null("event_ts", "profile_id", "position_s", "completed")),
-        ("item_count", F.col("movie_id").isNull() == F.col("episode_id").isNull()),
-        ("out_of_range", outside("position_s", 0, S.UINT32_MAX)),
-    ]
-
-
 def validate_progress(progress: DataFrame, accepted_profiles: DataFrame,
                       accepted_movies: DataFrame, accepted_episodes: DataFrame,
                       deduplicate: bool = True) -> DataFrame:
@@ -218,15 +209,6 @@ def validate_progress(progress: DataFrame, accepted_profiles: DataFrame,
     return with_status(df)
 
 
-def play_row_rules() -> list[tuple[str, Column]]:
-    return [
-        ("required", any_null("profile_id", "ip", "device", "event_at")),
-        ("item_count", F.col("movie_id").isNull() == F.col("episode_id").isNull()),
-        ("too_long", longer_than(S.TEXT_LIMITS["plays"])),
-        ("bad_enum", F.col("device").isNotNull() & F.col("device_canonical").isNull()),
-    ]
-
-
 def validate_plays(plays: DataFrame, accepted_profiles: DataFrame,
                    accepted_movies: DataFrame, accepted_episodes: DataFrame,
                    deduplicate: bool = True) -> DataFrame:

@@ -6,8 +6,6 @@ new folder, never an edit of the old one.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
