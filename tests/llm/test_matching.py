@@ -110,10 +110,52 @@ def test_passages_inside_lines_are_found(spark):
     found = {r.doc_id: r for r in passages.repeated_passages(documents(spark, texts)).collect()}
     assert sorted(found) == [0, 1]
     assert found[0].removed == [] and found[0].kept_in == found[1].kept_in == [0]
-    assert all(9 <= r.start < r.end <= 60 for r in found[1].removed)
+    assert [tuple(r) for r in found[1].removed] == [(9, 60)]
     assert passages.repeated_passages(documents(spark, texts[2:])).count() == 0
 
 
+def test_ranges_of_copied_passages_are_exact(spark):
+    draw = random.Random(12)
+    sources = [prose(100 + n, 400, 10**6).split() for n in range(6)]
+    texts, expected = [" ".join(source) for source in sources], {}
+    for number in range(6, 40):
+        own, ranges = prose(number, draw.randrange(60), 10**6).split(), []
+        for source in draw.sample(sources, 2):
+            size = draw.randrange(50, 300)
+            first = draw.randrange(400 - size)
+            ranges.append((len(own), len(own) + size))
+            own += source[first:first + size] + prose(1000 + number, 30 + draw.randrange(60), 10**6).split()
+        texts.append(" ".join(own))
+        expected[number] = ranges
+    found = {r.doc_id: [tuple(x) for x in r.removed]
+             for r in passages.repeated_passages(documents(spark, texts)).collect()}
+    assert {n: ranges for n, ranges in found.items() if n >= 6} == expected
+    assert not any(found[n] for n in range(6) if n in found)
+
+
+def test_passages_with_changed_words_are_found(spark):
+    passage = prose(1, 300, 10**6).split()
+    texts = [f"{prose(2, 40)} {' '.join(passage)} {prose(3, 40)}"]
+    for number in range(20):
+        changed = [f"other{number}" if at % 20 == number else word for at, word in enumerate(passage)]
+        texts.append(f"{prose(50 + number, 60, 10**6)} {' '.join(changed)} {prose(80 + number, 60, 10**6)}")
+    found = {r.doc_id: r.removed for r in passages.repeated_passages(documents(spark, texts)).collect()}
+    assert sorted(found) == list(range(21)) and found[0] == []
+    removed = [sum(min(r.end, 360) - max(r.start, 60) for r in found[n]) for n in range(1, 21)]
+    assert min(removed) > 200 and sum(removed) > 0.95 * 300 * 20
+    assert all(60 <= r.start < r.end <= 360 for n in range(1, 21) for r in found[n])
+
+
+def test_near_copies_meet_beside_other_texts_with_their_opening(spark):
+    opening = prose(1, 12, 10**6)
+    bodies = [prose(10 + n, 60, 10**6) for n in range(40)]
+    texts = [f"{prose(200 + n, 30, 10**6)} {opening} {body}" for n, body in enumerate(bodies)]
+    texts += [f"{prose(300 + n, 30, 10**6)} {opening} {body.replace(body.split()[30], 'changed')}"
+              for n, body in enumerate(bodies)]
+    found = {r.doc_id: r.removed for r in passages.repeated_passages(documents(spark, texts)).collect()}
+    assert [[tuple(x) for x in found[n]] for n in range(40, 80)] == [[(30, 102)]] * 40
+
+
 def test_credentials_by_pattern_and_format(spark):
     # All credentials here are made up for the test.
     keys = [hashlib.sha1(str(n).encode()).hexdigest() for n in range(60)]
