@@ -195,6 +195,25 @@ def test_long_bare_keys_are_found(spark):
     assert [(s.start, s.end) for s in found.first().spans] == [(4, 1604)]
 
 
+def test_short_bare_keys_are_told_from_ordinary_tokens(spark):
+    # All keys and tokens here are made up for the test.
+    draw = random.Random(8)
+
+    def keys(size, count):
+        return ["".join(draw.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789", k=size))
+                for _ in range(count)]
+
+    ordinary = ["news/2019/04/some-page-title-about-the-company/index", "IMG_20190401_123456", "iPhone12ProMaxCase",
+                "wp-content/uploads/2019/04/header-image-1024x768", "2019-04-01T12-30-45Z", "section3/paragraph12",
+                "x86_64-unknown-linux-gnu", "user_name_2020_final_v2", "python3/site-packages", "Boeing737MAX8aircraft"]
+    texts = [f"token = {key}" for key in keys(24, 300)] + [f"see {token} here" for token in ordinary]
+    first = len(texts)
+    texts += [f"see {key} here" for size in (20, 24, 32) for key in keys(size, 200)]
+    found = {r.doc_id for r in credentials.credential_spans(documents(spark, texts)).where("size(spans) > 0").collect()}
+    assert not found & set(range(300, first))
+    assert all(len(found & set(range(at, at + 200))) >= 180 for at in range(first, first + 600, 200))
+
+
 @pytest.mark.parametrize("text, labels, places", [
     ("Released under the MIT License.", ["mit"], [1]),
     ("under the mit license, under THE MIT license", ["mit"], [0, 4]),
@@ -208,6 +227,29 @@ def test_license_wording(spark, text, labels, places):
     assert found.labels == labels and found.places == places
 
 
+MIT_LICENSE = """
+Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
+rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
+persons to whom the Software is furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all copies or substantial portions of the
+Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
+WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR
+COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
+OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
+"""
+
+
+def test_changed_license_is_no_full_match(spark):
+    changed = MIT_LICENSE.replace("THE SOFTWARE IS PROVIDED", "It must not be sold. THE SOFTWARE IS PROVIDED")
+    found = licenses.license_statements(documents(spark, [
+        f"{prose(1, 50)} {MIT_LICENSE} {prose(2, 50)}", changed, MIT_LICENSE.replace("sublicense, ", "")])).collect()
+    assert [(r.labels, r.full) for r in sorted(found)] == [(["mit"], True), (["mit"], False), (["mit"], False)]
+
+
 def test_template_markup():
     automaton = licenses.TokenAutomaton("a [b|c d] <2> e")
 

@@ -65,6 +65,11 @@ def test_a_common_opening_does_not_hide_the_language():
     assert (costs.min(axis=0) < 0.7 * costs.max(axis=0)).all()
 
 
+def test_texts_are_learned_as_a_whole():
+    assert language.whole_texts([b"abcd", b"efghij", b"kl", b"m"], 8) == [b"abcd", b"kl"]
+    assert language.whole_texts([b"abcdef", b"ghijk"], 4) == [b"ghij"]
+
+
 def test_trees_learn_an_interaction():
     draw = np.random.default_rng(1)
     values = draw.random((3000, 3))

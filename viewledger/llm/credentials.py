@@ -39,10 +39,11 @@ TOKEN = re.compile(r"[A-Za-z0-9+/_=-]+")
 TOKEN_CHARACTERS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-")
 
 #: Shortest token to judge; longest example, and number of them, that an automaton learns from.
-SHORTEST, LONGEST = 20, 512
+SHORTEST, LONGEST = 12, 512
 EXAMPLES = 300
-#: Bits by which a credential's automaton must beat ordinary text.
-MARGIN_BITS = 16.0
+#: Bits by which a credential's automaton must beat ordinary text.  Names, paths and dates
+#: stay more than ten bits below it; random keys of 20 characters exceed it by ten on average.
+MARGIN_BITS = 4.0
 
 #: Ordinary tokens, such as paths and names, are words, numbers and signs in a row.
 PIECE = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+|[+/_=-]")

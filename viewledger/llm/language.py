@@ -14,6 +14,7 @@ blocks advance by one byte with a handful of numpy calls.
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,11 +27,9 @@ from viewledger.llm.inputs import read_table
 from viewledger.llm.words import text_slices
 from viewledger.session import configure
 
-#: Labelled text per language: at most so many bytes, from so many different texts.
+#: Labelled text per language: whole texts of at most so many bytes in all, out of so many different ones.
 SAMPLE_BYTES = 40_000
 SAMPLE_TEXTS = 200
-#: A longer text is learned in pieces of so many bytes, spread over all of it.
-PIECE_BYTES = 50
 
 #: Texts are parsed in blocks of so many bytes; a phrase ends with its block.
 BLOCK_BYTES = 256
@@ -80,25 +79,28 @@ def suffix_automaton(text: bytes) -> list[dict[int, int]]:
     return moves
 
 
-def spread_pieces(text: bytes, size: int) -> bytes:
-    """At most ``size`` bytes of ``text``: all, or the middles of equal parts of it."""
-    if len(text) <= size:
-        return text
-    count = max(1, size // PIECE_BYTES)
-    length = size // count - 1
-    starts = [int((part + 0.5) * len(text) / count - length / 2) for part in range(count)]
-    return b" ".join(text[start:start + length] for start in starts)
+def whole_texts(texts: list[bytes], size: int) -> list[bytes]:
+    """Those of ``texts``, in the order given, that fit into ``size`` bytes as a whole.
+
+    If each is longer, the shortest one is cut to ``size``: an automaton has to fit into memory.
+    """
+    chosen, room = [], size
+    for text in texts:
+        if len(text) <= room:
+            chosen.append(text)
+            room -= len(text) + 1
+    return chosen or [min(texts, key=len)[:size]]
 
 
 def _learn(sample: pd.DataFrame) -> pd.DataFrame:
     """The automaton of one language as three arrays: state, byte, next state."""
-    texts = sorted(sample["text"])
-    parts = []
-    for text in texts:
+    texts = []
+    for text in sample["text"]:
         data = np.frombuffer(text.encode(), np.uint8)
         plain, _ = letters_only(data, np.array([0, len(data)]))
-        parts.append(spread_pieces(plain.tobytes(), SAMPLE_BYTES // len(texts)))
-    joined = b" ".join(parts)[:SAMPLE_BYTES]
+        texts.append(plain.tobytes())
+    # Ordered by checksum: the choice depends neither on the wording nor on the order of rows.
+    joined = b" ".join(whole_texts(sorted(texts, key=lambda text: (zlib.crc32(text), text)), SAMPLE_BYTES))
     moves = suffix_automaton(joined)
     edges = np.array([(state, byte, after) for state, out in enumerate(moves)
                       for byte, after in out.items()], np.int32).reshape(-1, 3)
@@ -182,8 +184,8 @@ def learn_languages(labelled: DataFrame, lang: str = "lang", text: str = "text")
     """One automaton per language, from a bounded sample of the labelled rows.
 
     Of each language's different texts, the ``SAMPLE_TEXTS`` with the lowest hashes
-    are drawn, however many copies there are, and ``SAMPLE_BYTES`` of them are
-    learned.  Rows without a language or text teach nothing.
+    are drawn, however many copies there are, and as many of them as fit into
+    ``SAMPLE_BYTES`` are learned as a whole.  Rows without a language or text teach nothing.
     """
     configure(labelled.sparkSession)
     rows = labelled.select(F.col(lang).cast("string").alias("lang"),

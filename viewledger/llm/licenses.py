@@ -27,16 +27,42 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-#: License wordings and statements, by label.
+#: Whole license texts and complete statements, by label.
 TEMPLATES = (
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"
-            " and associated documentation files [the software] to deal in the software without restriction"),
-    ("mit", "[released|licensed|distributed|available] under the [terms of the] mit license"),
-    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without"
+            " and associated documentation files [the software] to deal in the software without restriction"
+            " including without limitation the rights to use copy modify merge publish distribute sublicense"
+            " and or sell copies of the software and to permit persons to whom the software is furnished to do"
+            " so subject to the following conditions [1] the above copyright notice and this permission notice"
+            " [including the next paragraph] shall be included in all copies or substantial portions of the"
+            " software [2] the software is provided as is without warranty of any kind express or implied"
+            " including but not limited to the warranties of merchantability fitness for a particular purpose"
+            " and [noninfringement|non infringement] in no event shall <10> be liable for any claim damages or"
+            " other liability whether in an action of contract tort or otherwise arising from out of or in"
+            " connection with the software or the use or other dealings in the software"),
+    ("isc", "permission to use copy modify and [or] distribute this software for any purpose with or without"
             " fee is hereby granted provided that the above copyright notice and this permission notice"
-            " appear in all copies"),
+            " appear in all copies the software is provided as is and <10> disclaims all warranties with regard"
+            " to this software including all implied warranties of merchantability and fitness in no event"
+            " shall <10> be liable for any special direct indirect or consequential damages or any damages"
+            " whatsoever resulting from loss of use data or profits whether in an action of contract negligence"
+            " or other tortious action arising out of or in connection with the use or performance of this"
+            " software"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted"
-            " provided that the following conditions are met"),
+            " provided that the following conditions are met [1] redistributions of source code must retain the"
+            " above copyright notice this list of conditions and the following disclaimer [2] redistributions"
+            " in binary form must reproduce the above copyright notice this list of conditions and the following"
+            " disclaimer in the documentation and or other materials provided with the distribution [3]"
+            " [neither the name of <10> nor the names of its contributors may be used to endorse or promote"
+            " products derived from this software without specific prior written permission] this software is"
+            " provided by <10> as is and any express or implied warranties including but not limited to the"
+            " implied warranties of merchantability and fitness for a particular purpose are disclaimed in no"
+            " event shall <10> be liable for any direct indirect incidental special exemplary or consequential"
+            " damages including but not limited to procurement of substitute goods or services loss of use data"
+            " or profits or business interruption however caused and on any theory of liability whether in"
+            " contract strict liability or tort including negligence or otherwise arising in any way out of the"
+            " use of this software even if advised of the possibility of such damage"),
+    ("mit", "[released|licensed|distributed|available] under the [terms of the] mit license"),
     ("apache-2", "licensed under the apache license version 2 [0] [the license]"),
     ("gpl", "licensed under the [terms of the] gnu general public license [as published by the free software"
             " foundation] [either] [version <1>]"),
@@ -50,7 +76,17 @@ TEMPLATES = (
     ("cc-by-sa", "licensed under [a|the] cc by sa [<1> 0] [license]"),
 )
 
-#: Scores of a text with a full template, and with a phrase only.
+#: How license texts begin.  What follows may have been changed, so these prove less.
+OPENINGS = (
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"
+            " and associated documentation files [the software] to deal in the software without restriction"),
+    ("isc", "permission to use copy modify and [or] distribute this software for any purpose with or without"
+            " fee is hereby granted"),
+    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted"
+            " provided that the following conditions are met"),
+)
+
+#: Scores of a text with a full template, and with a phrase or an opening only.
 TEMPLATE_SCORE, PHRASE_SCORE = 1.0, 0.5
 
 
@@ -136,11 +172,12 @@ def phrase_places(words: Words, phrase: np.ndarray) -> np.ndarray:
     return at
 
 
-def _scanned(phrases: dict[str, str], templates: tuple):
+def _scanned(phrases: dict[str, str], templates: tuple, openings: tuple):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = [(label, word_hashes(phrase)) for phrase, label in phrases.items()]
-        automata = [(label, TokenAutomaton(template)) for label, template in templates]
-        openings = np.array(sorted({w for _, a in automata for w in a.first_words()}), np.uint64)
+        automata = [(label, TokenAutomaton(template), whole) for own, whole in ((templates, True), (openings, False))
+                    for label, template in own]
+        first_words = np.array(sorted({w for _, a, _ in automata for w in a.first_words()}), np.uint64)
         for rows, words in word_slices(batches):
             count = len(words.counts)
             places: list[list[int]] = [[] for _ in range(count)]
@@ -152,13 +189,13 @@ def _scanned(phrases: dict[str, str], templates: tuple):
                     found[document].add(label)
             base = [sorted(own) for own in found]
             full = np.zeros(count, bool)
-            at = np.flatnonzero(np.isin(words.hashes, openings))
+            at = np.flatnonzero(np.isin(words.hashes, first_words))
             for word, document in zip(at, np.searchsorted(words.bounds, at, "right") - 1):
                 rest = words.hashes[word:words.bounds[document + 1]]
-                for label, automaton in automata:
+                for label, automaton, whole in automata:
                     if automaton.accepts(rest[:len(automaton.words)].tolist()):
                         found[document].add(label)
-                        full[document] = True
+                        full[document] |= whole
             yield pa.RecordBatch.from_arrays(
                 [rows.column("id"), pa.array(words.counts, pa.int64()),
                  pa.array([sorted(own) for own in places], pa.list_(pa.int64())),
@@ -169,17 +206,18 @@ def _scanned(phrases: dict[str, str], templates: tuple):
 
 
 def license_statements(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                       phrases: dict[str, str] = PHRASES, templates: tuple = TEMPLATES) -> DataFrame:
+                       phrases: dict[str, str] = PHRASES, templates: tuple = TEMPLATES,
+                       openings: tuple = OPENINGS) -> DataFrame:
     """License statements in each row's whole text.
 
     Returns the id, ``n_words``, ``places`` (words, from 0, at which a phrase
-    begins), ``phrase_labels``, ``labels`` (of phrases and templates, sorted) and
-    ``full`` (whether a template matched).  Null reads as empty.
+    begins), ``phrase_labels``, ``labels`` (of phrases, templates and openings, sorted)
+    and ``full`` (whether a whole template matched).  Null reads as empty.
     """
     configure(docs.sparkSession)
     kind = docs.schema[doc_id].dataType.simpleString()
     return docs.select(F.col(doc_id).alias("id"), F.col(text).cast("string").alias("text")).mapInArrow(
-        _scanned(phrases, templates),
+        _scanned(phrases, templates, openings),
         f"id {kind}, n_words long, places array<long>, phrase_labels array<string>,"
         " labels array<string>, full boolean").withColumnRenamed("id", doc_id)
 
@@ -190,5 +228,5 @@ def license_report(spark: SparkSession, base_dir: str) -> DataFrame:
         "doc_id", "n_words", F.size("places").cast("long").alias("n_base"),
         F.array_min("places").alias("first_word"), F.array_max("places").alias("last_word"),
         F.array_join("phrase_labels", ",").alias("base_labels"), F.array_join("labels", ",").alias("labels"),
-        F.when(F.col("full"), TEMPLATE_SCORE).when(F.size("places") > 0, PHRASE_SCORE)
+        F.when(F.col("full"), TEMPLATE_SCORE).when(F.size("labels") > 0, PHRASE_SCORE)
         .otherwise(0.0).alias("score"))
