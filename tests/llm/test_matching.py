@@ -156,6 +156,32 @@ def test_near_copies_meet_beside_other_texts_with_their_opening(spark):
     assert [[tuple(x) for x in found[n]] for n in range(40, 80)] == [[(30, 102)]] * 40
 
 
+def test_all_similar_paragraphs_are_found(spark):
+    draw, texts = random.Random(5), []
+    for seed in range(40):
+        base = prose(seed, 60, 10**6).split()
+        for copy in range(3):
+            texts.append(" ".join(f"x{copy}y{draw.randrange(10**6)}" if draw.random() < 0.12 else w for w in base))
+
+    def edits(one, other):
+        row = list(range(len(other) + 1))
+        for n, word in enumerate(one, 1):
+            last, row = row, [n]
+            for at, its in enumerate(other, 1):
+                row.append(min(last[at] + 1, row[-1] + 1, last[at - 1] + (word != its)))
+        return row[-1]
+
+    paragraphs = []
+    for number, text in enumerate(texts):
+        data = np.frombuffer(text.encode(), np.uint8)
+        starts, _ = passages._paragraphs(WordSplitter().split(data, np.array([0, len(data)])))
+        paragraphs += [(number, words(text)[at:at + 23]) for at in starts]
+    expected = {a for a, own in paragraphs for b, other in paragraphs
+                if a != b and own[:3] == other[:3] and edits(own, other) <= 4}
+    found = {r.doc_id for r in passages.repeated_passages(documents(spark, texts)).collect()}
+    assert len(expected) > 40 and found == expected
+
+
 def test_credentials_by_pattern_and_format(spark):
     # All credentials here are made up for the test.
     keys = [hashlib.sha1(str(n).encode()).hexdigest() for n in range(60)]

@@ -1,19 +1,20 @@
-"""Passages that repeat across documents: MinHash banding on short paragraphs.
+"""Passages that repeat across documents: an exact similarity join on short paragraphs.
 
 Copied passages start and end anywhere, so paragraphs are not taken from line
 breaks but from the wording: each begins at a locally smallest word-triple hash
 and runs for ``PARAGRAPH_WORDS`` words.  Two documents that share ``PASSAGE_WORDS``
-words in a row thereby share a whole paragraph.  Paragraphs that collide in a band
-(same opening, same lowest shingle in one random order) are compared by edit
-distance; similar ones form classes, of which the document with the smallest id keeps
-its copy.  Every other copy is followed to both ends of what it shares with the kept one.
+words in a row thereby share a whole paragraph.  Paragraphs are similar if they have the
+same opening and an edit distance of at most ``EDITS`` words.  Such a pair has one of the
+longest words of both in common (prefix filter), so all pairs meet under a key of opening
+and long word.  Similar paragraphs form classes, of which the document with the smallest
+id keeps its copy.  Every other copy is followed to both ends of what it shares with the
+kept one.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -28,25 +29,23 @@ from viewledger.llm.inputs import read_table
 from viewledger.llm.words import Words, mixed, word_slices
 from viewledger.operators.components import components
 from viewledger.session import configure
-from viewledger.sources.staging import staged
+from viewledger.sources.staging import discard, staged
 
 #: Length of a shared passage that is found in any case, and of a paragraph.
 PASSAGE_WORDS = 50
 PARAGRAPH_WORDS = 23
 OPENING_WORDS = 3
-SHINGLE_WORDS = 5
-SHINGLES = PARAGRAPH_WORDS - SHINGLE_WORDS + 1
 #: Paragraphs of one passage begin at most so many words apart.
 STEP_WORDS = PASSAGE_WORDS - PARAGRAPH_WORDS + 1
 
-#: Least share of its words that a paragraph has in common with a similar one, and
-#: share of pairs with such a share of common shingles that meet in a band.  A passage
-#: has several paragraphs, so more passages are found.
+#: Least share of its words that a paragraph has in common with a similar one.
 THRESHOLD = 0.8
-RECALL = 0.95
-BANDS = math.ceil(math.log(1 - RECALL) / math.log(1 - THRESHOLD))
 EDITS = math.floor((1 - THRESHOLD) * PARAGRAPH_WORDS + 1e-9)
 
+#: So many edits leave one of a paragraph's ``EDITS + 1`` first words in any order of all words.
+#: Long words come first, as they are rare.
+KEYS = [f"key_{number}" for number in range(EDITS + 1)]
+
 #: A changed word belongs to a passage if more than so many further words are alike.
 CHANGED_WORD = 4
 
@@ -80,31 +79,33 @@ def _spelled(words: Words, starts: np.ndarray, before: int, after: int) -> pa.Ar
     return pa.array(codes.astype(np.uint32).view(f"<U{before + after}").ravel(), pa.string())
 
 
-def _banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    orders = np.random.default_rng(11).integers(0, 1 << 62, BANDS, np.uint64) * np.uint64(2) + np.uint64(1)
+def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows, words in word_slices(batches):
         starts, openings = _paragraphs(words)
         document = np.searchsorted(words.bounds, starts, "right") - 1
-        shingles = words.grams(SHINGLE_WORDS)[0][starts[:, None] + np.arange(SHINGLES)]
-        bands = np.column_stack([mixed(openings * order + (shingles * order).min(axis=1)) for order in orders])
+        short = (15 - np.minimum(words.ends - words.starts, 15)).astype(np.uint64)
+        order = (short << np.uint64(60)) | (words.hashes >> np.uint64(4))
+        first = np.partition(order[starts[:, None] + np.arange(OPENING_WORDS, PARAGRAPH_WORDS)], EDITS, axis=1)
+        keys = mixed(mixed(first[:, :EDITS + 1]) + openings[:, None]).view(np.int64)
         yield pa.RecordBatch.from_arrays(
             [rows.column("id").take(pa.array(document)), pa.array(starts - words.bounds[document], pa.int64()),
-             pa.array(_units(words, starts).view(np.int64)),
-             pa.ListArray.from_arrays(pa.array(np.arange(len(starts) + 1) * BANDS, pa.int32()),
-                                      pa.array(np.ascontiguousarray(bands).view(np.int64).ravel()))],
-            names=["id", "start", "unit", "bands"])
+             pa.array(_units(words, starts).view(np.int64)), *[pa.array(key) for key in keys.T]],
+            names=["id", "start", "unit", *KEYS])
 
 
 def _wordings(bitmap: np.ndarray):
-    """The words of every paragraph whose key is in ``bitmap``."""
+    """The words of every paragraph whose unit is in ``bitmap``, and which of 64 kinds of words it has."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, words in word_slices(batches):
             starts, _ = _paragraphs(words)
             units, first = np.unique(_units(words, starts), return_index=True)
             wanted = in_bitmap(bitmap, units)
+            starts = starts[first[wanted]]
+            kinds = words.hashes[starts[:, None] + np.arange(PARAGRAPH_WORDS)] % CHARACTERS % 64
             yield pa.RecordBatch.from_arrays(
-                [pa.array(units[wanted].view(np.int64)),
-                 _spelled(words, starts[first[wanted]], 0, PARAGRAPH_WORDS)], names=["unit", "words"])
+                [pa.array(units[wanted].view(np.int64)), _spelled(words, starts, 0, PARAGRAPH_WORDS),
+                 pa.array(np.bitwise_or.reduce(np.uint64(1) << kinds, axis=1).view(np.int64))],
+                names=["unit", "words", "kinds"])
     return run
 
 
@@ -145,32 +146,34 @@ def _reach(own: pd.Series, other: pd.Series) -> pd.DataFrame:
 
 
 def _similar(spark: SparkSession, groups: DataFrame) -> DataFrame:
-    """Links (``a``, ``b``) between similar paragraphs (``unit``, ``words``) of one ``band``.
+    """Links (``a``, ``b``) that connect all similar paragraphs (``unit``, ``words``, ``kinds``) of one ``key``.
 
-    All are compared with one of their band.  Where some differ from it, the others are
-    dealt to smaller bands by one more MinHash value and compared again, until none is
-    left.  Two that are both unlike the first may be parted so; other bands and
-    paragraphs of their passage make up for it.  Late rounds hold few rows.
+    All are compared with the first of their key and tied to it if similar.  Those that
+    are not are compared with all others; pairs of tied ones need no comparison, so
+    many copies of one passage cost no more than their number.
     """
-    links, rounds = [], 0
-    while True:
-        # Written first: Spark splits a skewed join only if no grouping on its key feeds it.
-        groups = staged(spark, groups, "colliding-paragraphs")
-        chosen = staged(spark, groups.groupBy("band").agg(
-            F.min(F.struct("unit", "words")).alias("first"), F.max("unit").alias("last"))
-            .where("first.unit < last").drop("last"), "compared-with")
-        compared = staged(spark, groups.join(chosen, "band").where("unit != first.unit").select(
-            "band", "unit", F.col("first.unit").alias("other"),
-            (F.levenshtein("words", "first.words", EDITS) >= 0).alias("alike")), "compared-paragraphs")
-        links.append(compared.where("alike").select(F.col("unit").alias("a"), F.col("other").alias("b")))
-        unlike = compared.where("not alike").select("band", "other").distinct()
-        if unlike.isEmpty():
-            return reduce(DataFrame.unionByName, links)
-        rounds += 1
-        lowest = F.array_min(F.transform(F.sequence(F.lit(1), F.lit(SHINGLES)), lambda at: F.xxhash64(
-            F.lit(rounds), F.substr("words", at, F.lit(SHINGLE_WORDS)))))
-        groups = groups.join(unlike, "band").where("unit != other").select(
-            F.xxhash64("band", lowest).alias("band"), "unit", "words")
+    def alike(one: str, other: str) -> F.Column:
+        # An edit changes two kinds of words at most.
+        few = F.bit_count(F.col(f"{one}.kinds").bitwiseXOR(F.col(f"{other}.kinds"))) <= 2 * EDITS
+        return few & (F.levenshtein(f"{one}.words", f"{other}.words", EDITS) >= 0)
+
+    # Written first: Spark splits a skewed join only if no grouping on its key feeds it.
+    groups = staged(spark, groups.select("key", F.struct("unit", "words", "kinds").alias("own")), "meeting-paragraphs")
+    firsts = staged(spark, groups.groupBy("key").agg(F.min("own.unit").alias("first")), "first-paragraphs")
+    firsts = staged(spark, groups.join(firsts, "key").where("own.unit = first").select(
+        "key", F.col("own").alias("first")), "first-wordings")
+    tied = staged(spark, groups.join(firsts, "key").where("own.unit != first.unit").select(
+        "key", "own", F.col("first.unit").alias("first"), alike("own", "first").alias("tied")), "tied-paragraphs")
+    discard(groups, firsts)
+    loose = tied.where("not tied").select("key", F.col("own").alias("one"))
+    # Of two loose ones, only one is compared with the other.
+    found = loose.join(tied, "key").where(F.col("tied") | (F.col("one.unit") < F.col("own.unit"))).where(
+        alike("one", "own")).select(F.col("one.unit").alias("a"), F.when(F.col("tied"), F.col("first"))
+                                    .otherwise(F.col("own.unit")).alias("b")).distinct()
+    links = staged(spark, found.unionByName(tied.where("tied").select(
+        F.col("own.unit").alias("a"), F.col("first").alias("b"))), "similar-paragraphs")
+    discard(tied)
+    return links
 
 
 def _ranges(spark: SparkSession, texts: DataFrame, copies: DataFrame) -> DataFrame:
@@ -227,26 +230,30 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     texts = docs.select(F.col(doc_id).alias("id"), F.col(text).cast("string").alias("text")).where(
         "id is not null")
     rows = staged(spark, texts.mapInArrow(
-        _banded, f"id {kind}, start long, unit long, bands array<long>"), "paragraphs")
-    shared = staged(spark, rows.select("id", "unit", F.explode("bands").alias("band")).groupBy("band").agg(
-        F.min("id").alias("low"), F.max("id").alias("high"), (F.min("unit") < F.max("unit")).alias("mixed"))
-        .where("low < high").select("band", "mixed"), "shared-bands")
-    met = staged(spark, rows.select("id", "start", "unit", F.explode("bands").alias("band"))
-                 .join(shared, "band"), "shared-paragraphs")
-
-    differing = staged(spark, met.where("mixed").select("band", "unit").distinct(), "differing-paragraphs")
+        _keyed, f"id {kind}, start long, unit long, {', '.join(f'{key} long' for key in KEYS)}"), "paragraphs")
+    units = staged(spark, rows.groupBy("unit").agg(
+        (F.min("id") < F.max("id")).alias("copied"), *[F.first(key).alias(key) for key in KEYS]), "distinct-paragraphs")
+    met = staged(spark, units.select("unit", F.explode(F.array_distinct(F.array(*KEYS))).alias("key"))
+                 .withColumn("others", F.count("*").over(Window.partitionBy("key")) - 1)
+                 .where("others > 0").drop("others"), "shared-keys")
     wordings = staged(spark, texts.select("text").mapInArrow(
-        _wordings(key_bitmap(differing, "unit")), "unit long, words string")
-        .groupBy("unit").agg(F.min("words").alias("words")), "wordings")
-    classes = components(_similar(spark, differing.join(wordings, "unit")))
-
-    placed = staged(spark, met.select("id", "start", "unit").distinct().join(
-        classes.withColumnRenamed("node", "unit"), "unit", "left").select(
-        "id", "start", F.coalesce("root", "unit").alias("class")), "passages")
+        _wordings(key_bitmap(met, "unit")), "unit long, words string, kinds long")
+        .dropDuplicates(["unit"]), "wordings")
+    links = _similar(spark, met.join(wordings, "unit"))
+    discard(met, wordings)
+    classes = components(links)
+
+    known = staged(spark, units.select("unit", "copied").join(classes.withColumnRenamed("node", "unit"), "unit", "left")
+                   .where("copied or root is not null")
+                   .select("unit", F.coalesce("root", "unit").alias("class")), "classes")
+    placed = staged(spark, rows.select("id", "start", "unit").join(known, "unit")
+                    .select("id", "start", "class").distinct(), "passages")
+    discard(rows, units, links, known)
     keepers = staged(spark, placed.groupBy("class").agg(
         F.min(F.struct("id", "start")).alias("first"), F.max("id").alias("last")).where("first.id < last")
         .select("class", F.col("first.id").alias("keeper"), F.col("first.start").alias("kept")), "keepers")
     copies = staged(spark, placed.join(keepers, "class").select("id", "start", "keeper", "kept"), "copies")
+    discard(placed, keepers)
     removed = _joined(_ranges(spark, texts, copies.where("id != keeper")))
     found = copies.groupBy("id").agg(F.countDistinct("start").alias("n_paragraphs"),
                                      F.sort_array(F.collect_set("keeper")).alias("kept_in"))
