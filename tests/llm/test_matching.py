@@ -102,6 +102,16 @@ def test_chains_and_stars_of_near_duplicates_stay_connected(spark, monkeypatch):
     assert [got[n].n_links for n in range(64, len(texts))] == [15] + [1] * 15
 
 
+def test_no_link_is_lost_in_crowded_buckets(spark, monkeypatch):
+    # All texts share most of their wording, so that buckets stay crowded; each has one near copy.
+    monkeypatch.setattr(similarity, "CROWDED", 4)
+    common = prose(1, 300, 10**6)
+    texts = [f"{common} {prose(10 + n, 160, 10**6)}" for n in range(150)]
+    texts += [text.rsplit(" ", 12)[0] for text in texts]
+    found = {r.doc_id: (r.class_id, r.n_links) for r in similarity.linked_documents(documents(spark, texts)).collect()}
+    assert found == {n: (n % 150, 1) for n in range(300)}
+
+
 def test_passages_inside_lines_are_found(spark):
     shared = prose(1, 51)
     texts = [f"{prose(2, 80)} {shared} {prose(3, 10)}", f"{prose(4, 9)}\n{shared.replace('w', 'W')} {prose(5, 100)}",

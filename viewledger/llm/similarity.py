@@ -4,11 +4,12 @@ Two documents are linked if their sets of shingles have a Jaccard similarity of
 0.8 or more.  Texts with the same words are one set, however many copies exist.
 
 1. *Split.*  Shared random orders of all shingles sample one shingle each from a
-   set.  Sets that agree on the first samples of a path share a bucket; a
-   crowded bucket is split again by the next sample of the path.
-2. *Search.*  Inside a bucket, sketches are compared and tie similar sets to a
-   few pivots.  The split is repeated along further paths until a pair at the
-   threshold is found with the wanted recall.
+   set.  Sets that agree on the samples of a path share a bucket.  There are as many
+   paths as a pair at the threshold needs to meet with the wanted recall.  The sets of
+   crowded buckets are split anew by longer paths, of which there are more.
+2. *Search.*  Inside a bucket, the sketches of all sets are compared.  One that stays
+   crowded is searched in parts, and then across its parts unless its sets are
+   connected already.
 3. *Verify.*  Connected sets come together once with all their shingles.  Every
    pair of them is compared exactly, block by block, so a large group of near
    copies is spread over many tasks, and only counts and the links that keep the
@@ -31,7 +32,7 @@ from viewledger.llm.inputs import read_table
 from viewledger.llm.words import Words, mixed, word_slices
 from viewledger.operators.components import components
 from viewledger.session import configure
-from viewledger.sources.staging import staged
+from viewledger.sources.staging import discard, staged
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -39,7 +40,7 @@ RECALL = 0.9999
 
 #: Samples in a sketch; a path uses from two to ``DEEPEST`` of them.
 SAMPLES = 64
-DEEPEST = 6
+DEEPEST = 4
 #: Sets in a bucket from which it is split again, and sets compared in one go.
 CROWDED = 500
 BLOCK = 1000
@@ -47,8 +48,6 @@ BLOCK = 1000
 #: deviations below the threshold.
 SIMILAR_SKETCH = 0.6
 
-PATHS = math.ceil(math.log(1 - RECALL) / math.log(1 - THRESHOLD**2))
-
 
 def shingled(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of all shingles, their documents' bounds, and a key of each word sequence.
@@ -114,54 +113,75 @@ def _by_group(batches: Iterator[pa.RecordBatch], columns: list[str]) -> Iterator
         yield rest
 
 
-def _tied_to_pivots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _connected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links that connect all sets of a part that pairs with similar sketches connect."""
     for group in _by_group(batches, ["path", "part"]):
         items = group["item"].to_numpy()
         sketch = np.stack(group["sketch"].to_numpy())
-        open_ = np.ones(len(items), bool)
-        for pivot in range(len(items)):
-            if open_[pivot]:
-                # Sets already tied are compared too: they may join two pivots.
-                near = (sketch == sketch[pivot]).mean(axis=1) >= SIMILAR_SKETCH
-                open_[near] = False
-                near = near & (items != items[pivot])
-                if near.any():
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(near.sum(), items[pivot])), pa.array(items[near])],
-                        names=["a", "b"])
+        trees = np.arange(len(items))
+        one, other = [], []
+        for at in range(len(items)):
+            near = np.flatnonzero((sketch == sketch[at]).mean(axis=1) >= SIMILAR_SKETCH)
+            touched, first = np.unique(trees[near], return_index=True)
+            if len(touched) > 1:
+                one += [items[at]] * len(touched)
+                other += items[near[first]].tolist()
+                trees[np.isin(trees, touched)] = touched[0]
+                if (trees == trees[0]).all():
+                    break
+        if one:
+            yield pa.RecordBatch.from_arrays([pa.array(one, pa.int64()), pa.array(other, pa.int64())], names=["a", "b"])
+
+
+def _searched(items: DataFrame, members: DataFrame) -> DataFrame:
+    """Links between the similar sets of each ``part`` of a ``path``."""
+    return staged(items.sparkSession, members.join(items.select("item", "sketch"), "item")
+                  .repartition("path", "part").sortWithinPartitions("path", "part")
+                  .select("path", "part", "item", "sketch").mapInArrow(_connected, "a long, b long"), "similar-sketches")
+
+
+def _across_parts(items: DataFrame, crowded: DataFrame, links: DataFrame) -> DataFrame:
+    """Links in ``crowded`` buckets whose sets ``links`` do not connect: every two parts are compared."""
+    roots = components(links).select(F.col("node").alias("item"), "root")
+    apart = (crowded.join(roots, "item", "left").withColumn("root", F.coalesce("root", "item"))
+             .groupBy("path").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+             .where("low < high").select("path"))
+    own = F.pmod(F.xxhash64("item", "path"), F.col("parts"))
+    pairs = (crowded.join(apart, "path").withColumn("own", own)
+             .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
+    return _searched(items, pairs.select(
+        "item", "path", (F.least("own", "with") * F.col("parts") + F.greatest("own", "with")).alias("part")))
 
 
 def _candidate_links(items: DataFrame) -> DataFrame:
     """Pairs (``a``, ``b``) that connect all sets with similar sketches."""
     spark = items.sparkSession
     order = np.random.default_rng(7)
-    steps = [order.permutation(SAMPLES)[:DEEPEST].tolist() for _ in range(PATHS)]
-    path = F.array(*[F.struct(*[F.xxhash64(F.lit(run), *[F.col("sketch")[s] for s in chosen[:depth]])
-                                .alias(f"depth_{depth}") for depth in range(2, DEEPEST + 1)])
-                     for run, chosen in enumerate(steps)])
-    rows = staged(spark, items.select("item", F.explode(path).alias("p")).select("item", "p.*"),
-                  "paths").withColumn("path", F.col("depth_2"))
-    for depth in range(3, DEEPEST + 1):
-        crowded = staged(spark, rows.groupBy("path").count().where(F.col("count") > CROWDED)
-                         .select(F.col("path").alias("crowded")), "crowded-buckets")
+    left, links = items, None
+    for depth in range(2, DEEPEST + 1):
+        paths = math.ceil(math.log(1 - RECALL) / math.log(1 - THRESHOLD**depth))
+        chosen = [order.permutation(SAMPLES)[:depth].tolist() for _ in range(paths)]
+        path = F.array(*[F.xxhash64(F.lit(depth), F.lit(run), *[F.col("sketch")[s] for s in samples])
+                         for run, samples in enumerate(chosen)])
+        rows = staged(spark, left.select("item", F.explode(path).alias("path")), "paths")
+        shared = staged(spark, rows.groupBy("path").count().where("count > 1"), "shared-buckets")
+        members = rows.join(shared, "path").withColumn("parts", F.ceil(F.col("count") / (2 * CROWDED)))
+        crowded = staged(spark, members.where(F.col("count") > CROWDED).select("item", "path", "parts", "count"),
+                         "crowded-buckets")
+        found = _searched(items, members.where(F.col("count") <= CROWDED).select(
+            "item", "path", F.lit(0).cast("long").alias("part")))
+        links = found if links is None else links.unionByName(found)
+        discard(rows, shared)
         if crowded.isEmpty():
-            break
-        rows = (rows.join(crowded, F.col("path") == F.col("crowded"), "left")
-                .withColumn("path", F.when(F.col("crowded").isNull(), F.col("path"))
-                            .otherwise(F.col(f"depth_{depth}"))).drop("crowded"))
-    shared = staged(spark, rows.groupBy("path").count().where("count > 1")
-                    .select(F.col("path").alias("shared"), "count"), "shared-buckets")
-    # A bucket that stays crowded is searched in parts; some of its sets stand in
-    # every part and tie the parts together.
+            return links
+        left = items.join(crowded.select("item").distinct(), "item")
+    # Some sets stand in every part and tie the parts together.
     draw = F.pmod(F.xxhash64("item", "path"), F.lit(1 << 30))
-    parts = F.ceil(F.col("count") / (2 * CROWDED)).cast("int")
-    everywhere = (parts > 1) & (draw < F.lit(50.0 * (1 << 30)) / F.col("count"))
-    members = rows.join(shared, F.col("path") == F.col("shared")).select(
-        "item", "path", F.explode(F.when(everywhere, F.sequence(F.lit(0), parts - 1))
-                                  .otherwise(F.array((draw % parts).cast("int")))).alias("part"))
-    return (members.join(items.select("item", "sketch"), "item")
-            .repartition("path", "part").sortWithinPartitions("path", "part", F.xxhash64("item", "path"))
-            .select("path", "part", "item", "sketch").mapInArrow(_tied_to_pivots, "a long, b long"))
+    everywhere = (F.col("parts") > 1) & (draw < F.lit(50.0 * (1 << 30)) / F.col("count"))
+    links = links.unionByName(_searched(items, crowded.select(
+        "item", "path", F.explode(F.when(everywhere, F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
+                                  .otherwise(F.array(draw % F.col("parts")))).alias("part"))))
+    return links.unionByName(_across_parts(items, crowded.where("parts > 1"), links))
 
 
 def _shingles_of(bitmap: np.ndarray):
