@@ -112,6 +112,22 @@ def test_no_link_is_lost_in_crowded_buckets(spark, monkeypatch):
     assert found == {n: (n % 150, 1) for n in range(300)}
 
 
+def test_pairs_in_crowded_buckets_are_candidates(spark, monkeypatch):
+    # Made-up sketches: all agree on 35 of 64 samples, the two of a pair on 18 more.
+    monkeypatch.setattr(similarity, "CROWDED", 8)
+    draw, rows = np.random.default_rng(3), []
+    for pair in range(400):
+        places = 35 + draw.permutation(29)
+        for item in (2 * pair, 2 * pair + 1):
+            sketch = np.full(64, 7)
+            sketch[places[:18]] = 1000 + pair
+            sketch[places[18:]] = 10**6 + item
+            rows.append((item, sketch.tolist()))
+    items = spark.createDataFrame(rows, "item long, sketch array<int>")
+    roots = {r.node: r.root for r in components(similarity._candidate_links(items)).collect()}
+    assert roots == {item: item // 2 * 2 for item in range(800)}
+
+
 def test_passages_inside_lines_are_found(spark):
     shared = prose(1, 51)
     texts = [f"{prose(2, 80)} {shared} {prose(3, 10)}", f"{prose(4, 9)}\n{shared.replace('w', 'W')} {prose(5, 100)}",
