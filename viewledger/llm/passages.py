@@ -152,26 +152,26 @@ def _similar(spark: SparkSession, groups: DataFrame) -> DataFrame:
     are not are compared with all others; pairs of tied ones need no comparison, so
     many copies of one passage cost no more than their number.
     """
-    def alike(one: str, other: str) -> F.Column:
+    def alike(unit_kinds: str, unit_words: str) -> F.Column:
         # An edit changes two kinds of words at most.
-        few = F.bit_count(F.col(f"{one}.kinds").bitwiseXOR(F.col(f"{other}.kinds"))) <= 2 * EDITS
-        return few & (F.levenshtein(f"{one}.words", f"{other}.words", EDITS) >= 0)
+        few = F.bit_count(F.col("kinds").bitwiseXOR(F.col(unit_kinds))) <= 2 * EDITS
+        return few & (F.levenshtein("words", unit_words, EDITS) >= 0)
 
     # Written first: Spark splits a skewed join only if no grouping on its key feeds it.
-    groups = staged(spark, groups.select("key", F.struct("unit", "words", "kinds").alias("own")), "meeting-paragraphs")
-    firsts = staged(spark, groups.groupBy("key").agg(F.min("own.unit").alias("first")), "first-paragraphs")
-    firsts = staged(spark, groups.join(firsts, "key").where("own.unit = first").select(
-        "key", F.col("own").alias("first")), "first-wordings")
-    tied = staged(spark, groups.join(firsts, "key").where("own.unit != first.unit").select(
-        "key", "own", F.col("first.unit").alias("first"), alike("own", "first").alias("tied")), "tied-paragraphs")
+    groups = staged(spark, groups.select("key", "unit", "words", "kinds"), "meeting-paragraphs")
+    firsts = staged(spark, groups.groupBy("key").agg(F.min("unit").alias("unit")).join(groups, ["key", "unit"]).select(
+        "key", F.col("unit").alias("first"), F.col("words").alias("its_words"), F.col("kinds").alias("its_kinds")),
+        "first-paragraphs")
+    tied = staged(spark, groups.join(firsts, "key").where("unit != first").select(
+        "key", "unit", "words", "kinds", "first", alike("its_kinds", "its_words").alias("tied")), "tied-paragraphs")
     discard(groups, firsts)
-    loose = tied.where("not tied").select("key", F.col("own").alias("one"))
+    loose = tied.where("not tied").select(
+        "key", F.col("unit").alias("a"), F.col("words").alias("its_words"), F.col("kinds").alias("its_kinds"))
     # Of two loose ones, only one is compared with the other.
-    found = loose.join(tied, "key").where(F.col("tied") | (F.col("one.unit") < F.col("own.unit"))).where(
-        alike("one", "own")).select(F.col("one.unit").alias("a"), F.when(F.col("tied"), F.col("first"))
-                                    .otherwise(F.col("own.unit")).alias("b")).distinct()
-    links = staged(spark, found.unionByName(tied.where("tied").select(
-        F.col("own.unit").alias("a"), F.col("first").alias("b"))), "similar-paragraphs")
+    found = loose.join(tied, "key").where(alike("its_kinds", "its_words") & (F.col("tied") | (F.col("a") < F.col("unit"))))
+    links = staged(spark, found.select("a", F.when(F.col("tied"), F.col("first")).otherwise(F.col("unit")).alias("b"))
+                   .distinct().unionByName(tied.where("tied").select(F.col("unit").alias("a"), F.col("first").alias("b"))),
+                   "similar-paragraphs")
     discard(tied)
     return links
 
