@@ -4,10 +4,12 @@ import glob
 import os
 import shutil
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from viewledger.plans import accounts, playback, reports
+from viewledger.streaming import ledger
 from viewledger.streaming.ledger import run_ledger_stream
 from viewledger.streaming.payments import run_balance_stream
 from viewledger.streaming.progress import EngagementStream, RegionStream, run_progress_stream
@@ -120,3 +122,37 @@ def test_balance_stream_across_restart_matches_batch(spark, data_dir, scratch):
     # Delivered copies are set aside as repeated, so each seq appears once.
     assert got.count() == got.select("seq").distinct().count()
     assert sorted(got.collect()) == sorted(accounts.apply_payments(spark, src).collect())
+
+
+class _State:
+    """A state in memory, as a stream's handle gives it out."""
+
+    def __init__(self):
+        self.value = None
+
+    exists = property(lambda self: self.value is not None)
+
+    def getValueState(self, name, schema):
+        return self
+
+    def update(self, value):
+        self.value = value
+
+
+class _HeadState(_State):
+    def get(self):
+        return self.value
+
+
+def test_one_state_keeps_the_play_heads_of_many_profiles():
+    heads, state = ledger.PlayHeads(), _HeadState()
+    heads.init(state)
+
+    def moved(*rows):
+        batch = pd.DataFrame(rows, columns=["profile_id", "item_kind", "item_id", "seq", "position_s"])
+        out = pd.concat(heads.handleInputRows((0, True), iter([batch.assign(recorded_at=None, given=None)]), None))
+        return list(out[["profile_id", "seq", "watched_s", "status"]].itertuples(index=False, name=None))
+
+    assert moved((1, "M", 5, 1, 100), (2, "M", 5, 2, 30)) == [(1, 1, 100, "entry"), (2, 2, 30, "entry")]
+    assert moved((2, "M", 5, 4, 50), (1, "M", 5, 3, 110), (1, "M", 5, 1, 100)) == [
+        (1, 1, 0, "late"), (1, 3, 10, "entry"), (2, 4, 20, "entry")]

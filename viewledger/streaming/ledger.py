@@ -1,8 +1,9 @@
 """The viewing ledger from the progress stream, with the play heads as keyed state.
 
-The state of a profile is, for each item, the last applied seq and its position, so the
-work of a micro-batch follows its own rows and nothing stored is read again.  Each
-row yields its forward move as a ledger entry, or is set aside: as late (at or below
+The state holds, for each profile and item, the last applied seq and its position, so
+the work of a micro-batch follows its own rows and nothing stored is read again.
+Profiles with neighbouring ids share a state, as every state costs a call.  Each row
+yields its forward move as a ledger entry, or is set aside: as late (at or below
 the last applied seq, as a repeated row is) or as rejected, with the rules it breaks.
 """
 
@@ -19,24 +20,27 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from viewledger import schema as S
 from viewledger.functions.items import item_id, item_kind
 from viewledger.operators import validation
+from viewledger.operators.keys import bucket_of
 from viewledger.plans.context import Tables
 from viewledger.streaming import common
 
-_STATE = "kinds array<string>, items array<long>, seqs array<long>, positions array<long>"
+_STATE = "profiles array<long>, kinds array<string>, items array<long>, seqs array<long>, positions array<long>"
 _OUT = ("profile_id long, item_kind string, item_id long, seq long, watched_s long, "
         "recorded_at timestamp_ntz, given string, status string")
 
 _COLUMNS = ["profile_id", "item_kind", "item_id", "seq", "watched_s", "recorded_at", "given", "status"]
 
+#: Profile ids whose play heads are one state.
+PROFILES_TOGETHER = 256
+
 #: Rejected rows need no state; they are dealt into so many groups.
 REJECTED_GROUPS = 1024
 
 
 class PlayHeads(StatefulProcessor):
-    """Forward moves of the play heads of one profile.
+    """Forward moves of the play heads of some profiles.
 
-    One state for all its items takes far fewer calls than one for each; it has at
-    most as many entries as there are items on offer.
+    One state for all their items takes far fewer calls than one for each.
     """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
@@ -48,19 +52,17 @@ class PlayHeads(StatefulProcessor):
             yield batch.assign(watched_s=0, status="rejected")[_COLUMNS]
             return
         stored = self.state.get()
-        heads = {(kind, item): (seq, position) for kind, item, seq, position in zip(*stored)} if stored else {}
+        heads = {tuple(head): last for *head, last in zip(*stored[:3], zip(*stored[3:]))} if stored else {}
         moved, status = [], []
-        for item, seq, position in zip(zip(batch["item_kind"], batch["item_id"].tolist()),
-                                       batch["seq"].tolist(), batch["position_s"].tolist()):
+        items = zip(batch["profile_id"].tolist(), batch["item_kind"], batch["item_id"].tolist())
+        for item, seq, position in zip(items, batch["seq"].tolist(), batch["position_s"].tolist()):
             last, before = heads.get(item, (None, 0))
             late = last is not None and seq <= last
             moved.append(0 if late else position - before)
             status.append("late" if late else "entry" if position > before else "still")
             if not late:
                 heads[item] = seq, position
-        kinds, items = zip(*heads)
-        seqs, positions = zip(*heads.values())
-        self.state.update((list(kinds), list(items), list(seqs), list(positions)))
+        self.state.update(tuple(map(list, [*zip(*heads), *zip(*heads.values())])))
         out = batch.assign(watched_s=moved, status=status)
         yield out.loc[out["status"] != "still", _COLUMNS]
 
@@ -81,8 +83,10 @@ class LedgerStream:
         checked = validation.validate_progress(
             source, t.accepted_profile_ids, t.accepted_movie_ids, t.accepted_episode_ids, deduplicate=False)
         good = F.col("status") == "accepted"
+        dealt = F.pmod("seq", F.lit(REJECTED_GROUPS))
         return checked.select(
-            F.when(good, F.col("profile_id")).otherwise(F.pmod("seq", F.lit(REJECTED_GROUPS))).alias("profile_id"),
+            F.when(good, bucket_of("profile_id", PROFILES_TOGETHER)).otherwise(dealt).alias("together"),
+            F.when(good, F.col("profile_id")).otherwise(dealt).alias("profile_id"),
             good.alias("good"), F.when(good, item_kind()).otherwise("").alias("item_kind"),
             F.when(good, item_id()).otherwise(0).alias("item_id"),
             "seq", F.when(good, F.col("position_s")).otherwise(0).alias("position_s"),
@@ -113,7 +117,7 @@ def run_ledger_stream(spark: SparkSession, base_dir: str, out_dir: str, checkpoi
     """Drain the progress feed available now into the ledger."""
     stream = LedgerStream(spark, base_dir, out_dir)
     source = common.table_stream(spark, base_dir, "progress", max_files_per_trigger)
-    entries = stream.prepared(source).groupBy("profile_id", "good").transformWithStateInPandas(
+    entries = stream.prepared(source).groupBy("together", "good").transformWithStateInPandas(
         PlayHeads(), _OUT, "append", "none")
     query = (entries.writeStream.foreachBatch(stream.write).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
