@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from viewledger.plans import accounts, playback, reports
-from viewledger.streaming import ledger
+from viewledger.streaming import ledger, payments
 from viewledger.streaming.ledger import run_ledger_stream
 from viewledger.streaming.payments import run_balance_stream
 from viewledger.streaming.progress import EngagementStream, RegionStream, run_progress_stream
@@ -144,6 +144,10 @@ class _HeadState(_State):
         return self.value
 
 
+class _AccountState(_State):
+    get = property(lambda self: self.value)
+
+
 def test_one_state_keeps_the_play_heads_of_many_profiles():
     heads, state = ledger.PlayHeads(), _HeadState()
     heads.init(state)
@@ -156,3 +160,16 @@ def test_one_state_keeps_the_play_heads_of_many_profiles():
     assert moved((1, "M", 5, 1, 100), (2, "M", 5, 2, 30)) == [(1, 1, 100, "entry"), (2, 2, 30, "entry")]
     assert moved((2, "M", 5, 4, 50), (1, "M", 5, 3, 110), (1, "M", 5, 1, 100)) == [
         (1, 1, 0, "late"), (1, 3, 10, "entry"), (2, 4, 20, "entry")]
+
+
+def test_one_state_keeps_the_balances_of_many_accounts():
+    state = _AccountState()
+
+    def applied(*rows):
+        batch = pd.DataFrame(rows, columns=["subscriber_id", "seq", "kind", "amount_cents", "opening_cents"])
+        out = pd.concat(payments._fold((0,), iter([batch.assign(valid=True, recorded_at=None)]), state))
+        return list(out[["seq", "status", "balance_after_cents"]].itertuples(index=False, name=None))
+
+    assert applied((1, 1, "CREDITO", 500, 0), (2, 2, "DEBITO", 300, 200)) == [(1, "accepted", 500), (2, "rejected", 200)]
+    assert applied((2, 3, "DEBITO", 200, 200), (1, 4, "DEBITO", 400, 0), (1, 1, "CREDITO", 500, 0)) == [
+        (1, "late", 500), (3, "accepted", 0), (4, "accepted", 100)]

@@ -1,9 +1,9 @@
 """The payment feed as a stream: balances kept in checkpointed state.
 
 Rows are validated against the static subscribers (whose stored balances
-open each account) and grouped by subscriber into
-``applyInPandasWithState``.  The state of an account is its balance in cents
-and the last applied seq; each row is emitted once, as accepted or rejected
+open each account) and grouped by ranges of subscriber ids into
+``applyInPandasWithState``, as every group costs a call.  The state of an account
+is its balance in cents and the last applied seq; each row is emitted once, as accepted or rejected
 under the overdraft rules, or set aside as late (seq at or below the last
 applied one), repeated or invalid.  Accounts never expire, so no timeout is
 set.
@@ -23,44 +23,47 @@ from pyspark.sql.types import DecimalType
 from viewledger import schema as S
 from viewledger.operators import validation
 from viewledger.operators.accounts import MAX_CENTS
+from viewledger.operators.keys import bucket_of
 from viewledger.operators.rules import accepted
 from viewledger.plans.context import Tables
 from viewledger.streaming import common
 
 _OUT = ("seq long, subscriber_id long, kind string, amount_cents long, status string, "
         "balance_after_cents long, recorded_at timestamp_ntz")
-_STATE = "balance_cents long, last_seq long"
+_STATE = "subscribers array<long>, balances array<long>, seqs array<long>"
 _COLS = ["seq", "subscriber_id", "kind", "amount_cents", "status", "balance_after_cents",
          "recorded_at"]
 
 
+#: Subscriber ids whose accounts are one state.
+SUBSCRIBERS_TOGETHER = 256
+
+
 def _fold(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     pdf = pd.concat(list(pdfs), ignore_index=True).sort_values("seq", kind="stable")
-    if state.exists:
-        balance, last = state.get
-    else:
-        opening = pdf["opening_cents"].dropna()
-        balance, last = (int(opening.iloc[0]) if len(opening) else 0), None
+    accounts = {who: (balance, last) for who, balance, last in zip(*state.get)} if state.exists else {}
     status, after = [], []
-    for r in pdf.itertuples(index=False):
-        seq = int(r.seq)
-        if not r.valid:
+    for who, seq, kind, amount, valid, opening in zip(*[pdf[c].tolist() for c in (
+            "subscriber_id", "seq", "kind", "amount_cents", "valid", "opening_cents")]):
+        balance, last = accounts.get(who) or (0 if pd.isna(opening) else int(opening), None)
+        if not valid:
             status.append("invalid")
         elif last is not None and seq <= last:
             status.append("late")
         else:
-            a = int(r.amount_cents)
-            if r.kind == "CREDITO" and balance + a <= MAX_CENTS:
+            a = int(amount)
+            if kind == "CREDITO" and balance + a <= MAX_CENTS:
                 balance += a
                 status.append("accepted")
-            elif r.kind == "DEBITO" and balance - a >= 0:
+            elif kind == "DEBITO" and balance - a >= 0:
                 balance -= a
                 status.append("accepted")
             else:
                 status.append("rejected")
-            last = seq
+            accounts[who] = balance, seq
         after.append(balance)
-    state.update((balance, last))
+    if accounts:
+        state.update(([*accounts], *map(list, zip(*accounts.values()))))
     out = pdf.assign(status=status, balance_after_cents=after)
     yield out[_COLS]
 
@@ -81,6 +84,7 @@ class BalanceStream:
         opening = subs.select("subscriber_id", (F.col("balance") * 100).cast("long")
                               .alias("opening_cents"))
         return checked.join(opening, "subscriber_id", "left").select(
+            bucket_of("subscriber_id", SUBSCRIBERS_TOGETHER).alias("together"),
             "seq", "subscriber_id", F.col("kind_canonical").alias("kind"),
             (F.col("amount") * 100).cast("long").alias("amount_cents"), "recorded_at",
             (F.col("status") == "accepted").alias("valid"), "opening_cents")
@@ -104,7 +108,7 @@ def run_balance_stream(spark: SparkSession, base_dir: str, out_dir: str, checkpo
                        max_files_per_trigger: int | None = None) -> BalanceStream:
     stream = BalanceStream(spark, base_dir, out_dir)
     source = common.table_stream(spark, base_dir, "payments", max_files_per_trigger)
-    folded = stream.prepared(source).groupBy("subscriber_id").applyInPandasWithState(
+    folded = stream.prepared(source).groupBy("together").applyInPandasWithState(
         _fold, _OUT, _STATE, "append", GroupStateTimeout.NoTimeout)
     query = (folded.writeStream.foreachBatch(stream.write)
              .option("checkpointLocation", checkpoint)
