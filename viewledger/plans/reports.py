@@ -9,6 +9,7 @@ broadcast behind its size check, and month filters are half-open ranges.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -190,14 +191,21 @@ def region_demographics(spark: SparkSession, base_dir: str) -> DataFrame:
     return region_demographics_of(profile_engagement_of(Tables(spark, base_dir)))
 
 
+def estimated_items(ledger: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """HyperLogLog estimate of the distinct items of each profile.
+
+    A sketch lists the items themselves while they are few, so most profiles take
+    little memory; ``rsd`` is the relative standard deviation of the larger ones.
+    """
+    log_registers = math.ceil(2 * math.log2(1.04 / rsd))
+    sketch = F.hll_sketch_agg(F.xxhash64("item_kind", "item_id"), log_registers)
+    return ledger.groupBy("profile_id").agg(
+        F.greatest(F.hll_sketch_estimate(sketch), F.lit(1)).cast("long").alias("approx_items"))
+
+
 def approx_distinct_items(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimate of distinct items per profile, for very large ledgers."""
-    t = Tables(spark, base_dir)
-    key = F.xxhash64("item_kind", "item_id")
-    est = t.ledger_internal.groupBy("profile_id").agg(
-        F.approx_count_distinct(key, rsd).alias("_est"))
-    return est.select("profile_id", F.greatest("_est", F.lit(1)).cast("long")
-                      .alias("approx_items"))
+    """Estimate of distinct items per profile, for very large ledgers."""
+    return estimated_items(Tables(spark, base_dir).ledger_internal, rsd)
 
 
 def deidentify_profiles(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
