@@ -120,3 +120,16 @@ def test_merge_of_split_feed_equals_full_rebuild(spark):
     _, full = _derive(_feed(spark, rows))
     assert sorted(merged.collect()) == sorted(full.collect())
     assert merged.where(F.col("session_id").isNull()).count() == 0
+
+
+def test_one_shuffle_pairs_the_rows_of_a_long_feed(spark):
+    steps = playback.progress_steps(playback.row_valid_progress(_feed(spark, [(1, 1, 1, None, 5, False)])))
+    assert steps._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
+def test_late_rows_do_not_follow_the_stored_row(spark):
+    seed = spark.createDataFrame([(1, S.ITEM_MOVIE, 1, 5, 50, False)],
+                                 "profile_id long, item_kind string, item_id long, seq long, position_s long, completed boolean")
+    rows = playback.row_valid_progress(_feed(spark, [(5, 1, 1, None, 50, False), (6, 1, 1, None, 70, False)]))
+    steps = playback.progress_steps(rows.selectExpr("*", "seq <= 5 AS late"), seed=seed, apart=["late"])
+    assert {r.seq: r.prev_position_s for r in steps.collect()} == {5: None, 6: 50}

@@ -20,7 +20,7 @@ from viewledger.functions.items import item_id, item_kind
 from viewledger.operators import accounts, playback, validation
 from viewledger.operators.access_log import number_access_log
 from viewledger.operators.accounts import transactions_ledger
-from viewledger.operators.rules import accepted, given_columns, rejected, table_columns
+from viewledger.operators.rules import ACCEPTED, accepted, given_columns, rejected, table_columns
 from viewledger.plans.context import Tables
 from viewledger.plans.quality import accepted_rows
 from viewledger.sources.ledgers import append, append_new, not_stored, stored_rows
@@ -79,19 +79,24 @@ class StoredPlayback(_Store):
         """
         t = self.tables
         before = self.sessions.latest(version)
-        rows = self.checked(validation.validate_progress(
-            progress, t.accepted_profile_ids, t.accepted_movie_ids, t.accepted_episode_ids), "progress"
+        columns = S.RAW_SCHEMAS["progress"].fieldNames()
+        prior = self.sessions.read(before, None if before is None else self.sessions.touched(progress))
+        # Checking and pairing share one shuffle by profile.  Copies meet there, and only one is kept.
+        rows = validation.validate_progress(
+            progress, t.accepted_profile_ids, t.accepted_movie_ids, t.accepted_episode_ids, deduplicate=False
         ).withColumns({"item_kind": item_kind(), "item_id": item_id()})
-        prior = self.sessions.read(before, None if before is None else self.sessions.touched(rows))
         marked = rows.join(prior.select(*playback.KEY, F.col("last_seq").alias("_applied")), playback.KEY, "left")
-        late = F.coalesce(F.col("seq") <= F.col("_applied"), F.lit(False))
+        late = (F.col("status") == ACCEPTED) & (F.col("seq") <= F.col("_applied"))
+        checked = staged(self.spark, playback.progress_steps(
+            marked.withColumn("status", F.when(late, "late").otherwise(F.col("status"))).drop("_applied"),
+            seed=None if before is None else playback.seed_from_sessions(prior), apart=["status"]), "progress-steps")
+        self.set_aside(rejected(checked).select(*columns, "rules"), "progress", "seq")
         if before is not None:
-            self.set_aside(marked.where(late).select(*S.RAW_SCHEMAS["progress"].fieldNames()), "late_progress", "seq")
+            self.set_aside(checked.where("status = 'late'").select(*columns), "late_progress", "seq")
 
-        steps = staged(self.spark, playback.progress_steps(
-            marked.where(~late).drop("_applied"), seed=playback.seed_from_sessions(prior)), "progress-steps")
+        steps = accepted(checked)
         entries = playback.ledger_entries(steps)
-        append_new(playback.public_ledger(entries), self.path("watch_ledger"), "entry_id")
+        append_new(playback.public_ledger(entries), self.path("watch_ledger"), "entry_id", unique=True)
         if not steps.isEmpty():
             merged = playback.merge_sessions(prior, playback.session_rollup(steps))
             self.sessions.write(merged, (before or 0) + 1 if version is None else version, before)

@@ -26,10 +26,14 @@ def stored_rows(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
-def not_stored(rows: DataFrame, path: str, key: str) -> DataFrame:
-    """The rows whose id the ledger doesn't hold, one for each id."""
+def not_stored(rows: DataFrame, path: str, key: str, unique: bool = False) -> DataFrame:
+    """The rows whose id the ledger doesn't hold, one for each id.
+
+    Of ``unique`` rows no two have the same id; they need not be compared.
+    """
     spark = rows.sparkSession
-    rows = rows.dropDuplicates([key])
+    if not unique:
+        rows = rows.dropDuplicates([key])
     if not exists(spark, path):
         return rows
     # As many numbers as the new ids have ranges; they prune the ledger's folders.
@@ -44,6 +48,6 @@ def append(new: DataFrame, path: str, key: str) -> None:
      .write.mode("append").partitionBy(_RANGE).parquet(path))
 
 
-def append_new(rows: DataFrame, path: str, key: str) -> None:
+def append_new(rows: DataFrame, path: str, key: str, unique: bool = False) -> None:
     """Append the rows with new ids.  ``rows`` are read twice, so store costly ones before."""
-    append(not_stored(rows, path, key), path, key)
+    append(not_stored(rows, path, key, unique), path, key)
