@@ -11,7 +11,7 @@ from viewledger.operators.accounts import signed_amount
 from viewledger.plans import accounts, changes, database, playback
 from viewledger.plans.context import Tables
 from viewledger.plans.deliveries import StoredAccessLog, StoredAccounts, StoredPlayback, resume, take_in_delivery
-from viewledger.sources.ledgers import append_new, stored_rows
+from viewledger.sources.ledgers import append_new, not_stored, stored_rows
 from viewledger.sources.versions import VersionedTable
 
 FEEDS = {"progress": "seq", "plays": "play_id", "payments": "seq"}
@@ -40,6 +40,15 @@ def test_an_append_adds_each_id_once_and_leaves_files_alone(spark, scratch):
     assert len(stored) == 12 and dict(stored) == {n: "a" for n in range(10)} | {10**9: "b", -3: "b"}
 
 
+def test_ids_beyond_the_stored_ones_are_not_compared(spark, scratch):
+    path = os.path.join(scratch, "ledger")
+    append_new(spark.range(10).withColumnRenamed("id", "entry_id"), path, "entry_id")
+    later = spark.range(10, 20).withColumnRenamed("id", "entry_id")
+    assert not_stored(later, path, "entry_id", unique=True) is later
+    some = spark.range(5, 15).withColumnRenamed("id", "entry_id")
+    assert sorted(r[0] for r in not_stored(some, path, "entry_id", unique=True).collect()) == [10, 11, 12, 13, 14]
+
+
 def test_deliveries_add_up_to_one_load(spark, base, scratch):
     t = Tables(spark, base)
     halves = [{}, {}]

@@ -54,7 +54,8 @@ class _Store:
         return os.path.join(self.folder, name)
 
     def set_aside(self, rows: DataFrame, name: str, key: str) -> None:
-        append_new(rows, os.path.join(self.folder, "quarantine", name), key)
+        """Add rows, one for each key, to those set aside before."""
+        append_new(rows, os.path.join(self.folder, "quarantine", name), key, unique=True)
 
     def checked(self, rows: DataFrame, feed: str) -> DataFrame:
         """The validated rows, stored once; the rejected ones are set aside with their rules."""
@@ -85,11 +86,11 @@ class StoredPlayback(_Store):
         rows = validation.validate_progress(
             progress, t.accepted_profile_ids, t.accepted_movie_ids, t.accepted_episode_ids, deduplicate=False
         ).withColumns({"item_kind": item_kind(), "item_id": item_id()})
-        marked = rows.join(prior.select(*playback.KEY, F.col("last_seq").alias("_applied")), playback.KEY, "left")
-        late = (F.col("status") == ACCEPTED) & (F.col("seq") <= F.col("_applied"))
-        checked = staged(self.spark, playback.progress_steps(
-            marked.withColumn("status", F.when(late, "late").otherwise(F.col("status"))).drop("_applied"),
-            seed=None if before is None else playback.seed_from_sessions(prior), apart=["status"]), "progress-steps")
+        if before is not None:
+            late = (F.col("status") == ACCEPTED) & (F.col("seq") <= F.col("_seed_seq"))
+            rows = playback.seeded(rows, prior).withColumn("status", F.when(late, "late").otherwise(F.col("status")))
+        checked = staged(self.spark, playback.progress_steps(rows, apart=["status"]).drop("prev_seq"),
+                         "progress-steps", codec="zstd")
         self.set_aside(rejected(checked).select(*columns, "rules"), "progress", "seq")
         if before is not None:
             self.set_aside(checked.where("status = 'late'").select(*columns), "late_progress", "seq")

@@ -1,8 +1,8 @@
 """Append-only ledgers: each row is added once, by its id, and never changed.
 
 A ledger is a folder of Parquet files divided by ranges of ids.  Before rows are
-appended, those with a stored id are left out; only the ranges that the new ids fall
-into are read for that.  An append can therefore be repeated, and one that was cut
+appended, those with a stored id are left out; only stored ids between the new ones
+are read for that.  An append can therefore be repeated, and one that was cut
 off is completed by the next.  Existing files are never touched.  One job at a time
 may append to a ledger.
 """
@@ -29,23 +29,34 @@ def stored_rows(spark: SparkSession, path: str, schema: StructType) -> DataFrame
 def not_stored(rows: DataFrame, path: str, key: str, unique: bool = False) -> DataFrame:
     """The rows whose id the ledger doesn't hold, one for each id.
 
-    Of ``unique`` rows no two have the same id; they need not be compared.
+    Of ``unique`` rows no two have the same id; they need not be compared, and are
+    returned as they are if the ledger holds no id between theirs.
     """
-    spark = rows.sparkSession
+    known = _known_ids(rows, path, key)
     if not unique:
         rows = rows.dropDuplicates([key])
+    return rows if known is None else rows.join(known.select(key), key, "left_anti").select(*rows.columns)
+
+
+def _known_ids(rows: DataFrame, path: str, key: str) -> DataFrame | None:
+    """Stored ids, with their ranges, that may be among those of ``rows``; None if there are none."""
+    spark = rows.sparkSession
     if not exists(spark, path):
-        return rows
+        return None
     # As many numbers as the new ids have ranges; they prune the ledger's folders.
-    ranges = [row[0] for row in rows.select(bucket_of(key, RANGE_IDS)).distinct().collect()]
-    known = spark.read.schema(f"{key} long, {_RANGE} long").parquet(path).where(F.col(_RANGE).isin(ranges))
-    return rows.join(known.select(key), key, "left_anti").select(*rows.columns)
+    spans = rows.groupBy(bucket_of(key, RANGE_IDS)).agg(F.min(key), F.max(key)).collect()
+    if not spans:
+        return None
+    known = spark.read.schema(f"{key} long, {_RANGE} long").parquet(path).where(
+        F.col(_RANGE).isin([span[0] for span in spans])
+        & F.col(key).between(min(span[1] for span in spans), max(span[2] for span in spans)))
+    return None if known.isEmpty() else known
 
 
 def append(new: DataFrame, path: str, key: str) -> None:
     """Append rows that are known to be new."""
     (new.withColumn(_RANGE, bucket_of(key, RANGE_IDS)).repartition(_RANGE)
-     .write.mode("append").partitionBy(_RANGE).parquet(path))
+     .write.mode("append").option("compression", "zstd").partitionBy(_RANGE).parquet(path))
 
 
 def append_new(rows: DataFrame, path: str, key: str, unique: bool = False) -> None:

@@ -91,7 +91,7 @@ class VersionedTable:
         path = os.path.join(self.parts, f"part={part}")
         (rows.select(*self.schema.fieldNames()).withColumn("bucket", self._bucket(F.col(self.key)))
          .repartition("bucket").sortWithinPartitions("bucket", self.key, *self.order)
-         .write.option(f"parquet.bloom.filter.enabled#{self.key}", "true")
+         .write.option("compression", "zstd").option(f"parquet.bloom.filter.enabled#{self.key}", "true")
          .option("parquet.block.size", str(ROW_GROUP_BYTES)).partitionBy("bucket").parquet(path))
         written = [int(name.split("=")[1]) for name in folder_names(self.spark, path)]
         listing = self.parts_of(previous) | {bucket: part for bucket in written}
