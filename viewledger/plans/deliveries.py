@@ -191,7 +191,10 @@ class StoredAccessLog(_Store):
         t = self.tables
         rows = self.checked(validation.validate_plays(
             plays, t.accepted_profile_ids, t.accepted_movie_ids, t.accepted_episode_ids), "plays")
-        new = staged(self.spark, not_stored(rows, self.path("access_logs"), "play_id"), "new-plays")
+        # Checking has left one row for each play.
+        new = not_stored(rows, self.path("access_logs"), "play_id", unique=True)
+        if new is not rows:
+            new = staged(self.spark, new, "new-plays")
         last = self.log().agg(F.max("log_id")).first()[0] or 0
         append(number_access_log(new, start=last + 1), self.path("access_logs"), "play_id")
 
