@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from viewledger import schema as S
 from viewledger.operators import changes as C
 from viewledger.operators import governance
+from viewledger.plans.changes import update_sessions_of
+from viewledger.plans.context import Tables
 
 T = dt.datetime(2026, 6, 1)
 
@@ -143,3 +145,29 @@ def test_audit_joins_the_altered_range_only(spark, scratch):
     assert C.differing_ranges(*digests) == [43, 99]
     audit = C.audit_append_only(ledger, later, "entry_id", "watch_ledger", digests, range_ids=100)
     assert tuple(audit.first()) == ("watch_ledger", 10_000, 10_099, 1, 1)
+
+
+def test_few_session_updates_leave_the_sessions_in_place(spark, scratch):
+    ask = [(1, [("position_s", "50")]), (1, [("position_s", "70"), ("completed", "TRUE")]), (2, [("position_s", "5")]),
+           (3, [("position_s", "x")]), (9, [("position_s", "50")])]
+    _requests(spark, [(n, "APP", "sessions", "UPDATE", target, [c for c, _ in cells], [v for _, v in cells])
+                      for n, (target, cells) in enumerate(ask, 1)]).write.parquet(f"{scratch}/change_requests.parquet")
+    t = Tables(spark, scratch)
+    t.sessions = spark.createDataFrame(
+        [(n, 7, n, None, 10, False, T, T) for n in (1, 2, 3, 4)],
+        "session_id long, profile_id long, movie_id long, episode_id long, position_s long, completed boolean, "
+        "started_at timestamp_ntz, updated_at timestamp_ntz")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # As if the sessions and what is joined to them were too large for Spark to broadcast by itself.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        sessions, entries = update_sessions_of(t)
+        for table in (sessions, entries):
+            assert "SortMergeJoin" not in table._jdf.queryExecution().executedPlan().toString()
+        got = {r.session_id: (r.position_s, r.completed, r.updated_at) for r in sessions.collect()}
+        added = sorted((r.entry_id, r.profile_id, r.movie_id, r.watched_s) for r in entries.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    hours = [T + dt.timedelta(hours=n) for n in range(4)]
+    assert got == {1: (70, True, hours[2]), 2: (5, False, hours[3]), 3: (10, False, T), 4: (10, False, T)}
+    assert added == [(-2, 7, 1, 20), (-1, 7, 1, 40)]
